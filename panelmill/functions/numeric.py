@@ -22,10 +22,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a decimal number may contain.
+_NUMBER_CHARS = "0123456789.+-eE"
+
+
 def parse_decimal(c) -> Column:
-    """Text -> double; NULL when the trimmed text is not a decimal number."""
+    """Text -> double; NULL when the trimmed text is not a decimal number.
+
+    Text made only of number characters goes straight to the cast, which
+    rejects malformed arrangements ('1e', '--1'); the cast's extra spellings
+    ('NaN', 'Infinity', '1d', hex) all contain other letters and fall to
+    NULL without a regular-expression match per value.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    plain = F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
+    return F.when(plain & (F.length(t) > 0), t.try_cast("double"))
 
 
 def is_unparsable(c) -> Column:

@@ -37,7 +37,7 @@ def quarterly_from_sheet(sheet: DataFrame, suffix: str = "_T") -> DataFrame:
 
 def unpivot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tightening sheet as one row per area, month and tool."""
-    return reshape.unpivot_actions(read_table(spark, data_dir, "tightening_sheet"), suffix="_T")
+    return reshape.unpivot_actions(read_table(spark, data_dir, "tightening_sheet", spread=True), suffix="_T")
 
 
 def validate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def validate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly tightening counts per area and tool: sum and largest month."""
-    return quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
+    return quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet", spread=True), "_T")
 
 
 def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     parts = []
     for name, (suffix, direction) in DIRECTIONS.items():
-        q = quarterly_from_sheet(read_table(spark, data_dir, name), suffix)
+        q = quarterly_from_sheet(read_table(spark, data_dir, name, spread=True), suffix)
         parts.append(q.withColumn("direction", F.lit(direction)))
     both = parts[0].unionByName(parts[1])
     out = output_dir or workspace_dir(spark, "action_panels")
@@ -70,12 +70,12 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def unpivot_main_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main tightening tools only, in the exploration layout."""
-    return reshape.unpivot_main_tools(read_table(spark, data_dir, "tightening_sheet"))
+    return reshape.unpivot_main_tools(read_table(spark, data_dir, "tightening_sheet", spread=True))
 
 
 def unpivot_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcategory tightening columns split into parent tool and subcategory."""
-    return reshape.unpivot_subcategories(read_table(spark, data_dir, "tightening_sheet"))
+    return reshape.unpivot_subcategories(read_table(spark, data_dir, "tightening_sheet", spread=True))
 
 
 def quarterly_actions_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,3 +100,48 @@ def sheet_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         compact_quarter_label("Year", "Month").alias("year_quarter_compact"),
         quarter_end("Year", "Month").alias("quarter_end"),
     )
+
+
+# DuckDB statements stating what the sheet jobs return, over views named
+# after the input tables. A tool cell counts its trimmed text read as a
+# decimal number, truncated toward zero, and 0 when it is not one.
+_CELL_COUNT_SQL = (
+    "COALESCE(CAST(trunc(CASE WHEN regexp_full_match(trim(cell), "
+    "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(cell) AS DOUBLE) END) AS BIGINT), 0)"
+)
+
+UNPIVOT_ACTIONS_SQL = f"""
+WITH long AS (
+  UNPIVOT INCLUDE NULLS tightening_sheet
+  ON COLUMNS(* EXCLUDE (Country, iso2, iso3, ifscode, AE, EMDE, Year, Month))
+  INTO NAME tool VALUE cell
+)
+SELECT Country AS country, iso2 AS country_code, iso3 AS country_code_iso3,
+       CAST(ifscode AS BIGINT) AS ifs_code,
+       CAST(COALESCE(AE, 0) AS BIGINT) AS advanced, CAST(COALESCE(EMDE, 0) AS BIGINT) AS emerging,
+       CAST(Year AS BIGINT) AS year, CAST(Month AS BIGINT) AS month,
+       CAST(Year AS VARCHAR) || '-Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) AS year_quarter,
+       regexp_replace(tool, '_T$', '') AS mapp_tool,
+       {_CELL_COUNT_SQL} AS obs
+FROM long
+"""
+
+QUARTERLY_ACTIONS_SQL = f"""
+WITH long AS ({UNPIVOT_ACTIONS_SQL})
+SELECT country, country_code, mapp_tool, advanced, emerging, year, year_quarter,
+       CAST(SUM(obs) AS BIGINT) AS obs_agg, CAST(MAX(obs) AS BIGINT) AS obs_bin
+FROM long
+WHERE mapp_tool <> 'SUM_17'
+GROUP BY ALL
+"""
+
+SHEET_PERIOD_LABELS_SQL = """
+SELECT DISTINCT CAST(Year AS BIGINT) AS Year, CAST(Month AS BIGINT) AS Month,
+       CASE WHEN Month BETWEEN 1 AND 12 THEN 'Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) ELSE 'Q?' END AS quarter,
+       CAST(Year AS VARCHAR) || '-' || CASE WHEN Month BETWEEN 1 AND 12 THEN 'Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) ELSE 'Q?' END AS year_quarter,
+       CAST(Year AS VARCHAR) || CASE WHEN Month BETWEEN 1 AND 12 THEN 'Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) ELSE 'Q?' END AS year_quarter_compact,
+       CASE WHEN Month BETWEEN 1 AND 12
+            THEN CAST(last_day(make_date(CAST(Year AS BIGINT), CAST(((Month - 1) // 3 + 1) * 3 AS BIGINT), 1)) AS DATE) END AS quarter_end
+FROM tightening_sheet
+"""

@@ -113,3 +113,96 @@ def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five credit gap rows by area, series type and period."""
     return aggregate.preview_rows(read_table(spark, data_dir, "credit_gap"), ["BORROWERS_CTY", "CG_DTYPE", "TIME_PERIOD"], 5)
+
+
+# DuckDB statements stating what the feed jobs return, over views named
+# after the input tables. A value is the trimmed OBS_VALUE read as a decimal
+# number, 0.0 when it is not one.
+_VALUE_SQL = (
+    "COALESCE(CASE WHEN regexp_full_match(trim(OBS_VALUE), "
+    "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN CAST(trim(OBS_VALUE) AS DOUBLE) END, 0.0)"
+)
+_PARSES_SQL = (
+    "regexp_full_match(trim(OBS_VALUE), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+)
+_MONTH_QUARTER_SQL = (
+    "substr(TIME_PERIOD, 1, 4) || '-Q' || CAST((CAST(substr(TIME_PERIOD, 6, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR)"
+)
+
+CREDIT_GAP_INDICATORS_SQL = f"""
+SELECT BORROWERS_CTY AS country, TIME_PERIOD AS year_quarter,
+       MAX(CASE WHEN CG_DTYPE = 'A' THEN v END) AS actual,
+       MAX(CASE WHEN CG_DTYPE = 'B' THEN v END) AS trend_hp_filter,
+       MAX(CASE WHEN CG_DTYPE = 'C' THEN v END) AS trend_actual
+FROM (SELECT *, {_VALUE_SQL} AS v FROM credit_gap WHERE CG_DTYPE IN ('A', 'B', 'C'))
+GROUP BY 1, 2
+"""
+
+DEBT_SERVICE_RATIO_INDICATORS_SQL = f"""
+SELECT BORROWERS_CTY AS country, TIME_PERIOD AS year_quarter,
+       MAX(CASE WHEN DSR_BORROWERS = 'H' THEN v END) AS households_and_npishs,
+       MAX(CASE WHEN DSR_BORROWERS = 'N' THEN v END) AS non_financial_corporations,
+       MAX(CASE WHEN DSR_BORROWERS = 'P' THEN v END) AS private_non_financial_sector
+FROM (SELECT *, {_VALUE_SQL} AS v FROM debt_service_ratio WHERE DSR_BORROWERS IN ('H', 'N', 'P'))
+GROUP BY 1, 2
+"""
+
+RESIDENTIAL_PROPERTY_PRICE_INDICATORS_SQL = f"""
+SELECT REF_AREA AS country, TIME_PERIOD AS year_quarter,
+       MAX(CASE WHEN UNIT_MEASURE = '628' THEN v END) AS index_vs_2010,
+       MAX(CASE WHEN UNIT_MEASURE = '771' THEN v END) AS yoy_changes_pct
+FROM (SELECT *, {_VALUE_SQL} AS v FROM residential_property_price
+      WHERE VALUE = 'R' AND UNIT_MEASURE IN ('628', '771'))
+GROUP BY 1, 2
+"""
+
+COMMERCIAL_PROPERTY_PRICE_INDICATORS_SQL = f"""
+SELECT REF_AREA AS country, TIME_PERIOD AS year_quarter, AVG({_VALUE_SQL}) AS average_index
+FROM commercial_property_price
+WHERE FREQ = 'Q' AND (UNIT_MEASURE IS NULL OR UNIT_MEASURE NOT IN ('USD', 'AED', 'PHP'))
+GROUP BY 1, 2
+"""
+
+EFFECTIVE_EXCHANGE_RATE_INDICATORS_SQL = f"""
+WITH monthly AS (
+  SELECT REF_AREA, TIME_PERIOD,
+         MAX(CASE WHEN EER_TYPE = 'N' THEN v END) AS nominal,
+         MAX(CASE WHEN EER_TYPE = 'R' THEN v END) AS real
+  FROM (SELECT *, {_VALUE_SQL} AS v FROM effective_exchange_rate
+        WHERE FREQ = 'M' AND EER_BASKET = 'B' AND EER_TYPE IN ('N', 'R'))
+  GROUP BY 1, 2
+)
+SELECT REF_AREA AS country, {_MONTH_QUARTER_SQL} AS year_quarter, AVG(nominal) AS nominal, AVG(real) AS real
+FROM monthly
+GROUP BY 1, 2
+"""
+
+POLICY_RATE_INDICATORS_SQL = f"""
+SELECT REF_AREA AS country, {_MONTH_QUARTER_SQL} AS year_quarter, MAX({_VALUE_SQL}) AS quarterly_max
+FROM central_bank_policy_rate
+WHERE FREQ = 'M' AND (OBS_STATUS IS NULL OR OBS_STATUS <> 'M')
+GROUP BY 1, 2
+"""
+
+CREDIT_GAP_TREND_SLICE_SQL = """
+SELECT BORROWERS_CTY, TIME_PERIOD, OBS_VALUE FROM credit_gap WHERE CG_DTYPE = 'B'
+"""
+
+PRIVATE_CREDIT_SLICE_SQL = """
+SELECT BORROWERS_CTY, TIME_PERIOD, OBS_VALUE FROM total_credit WHERE UNIT_TYPE = '770' AND TC_BORROWERS = 'C'
+"""
+
+COERCION_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS feed, COUNT(*) AS total_rows, "
+    f"COUNT(*) FILTER (WHERE OBS_VALUE IS NULL OR NOT {_PARSES_SQL}) AS failures, "
+    f"COUNT(*) FILTER (WHERE OBS_VALUE IS NULL) AS already_null FROM {name}"
+    for name in FEED_NAMES
+)
+
+FEED_PREVIEW_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY BORROWERS_CTY, CG_DTYPE, TIME_PERIOD) AS INTEGER) AS position, *
+FROM credit_gap
+ORDER BY BORROWERS_CTY, CG_DTYPE, TIME_PERIOD
+LIMIT 5
+"""

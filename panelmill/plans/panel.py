@@ -48,14 +48,14 @@ def merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The unscoped panel: quarterly tightening rows with same-quarter
     indicators; written as Parquet, replacing earlier output."""
-    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
+    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet", spread=True), "_T")
     panel = unscoped_panel(actions, merged_indicators(spark, data_dir))
     out = output_dir or workspace_dir(spark, "unscoped_panel")
     return materialize(panel, out)
 
 
 def _unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
+    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet", spread=True), "_T")
     return unscoped_panel(actions, merged_indicators(spark, data_dir))
 
 
@@ -102,7 +102,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     out = output_dir or workspace_dir(spark, "build_panel")
     actions = materialize(
-        quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T"),
+        quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet", spread=True), "_T"),
         os.path.join(out, "quarterly_actions"),
     )
     normalised = normalise_collection(manifest_feeds(spark, data_dir))

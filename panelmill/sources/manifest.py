@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelmill.sources.tables import read_table
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -55,9 +57,9 @@ def load_manifest(
         if not ok:
             report.append((name, url, filename, "failed", None))
             continue
-        df = spark.read.parquet(os.path.join(data_dir, filename))
+        df = read_table(spark, data_dir, table)
         if filename not in counted:
-            counted[filename] = df.count()
+            counted[filename] = spark.read.parquet(os.path.join(data_dir, filename)).count()
         collection[name] = df
         report.append((name, url, filename, "loaded", counted[filename]))
     if not collection:

@@ -30,6 +30,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one landed table by name.
+
+    A wide table landed as a few unsplittable files would be parsed by a
+    few tasks while the other cores idle. With ``spread`` (used for the
+    action sheets, whose rows carry dozens of cells to parse), a scan that yields
+    fewer partitions than the cluster has cores is dealt round-robin over
+    the cores first; a scan that is already split wider is left alone, so at
+    scale this adds no shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
