@@ -1,0 +1,69 @@
+"""A keyed result table maintained by a streaming aggregation.
+
+The stream runs in update mode: each micro-batch emits only the keys whose
+aggregate changed, with their new values. ``foreachBatch`` writes those rows
+to a folder named after the batch id, replacing that folder if the batch is
+replayed after a failure, so the sink is idempotent; the streaming
+checkpoint records which input files and which batches are done. The
+current table is, per key, the row of the latest batch. No watermark is
+set: a late row for an old period updates its key instead of being dropped,
+and state holds one entry per key (area x period x series), not per row.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelmill.sources.workspace import workspace_dir
+
+
+def landed_files(data_dir: str, name: str) -> str:
+    """A file-source pattern for the landed files of one table.
+
+    A table lands as ``<name>.parquet`` or as later batches beside it
+    (``<name>.parquet.<suffix>`` or a folder of that name); the stream
+    source watches the pattern and picks up each new file once.
+    """
+    return os.path.join(data_dir, f"{name}.parquet*")
+
+
+def input_key(path: str) -> str:
+    """A short stable name for an input location, so that runs over
+    different inputs never share progress or output."""
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+
+
+def stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    base = workspace_dir(spark, job, input_key(source))
+    return os.path.join(base, "checkpoint"), os.path.join(base, "changes")
+
+
+def run_update_stream(aggregated: DataFrame, checkpoint: str, changes: str, available_now: bool = True):
+    """Run an update-mode aggregation into the batch changelog.
+
+    With ``available_now`` the query processes everything that has landed
+    (in as many batches as the source's limits make) and stops; otherwise
+    it keeps running and the handle is returned.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
+
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
+
+
+def current_table(spark: SparkSession, changes: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values written by the latest batch."""
+    log = spark.read.parquet(changes)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
