@@ -37,7 +37,7 @@ def year_month_to_quarter(year_month) -> Column:
     ym = _col(year_month)
     ok = ym.rlike(r"^[0-9]{4}-[0-9]{2}$")
     year = F.substring(ym, 1, 4)
-    month = F.substring(ym, 6, 2).cast("int")
+    month = F.substring(ym, 6, 2).try_cast("int")
     return F.when(ok & month.between(1, 12), F.concat(year, F.lit("-Q"), (F.floor((month - 1) / 3) + 1).cast("string")))
 
 
@@ -55,7 +55,7 @@ def quarter_ordinal(label) -> Column:
     m = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 0)
     y = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 1)
     q = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 2)
-    return F.when(m != "", y.cast("int") * 4 + q.cast("int") - 1)
+    return F.when(m != "", y.try_cast("int") * 4 + q.try_cast("int") - 1)
 
 
 def ordinal_of(label: str) -> int:

@@ -61,7 +61,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("r")).alias(f"p{k}"))
     one = df.agg(*aggs)
     return one.select(F.explode(F.array(*[F.col(f"p{k}") for k in range(len(pairs))])).alias("p")).select(
-        "p.var_a", "p.var_b", F.least(F.greatest(F.col("p.r"), F.lit(-1.0)), F.lit(1.0)).alias("r")
+        "p.var_a", "p.var_b",
+        F.when(F.col("p.r").isNotNull(), F.least(F.greatest(F.col("p.r"), F.lit(-1.0)), F.lit(1.0))).alias("r"),
     )
 
 

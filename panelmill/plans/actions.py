@@ -113,9 +113,8 @@ _CELL_COUNT_SQL = (
 
 UNPIVOT_ACTIONS_SQL = f"""
 WITH long AS (
-  UNPIVOT INCLUDE NULLS tightening_sheet
-  ON COLUMNS(* EXCLUDE (Country, iso2, iso3, ifscode, AE, EMDE, Year, Month))
-  INTO NAME tool VALUE cell
+  SELECT * FROM tightening_sheet
+  UNPIVOT INCLUDE NULLS (cell FOR tool IN (COLUMNS(* EXCLUDE (Country, iso2, iso3, ifscode, AE, EMDE, Year, Month))))
 )
 SELECT Country AS country, iso2 AS country_code, iso3 AS country_code_iso3,
        CAST(ifscode AS BIGINT) AS ifs_code,
