@@ -49,7 +49,7 @@ def filter_min_group_size(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     if min_rows <= 0:
         return df
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= min_rows)
-    return df.join(counts.select(key), key, "left_semi")
+    return df.join(counts.select(key), key, "left_semi").select(*df.columns)
 
 
 def filter_row_missing_ratio(df: DataFrame, max_ratio: float, columns: Sequence[str] | None = None) -> DataFrame:

@@ -116,3 +116,54 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
     write_csv(scoped, os.path.join(out, "scoped_panel_csv"), bom=bom)
     return scoped
+
+
+def _merged_indicators_sql() -> str:
+    from panelmill.plans import feeds as feed_jobs
+
+    parts = {
+        "credit_gap": (feed_jobs.CREDIT_GAP_INDICATORS_SQL, ["actual", "trend_hp_filter", "trend_actual"]),
+        "debt_service_ratio": (feed_jobs.DEBT_SERVICE_RATIO_INDICATORS_SQL,
+                               ["households_and_npishs", "non_financial_corporations", "private_non_financial_sector"]),
+        "residential_property_price": (feed_jobs.RESIDENTIAL_PROPERTY_PRICE_INDICATORS_SQL, ["index_vs_2010", "yoy_changes_pct"]),
+        "commercial_property_price": (feed_jobs.COMMERCIAL_PROPERTY_PRICE_INDICATORS_SQL, ["average_index"]),
+        "effective_exchange_rate": (feed_jobs.EFFECTIVE_EXCHANGE_RATE_INDICATORS_SQL, ["nominal", "real"]),
+        "central_bank_policy_rate": (feed_jobs.POLICY_RATE_INDICATORS_SQL, ["quarterly_max"]),
+    }
+    sectors = ["general_government", "households_and_npishs", "non_financial_sector",
+               "non_financial_corporations", "private_non_financial_sector"]
+    tc_cols = [f"{s}_{l}" for l in ["all_sector", "domestic_banks"] for s in sectors]
+    tc_cells = ",\n       ".join(
+        f"MAX(CASE WHEN TC_BORROWERS = '{b}' AND TC_LENDERS = '{lc}' THEN v END) AS {s}_{l}"
+        for lc, l in [("A", "all_sector"), ("B", "domestic_banks")]
+        for b, s in zip(["G", "H", "C", "N", "P"], sectors)
+    )
+    tc_sql = f"""
+SELECT BORROWERS_CTY AS country, TIME_PERIOD AS year_quarter,
+       {tc_cells}
+FROM (SELECT *, {feed_jobs._VALUE_SQL} AS v FROM total_credit
+      WHERE UNIT_TYPE = '770' AND VALUATION = 'M' AND TC_ADJUST = 'A' AND TC_LENDERS IN ('A', 'B')
+        AND TC_BORROWERS IN ('G', 'H', 'C', 'N', 'P'))
+GROUP BY 1, 2
+"""
+    ordered = ["credit_gap", "total_credit", "debt_service_ratio", "residential_property_price",
+               "commercial_property_price", "effective_exchange_rate", "central_bank_policy_rate"]
+    ctes = []
+    selects = []
+    for name in ordered:
+        sql, cols = (tc_sql, tc_cols) if name == "total_credit" else parts[name]
+        ctes.append(f"{name} AS ({sql})")
+        selects += [f"{name}.{c} AS {name}_{c}" for c in cols]
+    keys = " UNION ".join(f"SELECT country, year_quarter FROM {n}" for n in ordered)
+    joins_sql = "\n".join(
+        f"LEFT JOIN {n} ON {n}.country = k.country AND {n}.year_quarter = k.year_quarter" for n in ordered
+    )
+    return (
+        "WITH " + ",\n".join(ctes) + f",\nk AS ({keys})\n"
+        + "SELECT k.country AS country_code, k.year_quarter, " + ", ".join(selects) + "\nFROM k\n" + joins_sql
+    )
+
+
+# DuckDB statement stating the merged indicator table: the union of all
+# feeds' (area, quarter) keys with each feed's series left-joined.
+MERGED_INDICATORS_SQL = _merged_indicators_sql()
