@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.periods import compact_quarter_label, month_to_quarter, quarter_end, quarter_label
 from panelmill.operators import aggregate, quality, reshape
 from panelmill.sources.sinks import write_csv
-from panelmill.sources.tables import read_table
+from panelmill.sources.tables import read_table, spread_partitions
 from panelmill.sources.workspace import materialize, workspace_dir
 
 # Sheet name -> tool-column marker and direction label.
@@ -28,11 +28,14 @@ DIRECTIONS = {
 def quarterly_from_sheet(sheet: DataFrame, suffix: str = "_T") -> DataFrame:
     """Validated quarterly action counts of one sheet (total column dropped).
 
-    The total column is pruned before the melt instead of filtered after it.
+    The checks run before the sheet's rows are spread over the cores: the
+    column checks need only the schema, and emptiness is a one-row probe of
+    the scan. The total column is pruned before the melt instead of
+    filtered after it.
     """
     long = reshape.unpivot_actions(sheet, suffix=suffix, include_total=False)
-    quality.require_actions(long)
-    return aggregate.quarterly_actions(long)
+    quality.require_actions(long, probe=sheet)
+    return aggregate.quarterly_actions(reshape.unpivot_actions(spread_partitions(sheet), suffix=suffix, include_total=False))
 
 
 def unpivot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def validate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly tightening counts per area and tool: sum and largest month."""
-    return quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet", spread=True), "_T")
+    return quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
 
 
 def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +62,7 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     parts = []
     for name, (suffix, direction) in DIRECTIONS.items():
-        q = quarterly_from_sheet(read_table(spark, data_dir, name, spread=True), suffix)
+        q = quarterly_from_sheet(read_table(spark, data_dir, name), suffix)
         parts.append(q.withColumn("direction", F.lit(direction)))
     both = parts[0].unionByName(parts[1])
     out = output_dir or workspace_dir(spark, "action_panels")

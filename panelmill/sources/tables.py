@@ -41,8 +41,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     scale this adds no shuffle.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cores when a scan yields fewer
+    partitions than there are cores; leave wider scans alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
