@@ -27,27 +27,42 @@ from panelmill.operators import clean, evaluate, features, joins, models, qualit
 from panelmill.plans.panel import _unscoped
 from panelmill.plans.presets import AnalysisSpec
 from panelmill.sources.tables import read_table
-from panelmill.sources.workspace import materialize, workspace_dir
+from panelmill.sources.workspace import input_key, materialize, workspace_dir
 
 SPEC = AnalysisSpec()
 
 _INT_COLUMNS = {"advanced_economy", "emerging_economy"}
 
 
-def analysis_table_from_panel(scoped: DataFrame, spec: AnalysisSpec = SPEC) -> DataFrame:
-    """Rename, keep the specification's columns, then filter in order: period
-    range (as quarters), areas with enough rows, rows with few NULLs."""
+def _renamed_in_range(scoped: DataFrame, spec: AnalysisSpec) -> DataFrame:
     renamed = clean.rename_if_present(scoped, spec.renames)
     selected, _ = clean.select_present(renamed, spec.columns)
     selected = selected.select(*[F.col(c).cast("int").alias(c) if c in _INT_COLUMNS else F.col(c) for c in selected.columns])
-    ranged = clean.filter_period_range(selected, spec.period, spec.start_period, spec.end_period)
+    return clean.filter_period_range(selected, spec.period, spec.start_period, spec.end_period)
+
+
+def _sized_and_complete_enough(ranged: DataFrame, spec: AnalysisSpec) -> DataFrame:
     sized = clean.filter_min_group_size(ranged, spec.area, spec.min_rows_per_area)
     return clean.filter_row_missing_ratio(sized, spec.max_missing_ratio)
 
 
+def analysis_table_from_panel(scoped: DataFrame, spec: AnalysisSpec = SPEC) -> DataFrame:
+    """Rename, keep the specification's columns, then filter in order: period
+    range (as quarters), areas with enough rows, rows with few NULLs."""
+    return _sized_and_complete_enough(_renamed_in_range(scoped, spec), spec)
+
+
 def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
+    """The analysis table over the landed inputs.
+
+    The area-size filter reads its input twice (row counts per area, then
+    the rows); the renamed, period-filtered panel is written once under the
+    workspace so that the panel is not built twice.
+    """
     scoped = joins.scope_and_enrich(_unscoped(spark, data_dir), read_table(spark, data_dir, "country_scope"))
-    return analysis_table_from_panel(scoped, spec)
+    ws = workspace_dir(spark, "analysis_input", input_key(data_dir))
+    ranged = materialize(_renamed_in_range(scoped, spec), ws)
+    return _sized_and_complete_enough(ranged, spec)
 
 
 def analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:

@@ -12,14 +12,13 @@ and state holds one entry per key (area x period x series), not per row.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.sources.workspace import workspace_dir
+from panelmill.sources.workspace import input_key, workspace_dir
 
 
 def landed_files(data_dir: str, name: str) -> str:
@@ -32,12 +31,6 @@ def landed_files(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet*")
 
 
-def input_key(path: str) -> str:
-    """A short stable name for an input location, so that runs over
-    different inputs never share progress or output."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
-
-
 def stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     base = workspace_dir(spark, job, input_key(source))
     return os.path.join(base, "checkpoint"), os.path.join(base, "changes")

@@ -32,8 +32,7 @@ from panelmill.operators import feeds, joins
 from panelmill.plans.actions import quarterly_from_sheet
 from panelmill.plans.panel import merge_indicators, unscoped_panel
 from panelmill.sources.tables import FEED_NAMES
-from panelmill.sources.workspace import workspace_dir
-from panelmill.streaming.changelog import input_key
+from panelmill.sources.workspace import input_key, workspace_dir
 
 SHEET = "tightening_sheet"
 SCOPE = "country_scope"
