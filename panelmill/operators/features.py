@@ -118,6 +118,7 @@ class Screen:
     indicator_rows: list[tuple[str, bool]]
     period_rows: list[tuple[str, bool]]
     separated: bool = False
+    zero_period: bool = False
 
     @property
     def terms(self) -> list[str]:
@@ -147,7 +148,9 @@ def screen_terms(
     # With one dummy per period, a period whose rows are all of one class
     # separates the data exactly: the logit maximum does not exist.
     separated = len(levels) > 1 and any(positives[p] in (0, counts[p]) for p in levels)
-    return Screen(kept, [p for p, k in per_rows if k], ind_rows, per_rows, separated)
+    # A period with no action at all has no finite count-model maximum either.
+    zero_period = len(levels) > 1 and any(positives[p] == 0 for p in levels)
+    return Screen(kept, [p for p, k in per_rows if k], ind_rows, per_rows, separated, zero_period)
 
 
 def design_columns(df: DataFrame, screen: Screen, period: str) -> DataFrame:

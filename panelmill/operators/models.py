@@ -220,7 +220,7 @@ def _newton_glm(design, spec, target, kind, max_iter, tol, beta0=None):
         beta = cand
         ll_old, ll = ll, s_new[0]
         g, h = s_new[1 : 1 + p], s_new[1 + p :].reshape(p, p)
-        if kind == "logit" and np.max(np.abs(beta)) > SEPARATION_BOUND:
+        if np.max(np.abs(beta)) > SEPARATION_BOUND:
             break
         if np.max(np.abs(t * step)) < tol and abs(ll - ll_old) < 1e-8 * (abs(ll) + 1.0):
             converged = True
@@ -248,19 +248,30 @@ def fit_logit(
     return Fit("logit", spec.terms, beta, se, z, pv, converged, n, ll, it)
 
 
-def fit_poisson(design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8) -> Fit:
-    """Poisson regression by Newton's method."""
+def fit_poisson(
+    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8,
+    separated: bool = False, separated_iter: int = 6,
+) -> Fit:
+    """Poisson regression by Newton's method; under known separation (a
+    dummy whose rows all count 0) only a few steps, reported unconverged."""
     y_mean = design.agg(F.avg(target)).first()[0]
     beta0 = np.zeros(spec.p)
     beta0[0] = math.log(max(y_mean or 0.0, 1e-8))
-    beta, ll, h, converged, it = _newton_glm(design, spec, target, "poisson", max_iter, tol, beta0)
+    beta, ll, h, converged, it = _newton_glm(
+        design, spec, target, "poisson", separated_iter if separated else max_iter, tol, beta0
+    )
+    if separated:
+        converged = False
     se = np.sqrt(_inverse_diag(h))
     z = beta / se
     pv = np.array([normal_two_sided(v) for v in z])
     return Fit("poisson", spec.terms, beta, se, z, pv, converged, n, ll, it)
 
 
-def fit_negative_binomial(design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8) -> Fit:
+def fit_negative_binomial(
+    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8,
+    separated: bool = False,
+) -> Fit:
     """NB2 regression: mean exp(x'b), variance mu + alpha mu^2, alpha >= 0.
 
     Starts from the Poisson fit. When the Poisson fit shows no
@@ -269,7 +280,7 @@ def fit_negative_binomial(design: DataFrame, spec: DesignSpec, target: str, n: i
     Otherwise Newton steps run on (b, log alpha) with step halving;
     standard errors come from the observed information over (b, alpha).
     """
-    pois = fit_poisson(design, spec, target, n, max_iter, tol)
+    pois = fit_poisson(design, spec, target, n, max_iter, tol, separated=separated)
     p = spec.p
     terms = [*spec.terms, "alpha"]
 

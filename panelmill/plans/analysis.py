@@ -221,7 +221,7 @@ def _logit(m: Modelling) -> models.Fit:
 
 
 def _nb2(m: Modelling) -> models.Fit:
-    return models.fit_negative_binomial(m.design, m.dspec, m.spec.count_target, m.n)
+    return models.fit_negative_binomial(m.design, m.dspec, m.spec.count_target, m.n, separated=m.screen.zero_period)
 
 
 def _ols(m: Modelling) -> models.Fit:
