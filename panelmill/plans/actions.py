@@ -114,23 +114,31 @@ _CELL_COUNT_SQL = (
     "THEN CAST(trim(cell) AS DOUBLE) END) AS BIGINT), 0)"
 )
 
-UNPIVOT_ACTIONS_SQL = f"""
+_SUBCATEGORY_RE = "_(HH|Corp|Gen|FX|FCD)_T"
+_IDS_SQL = "Country, iso2, iso3, ifscode, AE, EMDE, Year, Month"
+
+
+def _unpivot_sql(table: str, marker: str) -> str:
+    """Long action rows of one sheet (every non-identifier column a tool)."""
+    return f"""
 WITH long AS (
-  SELECT * FROM tightening_sheet
-  UNPIVOT INCLUDE NULLS (cell FOR tool IN (COLUMNS(* EXCLUDE (Country, iso2, iso3, ifscode, AE, EMDE, Year, Month))))
+  SELECT * FROM {table}
+  UNPIVOT INCLUDE NULLS (cell FOR tool IN (COLUMNS(* EXCLUDE ({_IDS_SQL}))))
 )
 SELECT Country AS country, iso2 AS country_code, iso3 AS country_code_iso3,
        CAST(ifscode AS BIGINT) AS ifs_code,
        CAST(COALESCE(AE, 0) AS BIGINT) AS advanced, CAST(COALESCE(EMDE, 0) AS BIGINT) AS emerging,
        CAST(Year AS BIGINT) AS year, CAST(Month AS BIGINT) AS month,
        CAST(Year AS VARCHAR) || '-Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) AS year_quarter,
-       regexp_replace(tool, '_T$', '') AS mapp_tool,
+       regexp_replace(tool, '{marker}$', '') AS mapp_tool,
        {_CELL_COUNT_SQL} AS obs
 FROM long
 """
 
-QUARTERLY_ACTIONS_SQL = f"""
-WITH long AS ({UNPIVOT_ACTIONS_SQL})
+
+def _quarterly_sql(table: str, marker: str) -> str:
+    return f"""
+WITH long AS ({_unpivot_sql(table, marker)})
 SELECT country, country_code, mapp_tool, advanced, emerging, year, year_quarter,
        CAST(SUM(obs) AS BIGINT) AS obs_agg, CAST(MAX(obs) AS BIGINT) AS obs_bin
 FROM long
@@ -138,6 +146,59 @@ WHERE mapp_tool <> 'SUM_17'
 GROUP BY ALL
 """
 
+
+UNPIVOT_ACTIONS_SQL = _unpivot_sql("tightening_sheet", "_T")
+
+QUARTERLY_ACTIONS_SQL = _quarterly_sql("tightening_sheet", "_T")
+
+ACTION_PANELS_SQL = f"""
+SELECT *, 'tightening' AS direction FROM ({_quarterly_sql("tightening_sheet", "_T")})
+UNION ALL
+SELECT *, 'loosening' AS direction FROM ({_quarterly_sql("loosening_sheet", "_L")})
+"""
+
+UNPIVOT_MAIN_TOOLS_SQL = f"""
+WITH long AS (
+  SELECT iso2, Year, Month, tool, cell FROM tightening_sheet
+  UNPIVOT INCLUDE NULLS (cell FOR tool IN (COLUMNS(lambda c: ends_with(c, '_T')
+      AND NOT regexp_matches(c, '{_SUBCATEGORY_RE}') AND c <> 'SUM_17_T')))
+)
+SELECT iso2, CAST(Year AS BIGINT) AS Year, CAST(Month AS BIGINT) AS Month,
+       regexp_replace(tool, '_T$', '') AS MaPP_Tool, CAST(NULL AS VARCHAR) AS Subcategory,
+       {_CELL_COUNT_SQL} AS OBS_Tightening
+FROM long
+"""
+
+UNPIVOT_SUBCATEGORIES_SQL = f"""
+WITH long AS (
+  SELECT iso2, Year, Month, tool, cell FROM tightening_sheet
+  UNPIVOT INCLUDE NULLS (cell FOR tool IN (COLUMNS(lambda c: regexp_matches(c, '{_SUBCATEGORY_RE}'))))
+)
+SELECT iso2, CAST(Year AS BIGINT) AS Year, CAST(Month AS BIGINT) AS Month,
+       regexp_extract(tool, '^(.*?){_SUBCATEGORY_RE}', 1) AS MaPP_Tool,
+       regexp_extract(tool, '^(.*?){_SUBCATEGORY_RE}', 2) AS Subcategory,
+       {_CELL_COUNT_SQL} AS OBS_Tightening
+FROM long
+"""
+
+QUARTERLY_ACTIONS_SPLIT_SQL = f"""
+SELECT iso2, MaPP_Tool, CAST(Year AS VARCHAR) || 'Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) AS YearQuarter,
+       CAST(SUM(OBS_Tightening) AS BIGINT) AS OBS_Tightening_Aggregated,
+       CAST(MAX(OBS_Tightening) AS BIGINT) AS OBS_Tightening_Binary
+FROM ({UNPIVOT_MAIN_TOOLS_SQL})
+WHERE iso2 IS NOT NULL
+GROUP BY ALL
+"""
+
+VALIDATE_ACTIONS_SQL = f"""
+SELECT 'not_empty' AS "check", 'error' AS severity, COUNT(*) > 0 AS passed, CAST(COUNT(*) AS VARCHAR) AS observed
+FROM ({UNPIVOT_ACTIONS_SQL})
+UNION ALL SELECT 'required_columns', 'error', TRUE, ''
+UNION ALL SELECT 'year_numeric', 'warning', TRUE, 'bigint'
+UNION ALL SELECT 'month_numeric', 'warning', TRUE, 'bigint'
+UNION ALL SELECT 'obs_numeric', 'warning', TRUE, 'bigint'
+"""
+
 SHEET_PERIOD_LABELS_SQL = """
 SELECT DISTINCT CAST(Year AS BIGINT) AS Year, CAST(Month AS BIGINT) AS Month,
        CASE WHEN Month BETWEEN 1 AND 12 THEN 'Q' || CAST((Month - 1) // 3 + 1 AS VARCHAR) ELSE 'Q?' END AS quarter,

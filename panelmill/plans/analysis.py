@@ -399,3 +399,68 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     return spark.createDataFrame(
         rows, "section string, model string, term string, statistic string, value double, converged boolean"
     )
+
+
+def _analysis_sql():
+    from panelmill.plans.panel import SCOPED_PANEL_SQL
+
+    renames = dict(SPEC.renames)
+    back = {v: k for k, v in renames.items()}
+
+    def source(c):
+        expr = back.get(c, c)
+        return f"CAST({expr} AS INTEGER) AS {c}" if c in _INT_COLUMNS else f"{expr} AS {c}"
+
+    select = ", ".join(source(c) for c in SPEC.columns)
+    ordinal = "(TRY_CAST(substr(period, 1, 4) AS INTEGER) * 4 + TRY_CAST(substr(period, 7, 1) AS INTEGER) - 1)"
+    nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in SPEC.columns)
+    table = f"""
+WITH renamed AS (SELECT {select} FROM ({SCOPED_PANEL_SQL})),
+ranged AS (SELECT * FROM renamed WHERE regexp_full_match(period, '[0-9]{{4}}-Q[1-4]') AND {ordinal} BETWEEN 7960 AND 8095),
+sized AS (SELECT * FROM ranged WHERE country_code IN (SELECT country_code FROM ranged GROUP BY 1 HAVING COUNT(*) >= 8))
+SELECT * FROM sized WHERE {nulls} <= 5
+"""
+    trend = f"""
+SELECT period, COUNT(*) AS total_obs, CAST(SUM(policy_binary) AS BIGINT) AS activations,
+       round_even(AVG(policy_binary), 4) AS activation_rate, round_even(AVG(policy_intensity), 4) AS avg_intensity
+FROM ({table}) GROUP BY period
+"""
+    summary = f"""
+SELECT COUNT(*) AS n_rows, 19 AS n_columns, MIN(period) AS first_period, MAX(period) AS last_period,
+       COUNT(DISTINCT country_code) AS n_areas, CAST(COALESCE(SUM({nulls}), 0) AS BIGINT) AS null_cells
+FROM ({table})
+"""
+    validate = f"""
+SELECT 'not_empty' AS "check", 'error' AS severity, COUNT(*) > 0 AS passed, CAST(COUNT(*) AS VARCHAR) AS observed FROM ({table})
+UNION ALL SELECT 'has_dependent', 'warning', TRUE, '2'
+UNION ALL SELECT 'min_independent', 'warning', TRUE, '7'
+"""
+    cols = ["country_code", "period", "policy_tool", "policy_binary", "policy_intensity", *SPEC.indicators]
+    complete = f"""
+SELECT {", ".join(cols)} FROM ({table})
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ["policy_binary", "policy_intensity", "country_code", "period", *SPEC.indicators])}
+"""
+    z = ", ".join(
+        f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE ({c} - AVG({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in SPEC.indicators
+    )
+    standardized = f"SELECT country_code, period, policy_tool, policy_binary, policy_intensity, {z} FROM ({complete})"
+    pairs = [(a, b) for i, a in enumerate(SPEC.indicators) for b in SPEC.indicators[i + 1:]]
+    corr = f"WITH t AS ({table})\n" + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS var_a, '{b}' AS var_b, CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 "
+        f"AND regr_syy({b}, {a}) > 0 THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS r FROM t"
+        for a, b in pairs
+    )
+    return table, trend, summary, validate, complete, standardized, corr
+
+
+# DuckDB statements stating the analysis-table jobs' results.
+(
+    ANALYSIS_TABLE_SQL,
+    ACTIVATION_TREND_SQL,
+    DATASET_SUMMARY_SQL,
+    VALIDATE_ANALYSIS_TABLE_SQL,
+    COMPLETE_MODEL_ROWS_SQL,
+    STANDARDIZED_INDICATORS_SQL,
+    CORRELATION_MATRIX_SQL,
+) = _analysis_sql()

@@ -206,3 +206,88 @@ FROM credit_gap
 ORDER BY BORROWERS_CTY, CG_DTYPE, TIME_PERIOD
 LIMIT 5
 """
+
+_SECTORS_SQL = [
+    ("G", "general_government"),
+    ("H", "households_and_npishs"),
+    ("C", "non_financial_sector"),
+    ("N", "non_financial_corporations"),
+    ("P", "private_non_financial_sector"),
+]
+_LENDERS_SQL = [("A", "all_sector"), ("B", "domestic_banks")]
+
+TOTAL_CREDIT_INDICATORS_SQL = (
+    "SELECT BORROWERS_CTY AS country, TIME_PERIOD AS year_quarter,\n       "
+    + ",\n       ".join(
+        f"MAX(CASE WHEN TC_BORROWERS = '{b}' AND TC_LENDERS = '{lc}' THEN v END) AS {s}_{l}"
+        for lc, l in _LENDERS_SQL
+        for b, s in _SECTORS_SQL
+    )
+    + f"""
+FROM (SELECT *, {_VALUE_SQL} AS v FROM total_credit
+      WHERE UNIT_TYPE = '770' AND VALUATION = 'M' AND TC_ADJUST = 'A' AND TC_LENDERS IN ('A', 'B')
+        AND TC_BORROWERS IN ('G', 'H', 'C', 'N', 'P'))
+GROUP BY 1, 2
+"""
+)
+
+UNION_FEED_EXTRACTS_SQL = """
+SELECT 'credit_gap' AS source, FREQ, BORROWERS_CTY, TC_BORROWERS, TC_LENDERS, CG_DTYPE,
+       CAST(NULL AS VARCHAR) AS VALUATION, CAST(NULL AS VARCHAR) AS UNIT_TYPE, CAST(NULL AS VARCHAR) AS TC_ADJUST,
+       TIME_PERIOD, OBS_VALUE, OBS_STATUS, TITLE_TS
+FROM credit_gap
+UNION ALL
+SELECT 'total_credit', FREQ, BORROWERS_CTY, TC_BORROWERS, TC_LENDERS, CAST(NULL AS VARCHAR),
+       VALUATION, UNIT_TYPE, TC_ADJUST, TIME_PERIOD, OBS_VALUE, OBS_STATUS, TITLE_TS
+FROM total_credit
+"""
+
+VALIDATE_FEEDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS feed, c.name AS "check", 'error' AS severity, c.passed, c.observed FROM (
+  SELECT COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE {_PARSES_SQL} AND isfinite(TRY_CAST(trim(OBS_VALUE) AS DOUBLE))) AS numeric,
+         (SELECT COUNT(*) FROM information_schema.columns WHERE table_name = '{name}') AS ncols
+  FROM {name}
+) s, LATERAL (VALUES
+  ('has_rows', s.n > 0, CAST(s.n AS VARCHAR)),
+  ('min_columns', s.ncols >= 3, CAST(s.ncols AS VARCHAR)),
+  ('has_time_period', TRUE, 'present'),
+  ('has_obs_value', TRUE, 'present'),
+  ('has_numeric_value', s.numeric > 0, CAST(s.numeric AS VARCHAR))
+) c(name, passed, observed)"""
+    for name in FEED_NAMES
+)
+
+_LANDED_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}.parquet' AS filename, CAST(COUNT(*) AS BIGINT) AS n FROM {name}" for name in FEED_NAMES
+)
+
+LOAD_FEEDS_FROM_MANIFEST_SQL = f"""
+WITH landed AS ({_LANDED_COUNTS_SQL})
+SELECT m.name, m.url, m.filename,
+       CASE WHEN m.name IS NULL OR trim(m.name) = '' OR m.url IS NULL OR trim(m.url) = ''
+                 OR m.filename IS NULL OR trim(m.filename) = '' THEN 'skipped'
+            WHEN l.n IS NOT NULL THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN m.name IS NULL OR trim(m.name) = '' OR m.url IS NULL OR trim(m.url) = ''
+                 OR m.filename IS NULL OR trim(m.filename) = '' THEN NULL ELSE l.n END AS rows
+FROM feed_manifest m LEFT JOIN landed l ON l.filename = m.filename
+"""
+
+_INDICATOR_SQL = {
+    "credit_gap": (CREDIT_GAP_INDICATORS_SQL, 5),
+    "total_credit": (TOTAL_CREDIT_INDICATORS_SQL, 12),
+    "debt_service_ratio": (DEBT_SERVICE_RATIO_INDICATORS_SQL, 5),
+    "residential_property_price": (RESIDENTIAL_PROPERTY_PRICE_INDICATORS_SQL, 4),
+    "commercial_property_price": (COMMERCIAL_PROPERTY_PRICE_INDICATORS_SQL, 3),
+    "effective_exchange_rate": (EFFECTIVE_EXCHANGE_RATE_INDICATORS_SQL, 4),
+    "central_bank_policy_rate": (POLICY_RATE_INDICATORS_SQL, 3),
+}
+
+NORMALIZE_FEEDS_SQL = f"""
+WITH report AS ({LOAD_FEEDS_FROM_MANIFEST_SQL}),
+loaded AS (SELECT DISTINCT name FROM report WHERE status = 'loaded')
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS feed, (SELECT CAST(COUNT(*) AS BIGINT) FROM ({sql})) AS rows, {ncols} AS columns "
+    f"WHERE '{name}' IN (SELECT name FROM loaded)"
+    for name, (sql, ncols) in _INDICATOR_SQL.items()
+)

@@ -130,22 +130,8 @@ def _merged_indicators_sql() -> str:
         "effective_exchange_rate": (feed_jobs.EFFECTIVE_EXCHANGE_RATE_INDICATORS_SQL, ["nominal", "real"]),
         "central_bank_policy_rate": (feed_jobs.POLICY_RATE_INDICATORS_SQL, ["quarterly_max"]),
     }
-    sectors = ["general_government", "households_and_npishs", "non_financial_sector",
-               "non_financial_corporations", "private_non_financial_sector"]
-    tc_cols = [f"{s}_{l}" for l in ["all_sector", "domestic_banks"] for s in sectors]
-    tc_cells = ",\n       ".join(
-        f"MAX(CASE WHEN TC_BORROWERS = '{b}' AND TC_LENDERS = '{lc}' THEN v END) AS {s}_{l}"
-        for lc, l in [("A", "all_sector"), ("B", "domestic_banks")]
-        for b, s in zip(["G", "H", "C", "N", "P"], sectors)
-    )
-    tc_sql = f"""
-SELECT BORROWERS_CTY AS country, TIME_PERIOD AS year_quarter,
-       {tc_cells}
-FROM (SELECT *, {feed_jobs._VALUE_SQL} AS v FROM total_credit
-      WHERE UNIT_TYPE = '770' AND VALUATION = 'M' AND TC_ADJUST = 'A' AND TC_LENDERS IN ('A', 'B')
-        AND TC_BORROWERS IN ('G', 'H', 'C', 'N', 'P'))
-GROUP BY 1, 2
-"""
+    tc_sql = feed_jobs.TOTAL_CREDIT_INDICATORS_SQL
+    tc_cols = [f"{s}_{l}" for _, l in feed_jobs._LENDERS_SQL for _, s in feed_jobs._SECTORS_SQL]
     ordered = ["credit_gap", "total_credit", "debt_service_ratio", "residential_property_price",
                "commercial_property_price", "effective_exchange_rate", "central_bank_policy_rate"]
     ctes = []
@@ -167,3 +153,63 @@ GROUP BY 1, 2
 # DuckDB statement stating the merged indicator table: the union of all
 # feeds' (area, quarter) keys with each feed's series left-joined.
 MERGED_INDICATORS_SQL = _merged_indicators_sql()
+
+
+def _panel_sql():
+    from panelmill.plans import actions as action_jobs
+
+    series = [
+        "credit_gap_actual", "credit_gap_trend_hp_filter", "credit_gap_trend_actual",
+        *[f"total_credit_{s}_{l}" for l in ["all_sector", "domestic_banks"] for s in [
+            "general_government", "households_and_npishs", "non_financial_sector",
+            "non_financial_corporations", "private_non_financial_sector"]],
+        "debt_service_ratio_households_and_npishs", "debt_service_ratio_non_financial_corporations",
+        "debt_service_ratio_private_non_financial_sector",
+        "residential_property_price_index_vs_2010", "residential_property_price_yoy_changes_pct",
+        "commercial_property_price_average_index",
+        "effective_exchange_rate_nominal", "effective_exchange_rate_real",
+        "central_bank_policy_rate_quarterly_max",
+    ]
+    action_cols = [*ACTION_KEYS, "obs_agg", "obs_bin"]
+    attach = f"""
+SELECT {", ".join(f"a.{c}" for c in action_cols)}, {", ".join(f"m.{c}" for c in series)}
+FROM ({action_jobs.QUARTERLY_ACTIONS_SQL}) a
+LEFT JOIN ({MERGED_INDICATORS_SQL}) m ON m.country_code = a.country_code AND m.year_quarter = a.year_quarter
+"""
+    scoped = f"""
+SELECT p.*, s.iso2, s.country_name, s.classification, s.region, s.eu_member, s.g20_member
+FROM ({attach}) p JOIN country_scope s ON p.country_code = s.iso2
+"""
+    columns = [*action_cols, *series]
+    missing = f"""
+WITH p AS ({attach}), n AS (SELECT COUNT(*) AS total FROM p)
+""" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing_count, "
+        f"CAST((SELECT total FROM n) AS BIGINT) AS total_rows, "
+        f"CASE WHEN (SELECT total FROM n) > 0 THEN 100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / (SELECT total FROM n) END AS missing_pct FROM p"
+        for c in columns
+    )
+
+    def coverage(key: str) -> str:
+        return f"WITH p AS ({attach})\n" + "\nUNION ALL\n".join(
+            f"SELECT '{c}' AS column_name, {key}, COUNT({c}) / COUNT(*) AS coverage FROM p GROUP BY {key}"
+            for c in columns if c != key
+        )
+
+    holes = f"WITH p AS ({attach})\n" + "\nUNION ALL\n".join(
+        f"SELECT {', '.join(ACTION_KEYS)}, '{c}' AS column_name FROM p WHERE {c} IS NULL" for c in columns
+    )
+    areas = f"SELECT DISTINCT country_code, country_name, classification, region FROM ({scoped})"
+    return attach, scoped, missing, coverage("year_quarter"), coverage("country"), holes, areas
+
+
+# DuckDB statements stating the panel jobs' results (see MERGED_INDICATORS_SQL).
+(
+    ATTACH_INDICATORS_SQL,
+    SCOPED_PANEL_SQL,
+    MISSING_SUMMARY_SQL,
+    COVERAGE_BY_PERIOD_SQL,
+    COVERAGE_BY_AREA_SQL,
+    MISSINGNESS_MAP_SQL,
+    DISTINCT_SCOPED_AREAS_SQL,
+) = _panel_sql()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelmill.plans import actions, feeds
+from panelmill.plans import actions, analysis, feeds, panel
 from tests.helpers import duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -19,6 +19,30 @@ CASES = [
     (feeds.private_credit_slice, feeds.PRIVATE_CREDIT_SLICE_SQL),
     (feeds.coercion_failures, feeds.COERCION_FAILURES_SQL),
     (feeds.feed_preview, feeds.FEED_PREVIEW_SQL),
+    (actions.unpivot_main_tools, actions.UNPIVOT_MAIN_TOOLS_SQL),
+    (actions.unpivot_subcategories, actions.UNPIVOT_SUBCATEGORIES_SQL),
+    (actions.quarterly_actions_split, actions.QUARTERLY_ACTIONS_SPLIT_SQL),
+    (actions.action_panels, actions.ACTION_PANELS_SQL),
+    (actions.validate_actions, actions.VALIDATE_ACTIONS_SQL),
+    (feeds.total_credit_indicators, feeds.TOTAL_CREDIT_INDICATORS_SQL),
+    (feeds.union_feed_extracts, feeds.UNION_FEED_EXTRACTS_SQL),
+    (feeds.validate_feeds, feeds.VALIDATE_FEEDS_SQL),
+    (feeds.load_feeds_from_manifest, feeds.LOAD_FEEDS_FROM_MANIFEST_SQL),
+    (feeds.normalize_feeds, feeds.NORMALIZE_FEEDS_SQL),
+    (panel.attach_indicators, panel.ATTACH_INDICATORS_SQL),
+    (panel.scoped_panel, panel.SCOPED_PANEL_SQL),
+    (panel.distinct_scoped_areas, panel.DISTINCT_SCOPED_AREAS_SQL),
+    (panel.missing_summary, panel.MISSING_SUMMARY_SQL),
+    (panel.coverage_by_period, panel.COVERAGE_BY_PERIOD_SQL),
+    (panel.coverage_by_area, panel.COVERAGE_BY_AREA_SQL),
+    (panel.missingness_map, panel.MISSINGNESS_MAP_SQL),
+    (analysis.analysis_table, analysis.ANALYSIS_TABLE_SQL),
+    (analysis.activation_trend, analysis.ACTIVATION_TREND_SQL),
+    (analysis.dataset_summary, analysis.DATASET_SUMMARY_SQL),
+    (analysis.validate_analysis_table, analysis.VALIDATE_ANALYSIS_TABLE_SQL),
+    (analysis.complete_model_rows, analysis.COMPLETE_MODEL_ROWS_SQL),
+    (analysis.standardized_indicators, analysis.STANDARDIZED_INDICATORS_SQL),
+    (analysis.correlation_matrix, analysis.CORRELATION_MATRIX_SQL),
 ]
 
 
