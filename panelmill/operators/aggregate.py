@@ -90,3 +90,47 @@ def union_by_name(frames: dict[str, DataFrame], source_col: str = "source") -> D
     if out is None:
         raise ValueError("nothing to union")
     return out
+
+
+def quarterly_actions_wide(sheet, suffix: str = "_T", total_tool: str = "SUM_17", ids=None) -> DataFrame:
+    """Quarterly action counts computed on the wide sheet, then melted.
+
+    Same result as ``quarterly_actions(unpivot_actions(sheet))``, but each
+    tool column is summed and maximised per area and quarter while the rows
+    are still wide, so the grouped aggregate handles one row per sheet row
+    instead of one per sheet row and tool, and the melt runs on the
+    (three times fewer) quarterly rows.
+    """
+    from panelmill.functions.numeric import parse_count
+    from panelmill.functions.periods import quarter_label
+    from panelmill.operators.reshape import ACTION_ID_RENAMES, require_columns, strip_marker, tool_columns
+    from panelmill.sources.tables import SHEET_IDS
+
+    ids = list(ids or SHEET_IDS)
+    require_columns(sheet, ids, "action sheet")
+    tools = [c for c in tool_columns(sheet, ids) if strip_marker(c, suffix) != total_tool]
+    if not tools:
+        raise ValueError("action sheet has no tool column")
+    names = [strip_marker(c, suffix) for c in tools]
+    keyed = sheet.select(
+        F.col("Country").alias("country"),
+        F.col("iso2").alias("country_code"),
+        F.coalesce(F.col("AE").cast("long"), F.lit(0)).alias("advanced"),
+        F.coalesce(F.col("EMDE").cast("long"), F.lit(0)).alias("emerging"),
+        F.col("Year").cast("long").alias("year"),
+        quarter_label("Year", "Month").alias("year_quarter"),
+        *[parse_count(c).alias(f"t{i}") for i, c in enumerate(tools)],
+    )
+    keys = ["country", "country_code", "advanced", "emerging", "year", "year_quarter"]
+    wide = keyed.groupBy(*keys).agg(
+        *[F.struct(F.sum(f"t{i}").cast("long").alias("obs_agg"), F.max(f"t{i}").cast("long").alias("obs_bin")).alias(f"t{i}")
+          for i in range(len(tools))]
+    )
+    melted = wide.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(n).alias("mapp_tool"), F.col(f"t{i}").alias("v")) for i, n in enumerate(names)])).alias("m"),
+    )
+    return melted.select(
+        "country", "country_code", F.col("m.mapp_tool").alias("mapp_tool"), "advanced", "emerging", "year", "year_quarter",
+        F.col("m.v.obs_agg").alias("obs_agg"), F.col("m.v.obs_bin").alias("obs_bin"),
+    )

@@ -30,12 +30,12 @@ def quarterly_from_sheet(sheet: DataFrame, suffix: str = "_T") -> DataFrame:
 
     The checks run before the sheet's rows are spread over the cores: the
     column checks need only the schema, and emptiness is a one-row probe of
-    the scan. The total column is pruned before the melt instead of
-    filtered after it.
+    the scan. Counts are aggregated on the wide rows and melted afterwards;
+    the total column is never read.
     """
     long = reshape.unpivot_actions(sheet, suffix=suffix, include_total=False)
     quality.require_actions(long, probe=sheet)
-    return aggregate.quarterly_actions(reshape.unpivot_actions(spread_partitions(sheet), suffix=suffix, include_total=False))
+    return aggregate.quarterly_actions_wide(spread_partitions(sheet), suffix=suffix)
 
 
 def unpivot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
