@@ -60,5 +60,17 @@ def parse_value(c, missing: str = "zero") -> Column:
 
 
 def parse_count(c) -> Column:
-    """Action count: parsed, truncated toward zero, 0 for bad input."""
-    return F.coalesce(parse_decimal(c).try_cast("long"), F.lit(0)).cast("long")
+    """Action count: parsed, truncated toward zero, 0 for bad input.
+
+    Sheet cells are overwhelmingly missing, '0' or '1'; those are decided
+    by plain comparisons before the general parse runs.
+    """
+    v = _col(c)
+    full = F.coalesce(parse_decimal(v).try_cast("long"), F.lit(0))
+    return (
+        F.when(v.isNull(), F.lit(0))
+        .when(v == F.lit("0"), F.lit(0))
+        .when(v == F.lit("1"), F.lit(1))
+        .otherwise(full)
+        .cast("long")
+    )

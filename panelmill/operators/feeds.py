@@ -48,8 +48,8 @@ KEYS = ["country", "year_quarter"]
 
 
 def _base(df: DataFrame, area: str, missing: str) -> DataFrame:
-    return df.withColumn("country", F.col(area)).withColumn("year_quarter", F.col("TIME_PERIOD")).withColumn(
-        "v", parse_value("OBS_VALUE", missing)
+    return df.select(
+        "*", F.col(area).alias("country"), F.col("TIME_PERIOD").alias("year_quarter"), parse_value("OBS_VALUE", missing).alias("v")
     )
 
 
@@ -97,20 +97,22 @@ def effective_exchange_rate(df: DataFrame, missing: str = "zero") -> DataFrame:
     """Monthly broad nominal and real rates, then their quarterly means
     over the months where a value exists (partial quarters count)."""
     rows = df.where((F.col("FREQ") == "M") & (F.col("EER_BASKET") == "B"))
-    base = _base(rows, "REF_AREA", missing).withColumnRenamed("year_quarter", "month")
+    base = rows.select(
+        F.col("REF_AREA").alias("country"), F.col("TIME_PERIOD").alias("month"), "EER_TYPE",
+        parse_value("OBS_VALUE", missing).alias("v"),
+    )
     monthly = pivot_strict(base, ["country", "month"], "EER_TYPE", "v", EER_TYPES, "effective_exchange_rate")
-    return (
-        monthly.withColumn("year_quarter", year_month_to_quarter("month"))
-        .groupBy(*KEYS)
-        .agg(*[F.avg(c).alias(c) for c in EER_TYPES.values()])
+    return monthly.groupBy(F.col("country"), year_month_to_quarter("month").alias("year_quarter")).agg(
+        *[F.avg(c).alias(c) for c in EER_TYPES.values()]
     )
 
 
 def central_bank_policy_rate(df: DataFrame, missing: str = "zero") -> DataFrame:
     """Highest monthly policy rate per area and quarter; status M rows out."""
     rows = df.where((F.col("FREQ") == "M") & (F.col("OBS_STATUS").isNull() | (F.col("OBS_STATUS") != "M")))
-    base = _base(rows, "REF_AREA", missing).withColumn("year_quarter", year_month_to_quarter("TIME_PERIOD"))
-    return base.groupBy(*KEYS).agg(F.max("v").alias("quarterly_max"))
+    return rows.groupBy(F.col("REF_AREA").alias("country"), year_month_to_quarter("TIME_PERIOD").alias("year_quarter")).agg(
+        F.max(parse_value("OBS_VALUE", missing)).alias("quarterly_max")
+    )
 
 
 # Feed name -> normaliser, in the panel's merge order.

@@ -79,6 +79,22 @@ def require_actions(long_actions: DataFrame, probe: DataFrame | None = None) ->
         raise ValueError("action table is empty")
 
 
+def require_sheet(sheet: DataFrame, ids: Sequence[str] | None = None) -> None:
+    """Pipeline gate on a wide action sheet: identifiers and at least one
+    tool column present (the long table's columns follow from these), and
+    at least one row, probed with a one-row scan."""
+    from panelmill.sources.tables import SHEET_IDS
+
+    ids = list(ids or SHEET_IDS)
+    missing = [c for c in ids if c not in sheet.columns]
+    if missing:
+        raise ValueError(f"action sheet lacks required columns: {', '.join(missing)}")
+    if not [c for c in sheet.columns if c not in ids]:
+        raise ValueError("action sheet has no tool column")
+    if sheet.isEmpty():
+        raise ValueError("action table is empty")
+
+
 def validate_analysis_table(table: DataFrame, dependent: Sequence[str], indicators: Sequence[str]) -> DataFrame:
     """Usability checks of the analysis table for modelling."""
     n_dep = sum(c in table.columns for c in dependent)

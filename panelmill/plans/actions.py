@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.periods import compact_quarter_label, month_to_quarter, quarter_end, quarter_label
 from panelmill.operators import aggregate, quality, reshape
 from panelmill.sources.sinks import write_csv
-from panelmill.sources.tables import read_table, spread_partitions
+from panelmill.sources.tables import read_table
 from panelmill.sources.workspace import materialize, workspace_dir
 
 # Sheet name -> tool-column marker and direction label.
@@ -28,19 +28,17 @@ DIRECTIONS = {
 def quarterly_from_sheet(sheet: DataFrame, suffix: str = "_T") -> DataFrame:
     """Validated quarterly action counts of one sheet (total column dropped).
 
-    The checks run before the sheet's rows are spread over the cores: the
-    column checks need only the schema, and emptiness is a one-row probe of
-    the scan. Counts are aggregated on the wide rows and melted afterwards;
-    the total column is never read.
+    The column checks need only the schema, and emptiness is a one-row
+    probe of the scan. Counts are aggregated on the wide rows and melted
+    afterwards; the total column is never read.
     """
-    long = reshape.unpivot_actions(sheet, suffix=suffix, include_total=False)
-    quality.require_actions(long, probe=sheet)
-    return aggregate.quarterly_actions_wide(spread_partitions(sheet), suffix=suffix)
+    quality.require_sheet(sheet)
+    return aggregate.quarterly_actions_wide(sheet, suffix=suffix)
 
 
 def unpivot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tightening sheet as one row per area, month and tool."""
-    return reshape.unpivot_actions(read_table(spark, data_dir, "tightening_sheet", spread=True), suffix="_T")
+    return reshape.unpivot_actions(read_table(spark, data_dir, "tightening_sheet"), suffix="_T")
 
 
 def validate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +71,12 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def unpivot_main_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main tightening tools only, in the exploration layout."""
-    return reshape.unpivot_main_tools(read_table(spark, data_dir, "tightening_sheet", spread=True))
+    return reshape.unpivot_main_tools(read_table(spark, data_dir, "tightening_sheet"))
 
 
 def unpivot_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcategory tightening columns split into parent tool and subcategory."""
-    return reshape.unpivot_subcategories(read_table(spark, data_dir, "tightening_sheet", spread=True))
+    return reshape.unpivot_subcategories(read_table(spark, data_dir, "tightening_sheet"))
 
 
 def quarterly_actions_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
