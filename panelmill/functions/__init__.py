@@ -9,7 +9,7 @@ from panelmill.functions.periods import (
     quarter_end,
     quarter_ordinal,
 )
-from panelmill.functions.text import split_tool_name, significance_stars
+from panelmill.functions.text import decode_codes, split_tool_name, significance_stars
 
 __all__ = [
     "parse_decimal",
@@ -23,5 +23,6 @@ __all__ = [
     "quarter_end",
     "quarter_ordinal",
     "split_tool_name",
+    "decode_codes",
     "significance_stars",
 ]

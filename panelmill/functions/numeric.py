@@ -26,6 +26,14 @@ def _col(c) -> Column:
 _NUMBER_CHARS = "0123456789.+-eE"
 
 
+def _sql_decimal(name: str) -> str:
+    t = f"trim(`{name}`)"
+    return (
+        f"CASE WHEN length(translate({t}, '{_NUMBER_CHARS}', '')) = 0 AND length({t}) > 0 "
+        f"THEN try_cast({t} AS DOUBLE) END"
+    )
+
+
 def parse_decimal(c) -> Column:
     """Text -> double; NULL when the trimmed text is not a decimal number.
 
@@ -34,6 +42,10 @@ def parse_decimal(c) -> Column:
     ('NaN', 'Infinity', '1d', hex) all contain other letters and fall to
     NULL without a regular-expression match per value.
     """
+    if isinstance(c, str):
+        # One SQL expression is one call to the JVM instead of one per node,
+        # which matters when a sheet has dozens of columns to parse.
+        return F.expr(_sql_decimal(c))
     t = F.trim(_col(c))
     plain = F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
     return F.when(plain & (F.length(t) > 0), t.try_cast("double"))
@@ -51,12 +63,12 @@ def parse_value(c, missing: str = "zero") -> Column:
     observations as 0.0 before means and maxima; missing='null' keeps them
     missing instead.
     """
+    if missing not in ("zero", "null"):
+        raise ValueError(f"missing must be 'zero' or 'null', not {missing!r}")
+    if isinstance(c, str):
+        return F.expr(f"coalesce({_sql_decimal(c)}, 0.0)" if missing == "zero" else _sql_decimal(c))
     v = parse_decimal(c)
-    if missing == "zero":
-        return F.coalesce(v, F.lit(0.0))
-    if missing == "null":
-        return v
-    raise ValueError(f"missing must be 'zero' or 'null', not {missing!r}")
+    return F.coalesce(v, F.lit(0.0)) if missing == "zero" else v
 
 
 def parse_count(c) -> Column:
@@ -65,6 +77,11 @@ def parse_count(c) -> Column:
     Sheet cells are overwhelmingly missing, '0' or '1'; those are decided
     by plain comparisons before the general parse runs.
     """
+    if isinstance(c, str):
+        return F.expr(
+            f"CAST(CASE WHEN `{c}` IS NULL THEN 0 WHEN `{c}` = '0' THEN 0 WHEN `{c}` = '1' THEN 1 "
+            f"ELSE coalesce(try_cast({_sql_decimal(c)} AS BIGINT), 0) END AS BIGINT)"
+        )
     v = _col(c)
     full = F.coalesce(parse_decimal(v).try_cast("long"), F.lit(0))
     return (

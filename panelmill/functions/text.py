@@ -33,3 +33,13 @@ def significance_stars(p) -> Column:
         .when(p < 0.1, "*")
         .otherwise("")
     )
+
+
+def decode_codes(c, mapping: dict) -> Column:
+    """Map codes to labels; a code missing from the mapping passes through."""
+    if not mapping:
+        return _col(c)
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), _col(c)), _col(c))

@@ -64,3 +64,38 @@ def filter_row_missing_ratio(df: DataFrame, max_ratio: float, columns: Sequence[
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Listwise deletion over the given columns."""
     return df.na.drop(how="any", subset=list(columns))
+
+
+def project_rename(df: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep the listed columns, renamed and in order; fail if one is absent."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    renames = renames or {}
+    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in columns])
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str], value: int = 0) -> DataFrame:
+    """Set NULL cells of the given columns to ``value``; text columns get the
+    value's text, so '0' stays parseable downstream."""
+    types = dict(df.dtypes)
+    return df.select(
+        *[
+            (F.coalesce(F.col(c), F.lit(str(value) if types[c] == "string" else value)).alias(c) if c in columns else F.col(c))
+            for c in df.columns
+        ]
+    )
+
+
+def filter_equals(df: DataFrame, equalities: Mapping[str, str]) -> DataFrame:
+    """Rows where every listed column equals its value (NULL never matches)."""
+    cond = None
+    for c, v in equalities.items():
+        e = F.col(c) == F.lit(v)
+        cond = e if cond is None else cond & e
+    return df.where(cond) if cond is not None else df
+
+
+def filter_excluding(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Drop rows whose value is listed; a NULL value is kept."""
+    return df.where(F.col(column).isNull() | ~F.col(column).isin(list(values)))

@@ -43,27 +43,35 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every pair a before b (lower triangle).
 
-    Built from Spark's co-moment aggregates over the rows where both values
-    exist; NULL when fewer than two such rows or either side is constant.
-    All pairs are computed in one pass.
+    Each row is turned into one (pair, x, y) row per pair where both values
+    exist, and a group-by over the pairs takes Spark's co-moment aggregates
+    (numerically stable updates, map-side partial aggregation). r is NULL
+    when fewer than two rows remain or either side is constant.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     if not pairs:
-        schema = "var_a string, var_b string, r double"
-        return df.sparkSession.createDataFrame([], schema)
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        sxy = F.regr_sxy(F.col(b), F.col(a))
-        sxx = F.regr_sxx(F.col(b), F.col(a))
-        syy = F.regr_syy(F.col(b), F.col(a))
-        n = F.regr_count(F.col(b), F.col(a))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        aggs.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("r")).alias(f"p{k}"))
-    one = df.agg(*aggs)
-    return one.select(F.explode(F.array(*[F.col(f"p{k}") for k in range(len(pairs))])).alias("p")).select(
-        "p.var_a", "p.var_b",
-        F.when(F.col("p.r").isNotNull(), F.least(F.greatest(F.col("p.r"), F.lit(-1.0)), F.lit(1.0))).alias("r"),
+        return df.sparkSession.createDataFrame([], "var_a string, var_b string, r double")
+    long = df.select(
+        F.explode(
+            F.array(*[
+                F.when(
+                    F.col(a).isNotNull() & F.col(b).isNotNull(),
+                    F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")),
+                )
+                for a, b in pairs
+            ])
+        ).alias("p")
+    ).where(F.col("p").isNotNull()).select("p.*")
+    stats = long.groupBy("var_a", "var_b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
     )
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    everything = df.sparkSession.createDataFrame(pairs, "var_a string, var_b string")
+    return everything.join(F.broadcast(stats.select("var_a", "var_b", clamped.alias("r"))), ["var_a", "var_b"], "left")
 
 
 def prune_collinear(correlations: dict[tuple[str, str], float | None], order: Sequence[str], threshold: float = 0.8):

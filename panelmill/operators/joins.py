@@ -40,7 +40,7 @@ def merge_unique_keyed(frames: Sequence[DataFrame], keys: Sequence[str]) -> Data
     for df in frames:
         cols += [c for c in df.columns if c not in keys and c not in cols]
     padded = [
-        df.select(*keys, *[(F.col(c) if c in df.columns else F.lit(None).cast("double")).alias(c) for c in cols])
+        df.selectExpr(*[f"`{k}`" for k in keys], *[(f"`{c}`" if c in df.columns else f"CAST(NULL AS DOUBLE) AS `{c}`") for c in cols])
         for df in frames
     ]
     union = reduce(lambda a, b: a.unionByName(b), padded)

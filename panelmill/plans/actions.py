@@ -206,3 +206,36 @@ SELECT DISTINCT CAST(Year AS BIGINT) AS Year, CAST(Month AS BIGINT) AS Month,
             THEN CAST(last_day(make_date(CAST(Year AS BIGINT), CAST(((Month - 1) // 3 + 1) * 3 AS BIGINT), 1)) AS DATE) END AS quarter_end
 FROM tightening_sheet
 """
+
+
+def net_policy_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and quarter: tightening and loosening actions summed over all
+    tools (subcategory columns included, totals excluded), and their
+    difference, the net tightening stance.
+
+    Both sheets go through the same wide quarterly aggregation; the two
+    results meet in one full outer join on (area code, quarter), so a
+    quarter with actions in only one direction counts 0 for the other.
+    """
+    keys = ["country_code", "year_quarter"]
+    sides = []
+    for name, (suffix, direction) in DIRECTIONS.items():
+        q = quarterly_from_sheet(read_table(spark, data_dir, name), suffix)
+        sides.append(q.groupBy(*keys).agg(F.sum("obs_agg").cast("long").alias(f"{direction}_actions")))
+    joined = sides[0].join(sides[1], keys, "full")
+    return joined.select(
+        *keys,
+        F.coalesce("tightening_actions", F.lit(0)).alias("tightening_actions"),
+        F.coalesce("loosening_actions", F.lit(0)).alias("loosening_actions"),
+        (F.coalesce("tightening_actions", F.lit(0)) - F.coalesce("loosening_actions", F.lit(0))).alias("net_tightening"),
+    )
+
+
+NET_POLICY_STANCE_SQL = f"""
+WITH t AS (SELECT country_code, year_quarter, CAST(SUM(obs_agg) AS BIGINT) AS n FROM ({_quarterly_sql("tightening_sheet", "_T")}) GROUP BY 1, 2),
+     l AS (SELECT country_code, year_quarter, CAST(SUM(obs_agg) AS BIGINT) AS n FROM ({_quarterly_sql("loosening_sheet", "_L")}) GROUP BY 1, 2)
+SELECT COALESCE(t.country_code, l.country_code) AS country_code, COALESCE(t.year_quarter, l.year_quarter) AS year_quarter,
+       COALESCE(t.n, 0) AS tightening_actions, COALESCE(l.n, 0) AS loosening_actions,
+       COALESCE(t.n, 0) - COALESCE(l.n, 0) AS net_tightening
+FROM t FULL OUTER JOIN l ON t.country_code = l.country_code AND t.year_quarter = l.year_quarter
+"""

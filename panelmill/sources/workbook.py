@@ -1,0 +1,139 @@
+"""Reading a named sheet from spreadsheet workbooks (.xlsx) on executors.
+
+Spark has no spreadsheet source. Workbooks are read as binary files (one
+row per file), and each task unpacks its files with ``zipfile`` and parses
+the sheet's XML, emitting one (path, row, column, value) row per non-empty
+cell, so the job's schema is fixed whatever the sheet holds. The cells are
+then pivoted to the header row's columns with one grouped aggregate. Every
+matching workbook is read, in parallel across files.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+
+CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("row", T.IntegerType()),
+        T.StructField("col", T.IntegerType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def _column_number(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def sheet_cells(content: bytes, sheet_name: str):
+    """Yield (row, column, text) for every non-empty cell of a named sheet."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        rid = None
+        for s in book.iter(f"{{{_NS['m']}}}sheet"):
+            if s.get("name") == sheet_name:
+                rid = s.get(f"{{{_NS['r']}}}id")
+        if rid is None:
+            raise ValueError(f"workbook has no sheet named {sheet_name!r}")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{{{_NS['rel']}}}Relationship") if r.get("Id") == rid)
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.iter(f"{{{_NS['m']}}}si")]
+        sheet = ET.fromstring(z.read(path))
+        for row in sheet.iter(f"{{{_NS['m']}}}row"):
+            r = int(row.get("r"))
+            for c in row.iter(f"{{{_NS['m']}}}c"):
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    text = _text(c)
+                else:
+                    v = c.find("m:v", _NS)
+                    if v is None or v.text is None:
+                        continue
+                    text = shared[int(v.text)] if kind == "s" else v.text
+                yield r, _column_number(c.get("r")), text
+
+
+def workbook_cells(spark: SparkSession, pattern: str, sheet_name: str) -> DataFrame:
+    """(path, row, col, value) for every non-empty cell of the sheet in
+    every workbook matching ``pattern``; a workbook lacking the sheet fails."""
+
+    def parse(batches):
+        for pdf in batches:
+            rows = [
+                (path, r, c, v)
+                for path, content in zip(pdf["path"], pdf["content"])
+                for r, c, v in sheet_cells(bytes(content), sheet_name)
+            ]
+            yield pd.DataFrame(rows, columns=["path", "row", "col", "value"]).astype({"row": "int32", "col": "int32"})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(pattern)
+    return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
+
+
+def scan_workbook_sheet(spark: SparkSession, pattern: str, sheet_name: str) -> DataFrame:
+    """One row per data row of the sheet across all matching workbooks, one
+    text column per header cell, plus the source ``path``.
+
+    The header row (row 1) must be the same in every workbook; its cells
+    (one per column) are read on the driver to name the pivot's columns.
+    """
+    cells = workbook_cells(spark, pattern, sheet_name)
+    header = cells.where(F.col("row") == 1).select("col", "value").distinct().collect()
+    by_col: dict[int, str] = {}
+    for h in header:
+        if h["col"] in by_col and by_col[h["col"]] != h["value"]:
+            raise ValueError(f"workbooks disagree on header column {h['col']}")
+        by_col[h["col"]] = h["value"]
+    if not by_col:
+        raise ValueError(f"sheet {sheet_name!r} has no header row")
+    order = sorted(by_col)
+    body = cells.where(F.col("row") > 1)
+    wide = body.groupBy("path", "row").agg(*[F.max(F.when(F.col("col") == c, F.col("value"))).alias(f"c{c}") for c in order])
+    return wide.select("path", *[F.col(f"c{c}").alias(by_col[c]) for c in order])
+
+
+# Typed identifier columns of an action sheet read from a workbook.
+ACTION_SHEET_LONGS = ["ifscode", "AE", "EMDE", "Year", "Month"]
+
+
+def as_action_sheet(sheet: DataFrame) -> DataFrame:
+    """Cast a workbook-read action sheet to the landed table's types:
+    numeric identifiers to long (text such as '2020.0' accepted), the rest
+    kept as text."""
+    out = []
+    for c in sheet.columns:
+        if c == "path":
+            continue
+        if c in ACTION_SHEET_LONGS:
+            out.append(F.trim(F.col(c)).try_cast("double").try_cast("long").alias(c))
+        else:
+            out.append(F.col(c))
+    return sheet.select(*out)

@@ -52,3 +52,23 @@ def test_split_tool_name_and_stars(spark):
     assert [tuple(r) for r in df.select(tool, sub).collect()] == [("Capital", "HH"), ("LFC", "FCD"), (None, None)]
     df = spark.createDataFrame([(0.005,), (0.03,), (0.07,), (0.5,), (None,)], "p double")
     assert [r[0] for r in df.select(significance_stars("p")).collect()] == ["***", "**", "*", "", ""]
+
+
+def test_decode_codes_passes_unknown_through(spark):
+    from panelmill.functions import decode_codes
+
+    df = spark.createDataFrame([("A",), ("Z",), (None,)], "c string")
+    got = [r[0] for r in df.select(decode_codes("c", {"A": "actual", "B": "trend"})).collect()]
+    assert got == ["actual", "Z", None]
+
+
+def test_cleaning_helpers(spark):
+    from panelmill.operators import clean
+
+    df = spark.createDataFrame([("A", None, None), ("B", "M", 2), (None, "N", None)], "a string, s string, n long")
+    assert clean.filter_excluding(df, "s", ["M"]).count() == 2
+    assert clean.filter_equals(df, {"a": "B", "s": "M"}).count() == 1
+    filled = clean.fill_missing(df, ["s", "n"]).collect()
+    assert filled[0]["s"] == "0" and filled[0]["n"] == 0
+    renamed = clean.project_rename(df, ["s", "a"], {"a": "area"})
+    assert renamed.columns == ["s", "area"]

@@ -43,6 +43,7 @@ CASES = [
     (analysis.complete_model_rows, analysis.COMPLETE_MODEL_ROWS_SQL),
     (analysis.standardized_indicators, analysis.STANDARDIZED_INDICATORS_SQL),
     (analysis.correlation_matrix, analysis.CORRELATION_MATRIX_SQL),
+    (actions.net_policy_stance, actions.NET_POLICY_STANCE_SQL),
 ]
 
 

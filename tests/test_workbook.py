@@ -1,0 +1,72 @@
+"""Reading sheets from .xlsx workbooks built in the test (made-up values)."""
+
+import os
+import zipfile
+
+from pyspark.sql import functions as F
+
+from panelmill.operators import aggregate
+from panelmill.sources.workbook import as_action_sheet, scan_workbook_sheet
+
+_CT = """<?xml version="1.0" encoding="UTF-8"?>
+<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
+<Default Extension="xml" ContentType="application/xml"/>
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+</Types>"""
+_BOOK = """<?xml version="1.0" encoding="UTF-8"?>
+<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+ xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
+<sheets><sheet name="Notes" sheetId="1" r:id="rId1"/><sheet name="MaPP_T" sheetId="2" r:id="rId2"/></sheets>
+</workbook>"""
+_RELS = """<?xml version="1.0" encoding="UTF-8"?>
+<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/>
+</Relationships>"""
+
+
+def _cell(ref, value):
+    if isinstance(value, str):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+    return f'<c r="{ref}"><v>{value}</v></c>'
+
+
+def _sheet(rows):
+    body = []
+    for i, row in enumerate(rows, start=1):
+        cells = "".join(_cell(f"{chr(65 + j)}{i}", v) for j, v in enumerate(row) if v is not None)
+        body.append(f'<row r="{i}">{cells}</row>')
+    return ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+            'spreadsheetml/2006/main"><sheetData>' + "".join(body) + "</sheetData></worksheet>")
+
+
+def _write_workbook(path, rows):
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", _CT)
+        z.writestr("xl/workbook.xml", _BOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", _RELS)
+        z.writestr("xl/worksheets/sheet1.xml", _sheet([["ignored"]]))
+        z.writestr("xl/worksheets/sheet2.xml", _sheet(rows))
+
+
+HEADER = ["Country", "iso2", "iso3", "ifscode", "AE", "EMDE", "Year", "Month", "LTV_T", "SUM_17_T"]
+
+
+def test_reads_all_workbooks_and_aggregates(spark, scratch):
+    # Made-up areas and actions, two workbooks with the same header.
+    _write_workbook(os.path.join(scratch, "a.xlsx"), [
+        HEADER,
+        ["Area One", "AAAAA", "AAAAAX", 1000, 1, 0, 2020, 1, "1", 1],
+        ["Area One", "AAAAA", "AAAAAX", 1000, 1, 0, 2020, 2, None, 0],
+        ["Area One", "AAAAA", "AAAAAX", 1000, 1, 0, 2020, 3, "1", 1],
+    ])
+    _write_workbook(os.path.join(scratch, "b.xlsx"), [
+        HEADER,
+        ["Area One", "AAAAA", "AAAAAX", 1000, 1, 0, 2020, 4, "x", 0],
+    ])
+    sheet = scan_workbook_sheet(spark, scratch, "MaPP_T")
+    assert sheet.count() == 4
+    assert set(sheet.columns) == {"path", *HEADER}
+    typed = as_action_sheet(sheet)
+    rows = {r["year_quarter"]: (r["obs_agg"], r["obs_bin"]) for r in aggregate.quarterly_actions_wide(typed).where(F.col("mapp_tool") == "LTV").collect()}
+    assert rows == {"2020-Q1": (2, 1), "2020-Q2": (0, 0)}
