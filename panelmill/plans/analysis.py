@@ -27,7 +27,7 @@ from panelmill.operators import clean, evaluate, features, joins, models, qualit
 from panelmill.plans.panel import _unscoped
 from panelmill.plans.presets import AnalysisSpec
 from panelmill.sources.tables import read_table
-from panelmill.sources.workspace import input_key, materialize, workspace_dir
+from panelmill.sources.workspace import materialize, run_dir
 
 SPEC = AnalysisSpec()
 
@@ -60,14 +60,14 @@ def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec
     workspace so that the panel is not built twice.
     """
     scoped = joins.scope_and_enrich(_unscoped(spark, data_dir), read_table(spark, data_dir, "country_scope"))
-    ws = workspace_dir(spark, "analysis_input", input_key(data_dir))
+    ws = run_dir(spark, "analysis_input")
     ranged = materialize(_renamed_in_range(scoped, spec), ws)
     return _sized_and_complete_enough(ranged, spec)
 
 
 def analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
     """The validated 19-column analysis table."""
-    ws = workspace_dir(spark, "analysis_table")
+    ws = run_dir(spark, "analysis_table")
     table = materialize(build_analysis_table(spark, data_dir, spec), ws)
     quality.raise_on_errors(quality.validate_analysis_table(table, spec.dependent, spec.indicators), "analysis table")
     return table
@@ -153,8 +153,11 @@ class Modelling:
 
 def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC, tag: str = "modelling") -> Modelling:
     """Clean, standardise, prune and screen; write the compact design."""
-    ws = workspace_dir(spark, tag)
-    table = materialize(build_analysis_table(spark, data_dir, spec), os.path.join(ws, "analysis_table"))
+    ws = run_dir(spark, tag)
+    # The analysis table already reads a written panel; its remaining
+    # filters are cheap, so only the standardised rows and the design are
+    # written here.
+    table = build_analysis_table(spark, data_dir, spec)
     rows = complete_rows(table, spec)
     standardized = materialize(features.standardize(rows, list(spec.indicators)), os.path.join(ws, "standardized"))
     stats = standardized.agg(

@@ -49,6 +49,14 @@ def workspace_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for one call's intermediate tables, so that calls that
+    run at the same time never overwrite each other's lineage cuts."""
+    import uuid
+
+    return workspace_dir(spark, "runs", *parts, uuid.uuid4().hex[:12])
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet (replacing earlier output) and read it back.
 
