@@ -106,8 +106,12 @@ def complete_rows(table: DataFrame, spec: AnalysisSpec = SPEC) -> DataFrame:
 
 
 def complete_model_rows(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
-    """Analysis rows with both targets, area, period and all indicators present."""
-    rows = complete_rows(build_analysis_table(spark, data_dir, spec), spec)
+    """Analysis rows with both targets, area, period and all indicators present.
+
+    Written once and read back, so the emptiness check and later passes
+    (standardisation needs two) do not rebuild the table.
+    """
+    rows = materialize(complete_rows(build_analysis_table(spark, data_dir, spec), spec), run_dir(spark, "complete_rows"))
     if rows.isEmpty():
         raise ValueError("no complete rows for modelling")
     return rows
@@ -158,7 +162,7 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     # filters are cheap, so only the standardised rows and the design are
     # written here.
     table = build_analysis_table(spark, data_dir, spec)
-    rows = complete_rows(table, spec)
+    rows = materialize(complete_rows(table, spec), os.path.join(ws, "rows"))
     standardized = materialize(features.standardize(rows, list(spec.indicators)), os.path.join(ws, "standardized"))
     stats = standardized.agg(
         F.count(F.lit(1)).alias("n"),
