@@ -125,8 +125,14 @@ def roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probabilit
     return running.agg((F.sum(pairs) / F.lit(float(npos) * float(nneg))).alias("auc"))
 
 
-def approx_roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", bins: int = 1000) -> DataFrame:
-    """Area under the ROC curve from MLlib's binned curve (bounded memory)."""
+def approx_roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", bins: int = 10000) -> DataFrame:
+    """Area under the ROC curve from MLlib's binned curve (bounded memory).
+
+    Merging consecutive distinct scores into one bin only misorders pairs
+    whose scores share a bin, each by one half; with 10,000 bins that share
+    stays far below 0.01 unless one class is extremely rare, while the
+    curve held on the driver stays at most 10,000 points.
+    """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     spark = scores.sparkSession
