@@ -161,20 +161,27 @@ def screen_terms(
     return Screen(kept, [p for p, k in per_rows if k], ind_rows, per_rows, separated, zero_period)
 
 
+def z_columns(n: int) -> list[str]:
+    """Names of the design's indicator value columns."""
+    return [f"z{i}" for i in range(n)]
+
+
 def design_columns(df: DataFrame, screen: Screen, period: str) -> DataFrame:
-    """Compact design: kept indicator values as an array and the period's
-    dummy position (-1 for the baseline or a dropped level)."""
+    """Compact design: kept indicator values as plain double columns
+    z0, z1, ... (cheap to hand to Arrow) and the period's dummy position
+    (-1 for the baseline or a dropped level)."""
     levels = F.array(*[F.lit(p) for p in screen.periods]) if screen.periods else F.array().cast("array<string>")
     return df.select(
         "*",
-        F.array(*[F.col(c).cast("double") for c in screen.indicators]).alias("z"),
+        *[F.col(c).cast("double").alias(z) for c, z in zip(screen.indicators, z_columns(len(screen.indicators)))],
         (F.coalesce(F.array_position(levels, F.col(period)), F.lit(0)) - 1).cast("int").alias("pidx"),
     )
 
 
-def dense_features(design: DataFrame, n_periods: int) -> F.Column:
+def dense_features(design: DataFrame, n_periods: int, n_indicators: int) -> F.Column:
     """The full dense row [1, z..., dummies...] as an array<double>."""
     dummies = F.transform(F.sequence(F.lit(0), F.lit(max(n_periods - 1, 0))), lambda k: F.when(k == F.col("pidx"), 1.0).otherwise(0.0))
     if n_periods == 0:
         dummies = F.array().cast("array<double>")
-    return F.concat(F.array(F.lit(1.0)), F.col("z"), dummies)
+    values = F.array(F.lit(1.0), *[F.col(z) for z in z_columns(n_indicators)])
+    return F.concat(values, dummies)

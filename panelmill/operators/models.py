@@ -102,7 +102,7 @@ def _dense_block(pdf: pd.DataFrame, spec: DesignSpec) -> np.ndarray:
     x = np.zeros((n, spec.p))
     x[:, 0] = 1.0
     if spec.n_indicators:
-        x[:, 1 : 1 + spec.n_indicators] = np.stack(pdf["z"].to_numpy())
+        x[:, 1 : 1 + spec.n_indicators] = pdf[[f"z{i}" for i in range(spec.n_indicators)]].to_numpy(dtype=float)
     if spec.n_periods:
         idx = pdf["pidx"].to_numpy()
         hit = np.nonzero(idx >= 0)[0]
@@ -187,7 +187,7 @@ def partial_sums(design: DataFrame, spec: DesignSpec, target: str, kind: str, be
         if acc is not None:
             yield pd.DataFrame({"pos": np.arange(len(acc), dtype=np.int32), "v": acc})
 
-    cols = [target, "pidx"] + (["z"] if spec.n_indicators else [])
+    cols = [target, "pidx", *[f"z{i}" for i in range(spec.n_indicators)]]
     partial = design.select(*cols).mapInPandas(per_partition, "pos int, v double")
     rows = partial.groupBy("pos").agg(F.sum("v").alias("v")).collect()
     out = np.zeros(len(rows))
@@ -295,7 +295,7 @@ def fit_negative_binomial(
         return Fit("negative_binomial", terms, np.append(pois.estimate, np.nan), np.full(p + 1, np.nan),
                    np.full(p + 1, np.nan), np.full(p + 1, np.nan), False, n, None, pois.iterations)
     # Score for alpha at the Poisson limit: half the sum of (y - mu)^2 - y.
-    mu_pass = design.select(target, "pidx", *(["z"] if spec.n_indicators else []))
+    mu_pass = design.select(target, "pidx", *[f"z{i}" for i in range(spec.n_indicators)])
     eta_terms = _linear_predictor_expr(pois.estimate, spec)
     over = mu_pass.select(((F.col(target) - F.exp(eta_terms)) ** 2 - F.col(target)).alias("d"), (F.exp(eta_terms) ** 2).alias("m2")).agg(
         F.sum("d"), F.sum("m2")
@@ -374,7 +374,7 @@ def _linear_predictor_expr(beta: np.ndarray, spec: DesignSpec):
     """x'b as a Spark expression over the compact design columns."""
     eta = F.lit(float(beta[0]))
     for k in range(spec.n_indicators):
-        eta = eta + F.lit(float(beta[1 + k])) * F.col("z")[k]
+        eta = eta + F.lit(float(beta[1 + k])) * F.col(f"z{k}")
     if spec.n_periods:
         coefs = F.array(*[F.lit(float(v)) for v in beta[1 + spec.n_indicators :]])
         eta = eta + F.when(F.col("pidx") >= 0, F.element_at(coefs, F.col("pidx") + 1)).otherwise(F.lit(0.0))
@@ -395,7 +395,8 @@ def fit_logit_l1(design: DataFrame, spec: DesignSpec, target: str, n: int, max_i
     from panelmill.operators.features import dense_features
 
     data = design.select(
-        F.col(target).cast("double").alias("label"), array_to_vector(dense_features(design, spec.n_periods)).alias("features")
+        F.col(target).cast("double").alias("label"),
+        array_to_vector(dense_features(design, spec.n_periods, spec.n_indicators)).alias("features"),
     )
     lr = LogisticRegression(
         featuresCol="features",

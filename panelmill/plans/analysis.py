@@ -180,7 +180,8 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     screen = features.screen_terms(standardized, list(spec.indicators), kept, spec.binary_target, spec.period)
     design = materialize(
         features.design_columns(standardized, screen, spec.period).select(
-            spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target, "z", "pidx"
+            spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
+            *features.z_columns(len(screen.indicators)), "pidx",
         ),
         os.path.join(ws, "design"),
     )
@@ -206,7 +207,7 @@ def design_matrix(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC)
     m = prepare_modelling(spark, data_dir, spec, "design_matrix")
     return m.design.select(
         spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
-        array_to_vector(features.dense_features(m.design, m.dspec.n_periods)).alias("features"),
+        array_to_vector(features.dense_features(m.design, m.dspec.n_periods, m.dspec.n_indicators)).alias("features"),
     )
 
 

@@ -10,8 +10,8 @@ from panelmill.operators import models
 
 
 def _design(spark, groups):
-    rows = [(int(y), [float(x)], -1) for x, ys in groups for y in ys]
-    return spark.createDataFrame(rows, "y long, z array<double>, pidx int")
+    rows = [(int(y), float(x), -1) for x, ys in groups for y in ys]
+    return spark.createDataFrame(rows, "y long, z0 double, pidx int")
 
 
 SPEC = models.DesignSpec(["const", "x"], 1, 0)
@@ -41,8 +41,8 @@ def test_ols_closed_form(spark):
 
 def test_ols_rank_deficient_gives_minimum_norm(spark):
     # Two identical regressors: the minimum-norm solution splits the slope.
-    rows = [(int(y), [float(x), float(x)], -1) for x, ys in BINARY for y in ys]
-    df = spark.createDataFrame(rows, "y long, z array<double>, pidx int")
+    rows = [(int(y), float(x), float(x), -1) for x, ys in BINARY for y in ys]
+    df = spark.createDataFrame(rows, "y long, z0 double, z1 double, pidx int")
     fit = models.fit_ols(df, models.DesignSpec(["const", "a", "b"], 2, 0), "y")
     assert fit.extra["rank"] == 2
     assert fit.estimate == pytest.approx([0.25, 0.25, 0.25], abs=1e-9)
@@ -77,8 +77,8 @@ def test_logit_with_period_dummies_solves_score_equations(spark):
     pidx = rng.integers(-1, 3, size=n)
     eta = 0.3 + z @ np.array([0.8, -0.5]) + np.where(pidx >= 0, np.array([0.4, -0.3, 0.2])[np.maximum(pidx, 0)], 0)
     y = (rng.random(n) < 1 / (1 + np.exp(-eta))).astype(int)
-    rows = [(int(y[i]), [float(v) for v in z[i]], int(pidx[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, "y long, z array<double>, pidx int").repartition(3)
+    rows = [(int(y[i]), float(z[i, 0]), float(z[i, 1]), int(pidx[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "y long, z0 double, z1 double, pidx int").repartition(3)
     spec = models.DesignSpec(["const", "a", "b", "p0", "p1", "p2"], 2, 3)
     fit = models.fit_logit(df, spec, "y", n)
     x = np.zeros((n, 6))

@@ -52,8 +52,8 @@ def test_fits_do_not_depend_on_partitioning(spark):
     n = 300
     z = rng.normal(size=(n, 2))
     y = rng.poisson(np.exp(0.2 + z @ np.array([0.3, -0.2])) * rng.gamma(2.0, 0.5, size=n))
-    rows = [(int(y[i]), int(y[i] > 1), [float(v) for v in z[i]], -1) for i in range(n)]
-    df = spark.createDataFrame(rows, "cnt long, bin long, z array<double>, pidx int")
+    rows = [(int(y[i]), int(y[i] > 1), float(z[i, 0]), float(z[i, 1]), -1) for i in range(n)]
+    df = spark.createDataFrame(rows, "cnt long, bin long, z0 double, z1 double, pidx int")
     spec = models.DesignSpec(["const", "a", "b"], 2, 0)
     one, many = df.coalesce(1), df.repartition(7)
     for fit in (models.fit_logit, models.fit_negative_binomial):
