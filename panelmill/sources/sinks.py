@@ -19,13 +19,25 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
     if bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        # Spark trims text on write by default; delivered names can differ
+        # only by white space, so it is kept as is.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV folder or file; with no schema every column is text."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)

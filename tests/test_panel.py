@@ -55,3 +55,22 @@ def test_analysis_table_shape(spark, data_root):
     assert stats[0] >= "1990-Q1" and stats[1] <= "2023-Q4"
     small = table.groupBy("country_code").count().where("count < 8").count()
     assert small == 0
+
+
+def test_build_panel_outputs_round_trip(spark, small_dir, scratch):
+    from panelmill.sources.sinks import scan_csv
+
+    scoped = panel.build_panel(spark, small_dir, output_dir=scratch, bom=True)
+    for part in ["quarterly_actions", "unscoped_panel", "profile/missing_summary", "profile/coverage_by_period",
+                 "profile/coverage_by_area", "scoped_panel"]:
+        assert spark.read.parquet(f"{scratch}/{part}").count() > 0
+    back = scan_csv(spark, f"{scratch}/scoped_panel_csv", scoped.schema)
+    assert back.columns == scoped.columns
+    keys = panel.ACTION_KEYS
+    assert back.select(*keys, "obs_agg").exceptAll(scoped.select(*keys, "obs_agg")).count() == 0
+    assert back.count() == scoped.count()
+    # A rerun replaces every output instead of adding to it.
+    n, schema = scoped.count(), scoped.schema
+    again = panel.build_panel(spark, small_dir, output_dir=scratch, bom=True)
+    assert again.count() == n
+    assert scan_csv(spark, f"{scratch}/scoped_panel_csv", schema).count() == n
