@@ -1,9 +1,9 @@
 """Where jobs write their outputs and lineage cuts.
 
 Jobs write under the shared folder the session names in
-``spark.checkpoint.dir``, so every executor sees the same files. Only when a
-session has no such folder (a local run or a test) is a fresh private folder
-created and registered as the checkpoint folder.
+``spark.checkpoint.dir``, so every executor sees the same files. Only a
+session that runs on one machine may lack such a folder; it then gets a fresh
+private one. On a cluster a missing folder is an error.
 """
 
 from __future__ import annotations
@@ -19,12 +19,18 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not _one_machine(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="panelmill-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -36,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def input_key(path: str) -> str:
     """A short stable name for an input location, so that runs over
     different inputs never share progress or output."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    where = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(where.encode()).hexdigest()[:16]
 
 
 def workspace_dir(spark: SparkSession, *parts: str) -> str:
