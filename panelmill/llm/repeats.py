@@ -76,8 +76,8 @@ def represent_windows(block: WordBlock, names: np.ndarray, width: int = WINDOW,
     first = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :]) if len(text) >= width else np.zeros(0, int)
     if not len(first):
         return first, np.zeros(0, np.uint64), first
-    place = np.arange(len(text)) + text  # one separator stands after each text
-    name = np.arange(len(text) + block.n_rows, dtype=np.uint64)
+    place = np.arange(len(text)) + text + 1  # a separator stands before and after each text
+    name = np.arange(len(text) + block.n_rows + 1, dtype=np.uint64)
     name[place] = names
     at = np.arange(len(name))
     levels = [(name, at, at + 1)]
