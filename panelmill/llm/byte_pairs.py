@@ -13,13 +13,17 @@ one row, repeated or not, whatever its doc_id.
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +32,9 @@ from panelmill.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-CACHED_WORDS = 250_000
-ROWS_AT_ONCE = 500
+_double_space = re.compile(r"\s\s").search
+CACHED_CHUNKS = 400_000
+ROWS_AT_ONCE = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,89 +44,123 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeReplay:
-    """Encodes lists of distinct words by replaying the merges in rank order."""
+    """Encodes lists of distinct words by replaying the merges in rank order.
+
+    A pair of tokens is keyed by both ids in one integer, so ids stay under 65,535.
+    """
+
+    gap = 0xFFFF
 
     def __init__(self, ranks: dict[bytes, int]):
+        if max(ranks.values()) >= self.gap:
+            raise ValueError("the vocabulary has too many tokens")
         self.ranks = ranks
-        self.size = max(ranks.values()) + 2
         self.bytes_ = [ranks.get(bytes([b])) for b in range(256)]
         self.merged = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.merged[left * self.size + right] = rank
+                    self.merged[left << 16 | right] = rank
 
     def encode(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        whole = [self.ranks.get(word) for word in words]
-        size, merged, gap = self.size, self.merged, self.size - 1
-        token, bounds = [gap], []
-        for word, known in zip(words, whole, strict=True):
-            if known is None:
-                bounds.append((len(token), len(token) + len(word)))
-                token.extend(map(self.bytes_.__getitem__, word))
+        merged, single, gap = self.merged.get, self.bytes_, self.gap
+        found = [self.ranks.get(word) for word in words]
+        token, bounds = [gap], [1]
+        for word, whole in zip(words, found, strict=True):
+            if whole is None:
+                token += [single[b] for b in word]
                 token.append(gap)
+                bounds.append(len(token))
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
         places: dict[int, list[int]] = {}
-        for at in range(1, len(token) - 1):
-            rank = merged.get(token[at] * size + token[at + 1])
+        for at, pair in enumerate(zip(token, token[1:], strict=False)):
+            rank = merged(pair[0] << 16 | pair[1])
             if rank is not None:
-                places.setdefault(rank, []).append(at)
+                if rank in places:
+                    places[rank].append(at)
+                else:
+                    places[rank] = [at]
         queue = list(places)
         heapq.heapify(queue)
+        push, pop = heapq.heappush, heapq.heappop
         while queue:
-            rank = heapq.heappop(queue)
+            rank = pop(queue)
             todo = places.pop(rank, None)
             if todo is None:
                 continue
             todo.sort()
-            for done, at in enumerate(todo, 1):
-                right = after[at] if token[at] >= 0 else 0
-                if not right or merged.get(token[at] * size + token[right]) != rank:
+            done = 0
+            for at in todo:
+                done += 1
+                left = token[at]
+                if left < 0:
+                    continue
+                right = after[at]
+                if merged(left << 16 | token[right]) != rank:
                     continue
-                token[at], token[right] = rank, -1
-                far = after[at] = after[right]
-                near = before[at]
-                before[far] = at
+                far, near = after[right], before[at]
+                token[at], token[right], after[at], before[far] = rank, -1, far, at
                 sooner = False
-                for new, where in ((merged.get(token[near] * size + rank), near), (merged.get(rank * size + token[far]), at)):
+                for new, where in ((merged(token[near] << 16 | rank), near), (merged(rank << 16 | token[far]), at)):
                     if new is not None:
-                        held = places.get(new)
-                        if held is None:
-                            places[new] = [where]
-                            heapq.heappush(queue, new)
+                        if new in places:
+                            places[new].append(where)
                         else:
-                            held.append(where)
-                        sooner |= new < rank
+                            places[new] = [where]
+                            push(queue, new)
+                        sooner = sooner or new < rank
                 if sooner and done < len(todo):
                     # A merge of lower rank has become possible; it comes first.
-                    places.setdefault(rank, []).extend(todo[done:])
-                    heapq.heappush(queue, rank)
+                    places[rank] = todo[done:] + places.get(rank, [])
+                    push(queue, rank)
                     break
-        spans = iter(bounds)
-        return [
-            (known,) if known is not None else tuple(t for t in token[slice(*next(spans))] if t >= 0) for known in whole
-        ]
+        spans = zip(bounds, bounds[1:], strict=False)
+        out = []
+        for whole in found:
+            if whole is None:
+                lo, hi = next(spans)
+                out.append(tuple([t for t in token[lo : hi - 1] if t >= 0]))
+            else:
+                out.append((whole,))
+        return out
+
+
+def _chunks(text: str) -> list[str]:
+    """Cut a text before single spaces and around single line ends.
+
+    The default pattern never matches over such a cut, so equal chunks have
+    equal ids. A text with two white-space characters in a row stays whole.
+    """
+    if "\0" in text or _double_space(text):
+        return [text]
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 def _encode(ranks, pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay, find = MergeReplay(ranks.value), regex.compile(pattern).findall
-        cache: dict[str, tuple[int, ...]] = {}
+        cut = _chunks if pattern == SPLIT_PATTERN else lambda text: [text]
+        cache: dict[str, bytes] = {}
+        gc.disable()  # nothing here forms reference cycles, and collections would walk the whole cache
         for batch in batches:
             for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(lo, ROWS_AT_ONCE)
-                texts = [find(text or "") for text in part.column(1).to_pylist()]
-                if len(cache) > CACHED_WORDS:
+                texts = [cut(text or "") for text in part.column(1).to_pylist()]
+                if len(cache) > CACHED_CHUNKS:
                     cache.clear()
-                new = list({word for words in texts for word in words if word not in cache})
-                cache.update(zip(new, replay.encode([word.encode() for word in new]), strict=True))
-                ids = [np.fromiter(chain.from_iterable(map(cache.__getitem__, words)), np.int32) for words in texts]
-                bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                new = {chunk: find(chunk) for chunk in set(chain.from_iterable(texts)).difference(cache)}
+                words = list(set(chain.from_iterable(new.values())))
+                packed = [array("i", ids).tobytes() for ids in replay.encode([word.encode() for word in words])]
+                known = dict(zip(words, packed, strict=True))
+                cache.update((chunk, b"".join(map(known.__getitem__, words))) for chunk, words in new.items())
+                ids = [b"".join(map(cache.__getitem__, chunks)) for chunks in texts]
+                bounds = np.cumsum([0, *map(len, ids)]) // 4
+                flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))],
-                    ["doc_id", "ids"],
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)], ["doc_id", "ids"]
                 )
+        gc.enable()
 
     return run
 
@@ -139,11 +178,23 @@ def _decode(ranks):
         tokens = [b""] * (max(ranks.value.values()) + 1)
         for token, rank in ranks.value.items():
             tokens[rank] = token
+        data = np.frombuffer(b"".join(tokens), np.uint8)
+        size = np.array([len(token) for token in tokens])
+        start = np.cumsum(size) - size
         for batch in batches:
             for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(lo, ROWS_AT_ONCE)
-                texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+                column = part.column(1)
+                ids = column.flatten().to_numpy()
+                length = size[ids]
+                upto = np.concatenate([[0], np.cumsum(length)])
+                out = data[np.repeat(start[ids] - upto[:-1], length) + np.arange(upto[-1])]
+                counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+                bounds = upto[np.concatenate([[0], np.cumsum(counts)])]
+                texts = pa.Array.from_buffers(
+                    pa.binary(), part.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(out)]
+                )
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "decoded"])
 
     return run
 

@@ -15,6 +15,7 @@ gives one row. Characters outside the vocabulary count one token per byte.
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 from collections.abc import Iterator
@@ -81,6 +82,7 @@ def _count(pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = PrefixScores(pieces.value)
         cache: dict[str, int] = {}
+        gc.disable()  # nothing here forms reference cycles, and collections would walk the whole cache
         for batch in batches:
             for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(lo, ROWS_AT_ONCE)
@@ -97,6 +99,7 @@ def _count(pieces):
                     ],
                     ["doc_id", "n_words", "n_tokens"],
                 )
+        gc.enable()
 
     return run
 
