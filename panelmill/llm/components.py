@@ -55,3 +55,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return now.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionAll(
         now.select("lo", "lo").distinct()
     )
+
+
+def linked_classes(copies: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """Classes of rows from links between rows that stand for their copies.
+
+    ``copies`` has the id, ``first_id`` (the copy that stands for the row) and
+    ``copies``; ``links`` has the id of such a row, ``links`` (rows linked with
+    it, in one or more parts) and ``linked_to`` (a row of its class). The result
+    has the id, ``class_id`` (smallest id of the class), ``n_links`` and ``kept``
+    (true for the class's smallest id).
+    """
+    total = links.groupBy(F.col(id_column).alias("first_id")).agg(F.sum("links").alias("links"))
+    classes = connected_components(links.select(id_column, "linked_to"))
+    found = total.join(classes, total["first_id"] == classes["node"], "left").select("first_id", "links", "component")
+    class_id = F.coalesce("component", "first_id")
+    return copies.join(found, "first_id", "left").select(
+        id_column,
+        class_id.alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.col(id_column) == class_id).alias("kept"),
+    )

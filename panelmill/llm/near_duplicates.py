@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.llm.components import connected_components
+from panelmill.llm.components import connected_components, linked_classes
 from panelmill.llm.copies import mark_copies
 from panelmill.llm.wordstream import mix, window_names, word_blocks
 from panelmill.sources.tables import read_table
@@ -231,18 +231,7 @@ def near_duplicate_classes(
         .mapInPandas(_verify(width, similarity), "doc_id long, links long, linked_to long"),
         f"{folder}/links",
     )
-    links = checked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = connected_components(checked.select("doc_id", "linked_to"))
-    found = links.join(classes, links["doc_id"] == classes["node"], "left").select(
-        links["doc_id"].alias("first_id"), "links", "component"
-    )
-    class_id = F.coalesce("component", "first_id")
-    return copies.join(found, "first_id", "left").select(
-        "doc_id",
-        class_id.alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        (F.col("doc_id") == class_id).alias("kept"),
-    )
+    return linked_classes(copies, checked, "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
