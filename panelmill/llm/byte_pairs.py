@@ -33,7 +33,7 @@ from panelmill.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 _double_space = re.compile(r"\s\s").search
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 ROWS_AT_ONCE = 1000
 
 

@@ -12,11 +12,15 @@ alone; every row is packed, repeated or not, whatever its doc_id.
 
 from __future__ import annotations
 
+import gc
+import json
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,34 +31,80 @@ from panelmill.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 250_000
-ROWS_AT_ONCE = 500
+END_OF_LATIN = "\u0250"
+CACHED_WORDS = 400_000
+ROWS_AT_ONCE = 1000
 # str.split() also cuts at these, the tokenizer does not.
 _SEPARATORS = tuple("\x1c\x1d\x1e\x1f")
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level tokenizers write each byte as one letter: printable ones stand
+    for themselves, the others follow from code point 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in plain else next(others)) for b in range(256)}
+
+
+class WordEncoder:
+    """Token ids of words, packed as little-endian unsigned 32-bit numbers.
+
+    For lower-casing byte-level tokenizers, Latin words are cut by the
+    tokenizer's own pattern here and only new pieces go to its merge model, which
+    takes a third of the time. All else goes through the whole tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        steps = json.loads(definition)
+        kinds = [[step["type"] for step in (steps[part] or {}).get(group, ())] for part, group in (
+            ("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.cut = None
+        if kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
+            split = steps["pre_tokenizer"]["pretokenizers"][0]
+            if split["invert"] and split["behavior"] == "Removed":
+                self.cut = regex.compile(split["pattern"]["Regex"]).findall
+        self.letters = _byte_letters()
+        self.pieces: dict[str, bytes] = {}
+
+    def _latin(self, words: list[str]) -> dict[str, bytes]:
+        cut = self.cut
+        parts = {word: (word.lower(),) if word.isalpha() else cut(word.lower()) for word in words}
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        known, letters, tokenize = self.pieces, self.letters, self.tokenizer.model.tokenize
+        for piece in set(chain.from_iterable(parts.values())).difference(known):
+            written = piece if piece.isascii() else "".join([letters[b] for b in piece.encode()])
+            known[piece] = array("I", [token.id for token in tokenize(written)]).tobytes()
+        return {word: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for word, p in parts.items()}
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        latin = [word for word in words if word.isprintable() and max(word) < END_OF_LATIN] if self.cut else []
+        out = self._latin(latin)
+        others = list(set(words).difference(out))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        out.update((word, array("I", e.ids).tobytes()) for word, e in zip(others, encoded, strict=True))
+        return out
+
+
 def _cut_into_pieces(definition, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        end = np.uint32(END_ID).tobytes()
+        encoder = WordEncoder(definition.value)
+        end = array("I", [END_ID]).tobytes()
         cache: dict[str, bytes] = {}
-
-        def encode(texts):
-            return [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
+        gc.disable()  # nothing here forms reference cycles, and collections would walk the whole cache
         for batch in batches:
             for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(lo, ROWS_AT_ONCE)
                 # The tokenizer never joins tokens over white space, so equal words have equal ids.
                 texts = [
-                    [text] if any(c in text for c in _SEPARATORS) else text.split()
+                    [text] if text and any(c in text for c in _SEPARATORS) else text.split()
                     for text in (text or "" for text in part.column(1).to_pylist())
                 ]
                 if len(cache) > CACHED_WORDS:
                     cache.clear()
-                new = list({word for words in texts for word in words if word not in cache})
-                cache.update(zip(new, encode(new), strict=True))
+                cache.update(encoder.encode(list(set(chain.from_iterable(texts)).difference(cache))))
                 rows = []
                 for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
                     ids = b"".join(map(cache.__getitem__, words)) + end
@@ -67,6 +117,7 @@ def _cut_into_pieces(definition, size: int):
                     [pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                     ["doc_id", "start", "length", "doc_tokens", "ids"],
                 )
+        gc.enable()
 
     return run
 
