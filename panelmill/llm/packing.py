@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_LATIN = "\u0250"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 ROWS_AT_ONCE = 1000
 # str.split() also cuts at these, the tokenizer does not.
 _SEPARATORS = tuple("\x1c\x1d\x1e\x1f")
@@ -70,7 +70,8 @@ class WordEncoder:
 
     def _latin(self, words: list[str]) -> dict[str, bytes]:
         cut = self.cut
-        parts = {word: (word.lower(),) if word.isalpha() else cut(word.lower()) for word in words}
+        lower = map(str.lower, words)
+        parts = {word: (low,) if low.isalpha() else cut(low) for word, low in zip(words, lower, strict=True)}
         if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
         known, letters, tokenize = self.pieces, self.letters, self.tokenizer.model.tokenize
@@ -80,9 +81,9 @@ class WordEncoder:
         return {word: known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for word, p in parts.items()}
 
     def encode(self, words: list[str]) -> dict[str, bytes]:
-        latin = [word for word in words if word.isprintable() and max(word) < END_OF_LATIN] if self.cut else []
+        latin = [w for w in words if w.isprintable() and (w.isascii() or max(w) < END_OF_LATIN)] if self.cut else []
         out = self._latin(latin)
-        others = list(set(words).difference(out))
+        others = [word for word in words if word not in out] if len(out) < len(words) else []
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         out.update((word, array("I", e.ids).tobytes()) for word, e in zip(others, encoded, strict=True))
         return out
