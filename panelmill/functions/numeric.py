@@ -24,10 +24,11 @@ def _col(c) -> Column:
 
 # Characters a decimal number may contain.
 _NUMBER_CHARS = "0123456789.+-eE"
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _sql_decimal(name: str) -> str:
-    t = f"trim(`{name}`)"
+    t = f"trim(BOTH '{_WHITE_SPACE}' FROM `{name}`)"
     return (
         f"CASE WHEN length(translate({t}, '{_NUMBER_CHARS}', '')) = 0 AND length({t}) > 0 "
         f"THEN try_cast({t} AS DOUBLE) END"
@@ -46,7 +47,7 @@ def parse_decimal(c) -> Column:
         # One SQL expression is one call to the JVM instead of one per node,
         # which matters when a sheet has dozens of columns to parse.
         return F.expr(_sql_decimal(c))
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(_WHITE_SPACE))
     plain = F.length(F.translate(t, _NUMBER_CHARS, "")) == 0
     return F.when(plain & (F.length(t) > 0), t.try_cast("double"))
 

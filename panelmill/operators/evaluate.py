@@ -125,20 +125,27 @@ def roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probabilit
     return running.agg((F.sum(pairs) / F.lit(float(npos) * float(nneg))).alias("auc"))
 
 
-def approx_roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", bins: int = 10000) -> DataFrame:
-    """Area under the ROC curve from MLlib's binned curve (bounded memory).
+def approx_roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", bins: int = 200) -> DataFrame:
+    """Area under the ROC curve from a bounded number of score bins.
 
-    Merging consecutive distinct scores into one bin only misorders pairs
-    whose scores share a bin, each by one half; with 10,000 bins that share
-    stays far below 0.01 unless one class is extremely rare, while the
-    curve held on the driver stays at most 10,000 points.
+    Bin edges are quantiles of the positives' scores, and every edge is a bin of
+    its own. A bin with more than one distinct score then holds at most 1% of
+    the positives. Only pairs within such a bin are counted as ties, half right
+    each, so the error is at most 0.005.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
     spark = scores.sparkSession
-    counts = scores.agg(F.count_if(F.col(y) == 1).alias("p"), F.count_if(F.col(y) == 0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
+    positives = scores.where(F.col(y) == 1)
+    edges = sorted(set(positives.approxQuantile(prob, [i / bins for i in range(bins + 1)], 0.002)))
+    listed = F.array(*map(F.lit, edges)) if edges else F.array().cast("array<double>")
+    bin_no = 2 * F.size(F.filter(listed, lambda e: e < F.col(prob))) + F.array_contains(listed, F.col(prob)).cast("int")
+    rows = scores.groupBy(bin_no.alias("bin")).agg(
+        F.count_if(F.col(y) == 1).alias("p"), F.count_if(F.col(y) == 0).alias("n")
+    ).orderBy("bin").collect()
+    n_pos, n_neg = sum(r["p"] for r in rows), sum(r["n"] for r in rows)
+    if not n_pos or not n_neg:
         return spark.createDataFrame([(None,)], "auc double")
-    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC", numBins=bins)
-    auc = ev.evaluate(scores.select(F.col(prob).alias("score"), F.col(y).cast("double").alias("label")))
-    return spark.createDataFrame([(float(auc),)], "auc double")
+    right, below = 0.0, 0
+    for r in rows:
+        right += r["p"] * (below + r["n"] / 2)
+        below += r["n"]
+    return spark.createDataFrame([(right / n_pos / n_neg,)], "auc double")

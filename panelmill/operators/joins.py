@@ -8,21 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension table is broadcast to every task; above
-# it the join falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
-    """Hint a broadcast only when the table's row count is within the bound.
-
-    Returns the (possibly hinted) frame and its row count, so callers can
-    reuse the count for emptiness checks.
-    """
-    n = df.count()
-    return (F.broadcast(df) if n <= max_rows else df), n
-
-
 def prefix_columns(df: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
     """Rename every non-key column to ``{prefix}_{column}``."""
     return df.select(*keys, *[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c not in keys])
@@ -84,11 +69,10 @@ def attach_indicators(actions: DataFrame, indicators: DataFrame, keys: Sequence[
 def scope_and_enrich(panel: DataFrame, scope: DataFrame, panel_key: str = "country_code", scope_key: str = "iso2") -> DataFrame:
     """Keep rows of areas in scope and add the area attributes.
 
-    One inner join does both the semi-join and the enrichment; the scope
-    table is broadcast behind a row-count check. An empty scope is an error.
+    One inner join does both the semi-join and the enrichment; the planner
+    broadcasts the scope table if it is small. An empty scope is an error.
     """
-    hinted, n = broadcast_if_small(scope)
-    if n == 0:
+    if scope.isEmpty():
         raise ValueError("country scope is empty")
-    joined = panel.join(hinted, panel[panel_key] == hinted[scope_key], "inner")
-    return joined.select(*[panel[c] for c in panel.columns], *[hinted[c] for c in scope.columns])
+    joined = panel.join(scope, panel[panel_key] == scope[scope_key], "inner")
+    return joined.select(*[panel[c] for c in panel.columns], *[scope[c] for c in scope.columns])

@@ -1,48 +1,34 @@
 """Distributed maximum-likelihood and least-squares fits.
 
-Rows stay on the executors. Each Newton iteration is one Spark job: every
-task turns its Arrow batches into a dense block of the design, adds up the
-log-likelihood, gradient and Hessian of its rows with numpy, and emits them
-as (position, value) pairs; a grouped sum adds the task partials, and only
-that coefficient-sized result reaches the driver, which solves the small
-Newton system. The design is held compactly as the kept indicator values
-(an array), the period dummy's position and the targets, so a quarter
-dummy costs one integer per row instead of a wide column.
+Rows stay on the executors. The design has a constant, a few indicator values
+and one dummy per period, and a row has at most one period. Gradients and
+Hessians therefore follow exactly from sums per period of each row's weight
+times its values and their products. Every Newton step is one grouped aggregate
+of built-in sums; a few dozen numbers per period reach the driver, which solves
+the small system.
 
 Fits: unpenalised logit (Wald tests), Poisson, NB2 with the dispersion
-estimated jointly, minimum-norm least squares (t tests), and the
-L1-penalised logit through MLlib.
+estimated jointly, minimum-norm least squares (t tests), and the L1-penalised
+logit.
 """
 
 from __future__ import annotations
 
 import math
-import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelmill.operators import linalg
 from panelmill.operators.distributions import normal_two_sided, student_t_two_sided
 
-try:
-    from pyspark import cloudpickle as _cloudpickle
-
-    # The per-partition kernels below run in Python workers. Pickling this
-    # module by value lets them run where the package is not installed.
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except (ImportError, AttributeError):
-    pass
-
-# Largest absolute logit coefficient taken as finite: beyond it the odds
-# ratio exceeds e^30 and the maximum is treated as non-existent (separation).
-SEPARATION_BOUND = 30.0
 # Dispersion below which the NB2 optimum is taken to be the Poisson limit.
 ALPHA_FLOOR = 1e-8
+MAX_ITERATIONS = 1000
 
 
 @dataclass
@@ -97,276 +83,257 @@ class Fit:
         return spark.createDataFrame(rows, T.StructType(fields))
 
 
-def _dense_block(pdf: pd.DataFrame, spec: DesignSpec) -> np.ndarray:
-    n = len(pdf)
-    x = np.zeros((n, spec.p))
-    x[:, 0] = 1.0
-    if spec.n_indicators:
-        x[:, 1 : 1 + spec.n_indicators] = pdf[[f"z{i}" for i in range(spec.n_indicators)]].to_numpy(dtype=float)
-    if spec.n_periods:
-        idx = pdf["pidx"].to_numpy()
-        hit = np.nonzero(idx >= 0)[0]
-        x[hit, 1 + spec.n_indicators + idx[hit]] = 1.0
-    return x
+class PeriodSums:
+    """Sums over all rows, gathered per period in one pass.
 
+    ``scalars`` are summed; each of ``vectors`` gives X'v, ``weight`` gives
+    X'diag(w)X, for the design X that the spec describes.
+    """
 
-def _lgamma_y1(y: np.ndarray) -> np.ndarray:
-    u, inv = np.unique(y, return_inverse=True)
-    return np.array([math.lgamma(v + 1.0) for v in u])[inv]
+    def __init__(self, design: DataFrame, spec: DesignSpec, scalars: dict[str, Column], vectors: dict[str, Column], weight: Column | None):
+        k = spec.n_indicators
+        z = [f"z{i}" for i in range(k)]
+        weights = {**vectors, **({} if weight is None else {"_w": weight})}
+        period = F.col("pidx") if spec.n_periods else F.lit(-1).alias("pidx")
+        rows = design.select(period, *z, *(c.alias(f"s_{n}") for n, c in scalars.items()), *(c.alias(f"v_{n}") for n, c in weights.items()))
+        sums = [f"sum(s_{n})" for n in scalars]
+        sums += [f"sum(v_{n}{f' * {c}' if c else ''})" for n in weights for c in ["", *z]]
+        if weight is not None:
+            sums += [f"sum(v__w * {z[i]} * {z[j]})" for i in range(k) for j in range(i + 1)]
+        found = rows.groupBy("pidx").agg(*(F.expr(x).alias(f"c{n}") for n, x in enumerate(sums))).orderBy("pidx").collect()
+        by_period = {row[0]: np.array([np.nan if x is None else float(x) for x in row[1:]]) for row in found}
+        total = sum(by_period.values(), np.zeros(len(sums)))
+        self.scalar = dict(zip(scalars, total, strict=False))
+        at = len(scalars)
+        self.vector = {}
+        for name in weights:
+            own = np.zeros(spec.p)
+            own[: k + 1] = total[at : at + k + 1]
+            for period, values in by_period.items():
+                if period >= 0:
+                    own[1 + k + period] = values[at]
+            self.vector[name] = own
+            last, at = at, at + k + 1
+        if weight is not None:
+            h = np.zeros((spec.p, spec.p))
+            h[0] = h[:, 0] = self.vector.pop("_w")
+            lower = iter(total[at:])
+            for i in range(k):
+                for j in range(i + 1):
+                    h[1 + i, 1 + j] = h[1 + j, 1 + i] = next(lower)
+            for period, values in by_period.items():
+                if period >= 0:
+                    q = 1 + k + period
+                    h[q, q] = values[last]
+                    h[q, 1 : 1 + k] = h[1 : 1 + k, q] = values[last + 1 : last + 1 + k]
+            self.matrix = h
 
 
-def _count_sums(y: np.ndarray, alpha: float):
-    """Per row: sum_{j<y} log(j + 1/alpha), 1/(1 + alpha j), (1 + 2 alpha j)/(1 + alpha j)^2.
+_solve = linalg.solve
+_inverse_diag = linalg.inverse_diag
+Evaluation = tuple[float, np.ndarray, np.ndarray]
 
-    For integer counts these replace lgamma(y + 1/alpha) - lgamma(1/alpha)
-    and its first two derivatives in alpha, so no digamma is needed.
-    """
-    u, inv = np.unique(y.astype(np.int64), return_inverse=True)
-    r = 1.0 / alpha
-    l_, s1, s2 = [], [], []
-    for v in u:
-        j = np.arange(max(int(v), 0), dtype=float)
-        l_.append(np.log(j + r).sum())
-        s1.append((1.0 / (1.0 + alpha * j)).sum())
-        s2.append(((1.0 + 2.0 * alpha * j) / (1.0 + alpha * j) ** 2).sum())
-    return np.array(l_)[inv], np.array(s1)[inv], np.array(s2)[inv]
-
-
-def _kernel(kind: str, x: np.ndarray, y: np.ndarray, beta: np.ndarray | None, extra: dict) -> np.ndarray:
-    if kind == "gram":
-        return np.concatenate([[len(y), y.sum(), y @ y], x.T @ y, (x.T @ x).ravel()])
-    if kind == "residuals":
-        resid = y - x @ beta
-        return np.array([resid @ resid, ((y - extra["ybar"]) ** 2).sum()])
-    eta = x @ beta
-    if kind == "logit":
-        mu = 1.0 / (1.0 + np.exp(-eta))
-        w = mu * (1.0 - mu)
-        ll = (y * eta - np.logaddexp(0.0, eta)).sum()
-        return np.concatenate([[ll], x.T @ (y - mu), (x.T @ (x * w[:, None])).ravel()])
-    if kind == "poisson":
-        mu = np.exp(eta)
-        ll = (y * eta - mu - _lgamma_y1(y)).sum()
-        return np.concatenate([[ll], x.T @ (y - mu), (x.T @ (x * mu[:, None])).ravel()])
-    if kind == "nb2":
-        a = extra["alpha"]
-        mu = np.exp(eta)
-        am = a * mu
-        lam = np.log1p(am)
-        lsum, s1, s2 = _count_sums(y, a)
-        ll = (lsum - _lgamma_y1(y) - (y + 1.0 / a) * lam + np.where(y > 0, y * np.log(np.maximum(am, 1e-300)), 0.0)).sum()
-        gb = x.T @ ((y - mu) / (1.0 + am))
-        ga = (-s1 / a + lam / a**2 + (y - mu) / (a * (1.0 + am))).sum()
-        hbb = -(x.T @ (x * (mu * (1.0 + a * y) / (1.0 + am) ** 2)[:, None]))
-        hba = x.T @ (-(y - mu) * mu / (1.0 + am) ** 2)
-        haa = (s2 / a**2 + mu / (a**2 * (1.0 + am)) - 2.0 * lam / a**3 - (y - mu) * (1.0 + 2.0 * am) / (a**2 * (1.0 + am) ** 2)).sum()
-        p = len(beta)
-        h = np.zeros((p + 1, p + 1))
-        h[:p, :p] = hbb
-        h[:p, p] = hba
-        h[p, :p] = hba
-        h[p, p] = haa
-        return np.concatenate([[ll], gb, [ga], h.ravel()])
-    raise ValueError(kind)
-
-
-def partial_sums(design: DataFrame, spec: DesignSpec, target: str, kind: str, beta=None, extra=None) -> np.ndarray:
-    """One distributed pass: add up a kernel's per-row sums over all rows."""
-    extra = dict(extra or {})
-    beta_np = None if beta is None else np.asarray(beta, dtype=float)
-
-    def per_partition(batches):
-        acc = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _dense_block(pdf, spec)
-            y = pdf[target].to_numpy(dtype=float)
-            v = _kernel(kind, x, y, beta_np, extra)
-            acc = v if acc is None else acc + v
-        if acc is not None:
-            yield pd.DataFrame({"pos": np.arange(len(acc), dtype=np.int32), "v": acc})
-
-    cols = [target, "pidx", *[f"z{i}" for i in range(spec.n_indicators)]]
-    partial = design.select(*cols).mapInPandas(per_partition, "pos int, v double")
-    rows = partial.groupBy("pos").agg(F.sum("v").alias("v")).collect()
-    out = np.zeros(len(rows))
-    for r in rows:
-        out[r["pos"]] = r["v"]
-    return out
 
+def _log1p_exp(eta: Column) -> Column:
+    """log(1 + e^eta) without overflow."""
+    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+
+
+def _logit_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[np.ndarray], Evaluation]:
+    def evaluate(beta: np.ndarray) -> Evaluation:
+        eta, y = F.col("eta"), F.col(target)
+        mu = 1.0 / (1.0 + F.exp(-eta))
+        rows = design.withColumn("eta", _linear_predictor_expr(beta, spec))
+        s = PeriodSums(rows, spec, {"ll": y * eta - _log1p_exp(eta)}, {"g": y - mu}, mu / (1.0 + F.exp(eta)))
+        return s.scalar["ll"], s.vector["g"], s.matrix
+
+    return evaluate
 
-_solve = linalg.solve
-_inverse_diag = linalg.inverse_diag
 
+def _count_histogram(design: DataFrame, target: str) -> dict[int, int]:
+    """How many rows have each count; one entry per distinct count."""
+    return {int(row[0]): row[1] for row in design.groupBy(target).count().collect()}
 
-def _newton_glm(design, spec, target, kind, max_iter, tol, beta0=None):
-    """Newton-Raphson for the logit and Poisson log-likelihoods, with step halving."""
-    p = spec.p
-    beta = np.zeros(p) if beta0 is None else np.asarray(beta0, dtype=float)
-    s = partial_sums(design, spec, target, kind, beta)
-    ll, g, h = s[0], s[1 : 1 + p], s[1 + p :].reshape(p, p)
-    converged = False
-    it = 0
+
+def _poisson_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[np.ndarray], Evaluation]:
+    constant = sum(n * math.lgamma(y + 1.0) for y, n in _count_histogram(design, target).items())
+
+    def evaluate(beta: np.ndarray) -> Evaluation:
+        eta, y = F.col("eta"), F.col(target)
+        rows = design.withColumn("eta", _linear_predictor_expr(beta, spec))
+        s = PeriodSums(rows, spec, {"ll": y * eta - F.exp(eta)}, {"g": y - F.exp(eta)}, F.exp(eta))
+        return s.scalar["ll"] - constant, s.vector["g"], s.matrix
+
+    return evaluate
+
+
+def _newton(evaluate: Callable[[np.ndarray], Evaluation], beta: np.ndarray, max_iter: int, tol: float):
+    """Newton-Raphson with step halving.
+
+    Ends when the log-likelihood has settled. It has a finite maximum if the
+    steps have then vanished too, relative to the coefficients; with separated
+    data the steps go on while the log-likelihood no longer moves.
+    """
+    ll, g, h = evaluate(beta)
+    settled = it = 0
     for it in range(1, max_iter + 1):
         step = _solve(h, g)
         t = 1.0
         for _ in range(30):
-            cand = beta + t * step
-            s_new = partial_sums(design, spec, target, kind, cand)
-            if np.isfinite(s_new[0]) and s_new[0] >= ll - 1e-10 * (abs(ll) + 1.0):
+            found = evaluate(beta + t * step)
+            if np.isfinite(found[0]) and found[0] >= ll - 1e-10 * (abs(ll) + 1.0):
                 break
             t /= 2.0
-        beta = cand
-        ll_old, ll = ll, s_new[0]
-        g, h = s_new[1 : 1 + p], s_new[1 + p :].reshape(p, p)
-        if np.max(np.abs(beta)) > SEPARATION_BOUND:
+        else:
+            return beta, ll, h, False, it
+        beta = beta + t * step
+        before, (ll, g, h) = ll, found
+        settled = settled + 1 if abs(ll - before) < 1e-10 * (abs(ll) + 1.0) else 0
+        if settled and np.max(np.abs(t * step)) < tol * (1.0 + np.max(np.abs(beta))):
+            return beta, ll, h, True, it
+        if settled >= 5:
             break
-        if np.max(np.abs(t * step)) < tol and abs(ll - ll_old) < 1e-8 * (abs(ll) + 1.0):
-            converged = True
-            break
-    return beta, ll, h, converged, it
+    return beta, ll, h, False, it
+
+
+def _wald(method: str, spec: DesignSpec, beta, ll, h, converged, it, n) -> Fit:
+    se = np.sqrt(_inverse_diag(h))
+    z = beta / se
+    return Fit(method, spec.terms, beta, se, z, np.array([normal_two_sided(v) for v in z]), converged, n, ll, it)
 
 
 def fit_logit(
-    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8,
-    separated: bool = False, separated_iter: int = 6,
+    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:
     """Unpenalised logit by Newton's method, Wald z tests.
 
-    Reports converged = False when the maximum does not exist (known
-    separation, or a coefficient running past the separation bound) or the
-    iteration cap is reached. Under known separation only a few steps are
-    taken: further ones only push the diverging terms outward.
+    Reports converged = False when the maximum does not exist (known or found
+    separation) or the iteration cap is reached. A target outside 0/1 is an error.
     """
-    beta, ll, h, converged, it = _newton_glm(design, spec, target, "logit", separated_iter if separated else max_iter, tol)
-    if separated:
-        converged = False
-    se = np.sqrt(_inverse_diag(h))
-    z = beta / se
-    pv = np.array([normal_two_sided(v) for v in z])
-    return Fit("logit", spec.terms, beta, se, z, pv, converged, n, ll, it)
+    if not design.where(~F.col(target).isin(0, 1)).isEmpty():
+        raise ValueError(f"{target} has values outside 0/1")
+    beta, ll, h, converged, it = _newton(_logit_sums(design, spec, target), np.zeros(spec.p), max_iter, tol)
+    return _wald("logit", spec, beta, ll, h, converged and not separated, it, n)
 
 
 def fit_poisson(
-    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8,
-    separated: bool = False, separated_iter: int = 6,
+    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:
-    """Poisson regression by Newton's method; under known separation (a
-    dummy whose rows all count 0) only a few steps, reported unconverged."""
+    """Poisson regression by Newton's method; unconverged when a dummy's rows all count 0."""
     y_mean = design.agg(F.avg(target)).first()[0]
-    beta0 = np.zeros(spec.p)
-    beta0[0] = math.log(max(y_mean or 0.0, 1e-8))
-    beta, ll, h, converged, it = _newton_glm(
-        design, spec, target, "poisson", separated_iter if separated else max_iter, tol, beta0
-    )
-    if separated:
-        converged = False
-    se = np.sqrt(_inverse_diag(h))
-    z = beta / se
-    pv = np.array([normal_two_sided(v) for v in z])
-    return Fit("poisson", spec.terms, beta, se, z, pv, converged, n, ll, it)
+    start = np.zeros(spec.p)
+    start[0] = math.log(max(y_mean or 0.0, 1e-8))
+    beta, ll, h, converged, it = _newton(_poisson_sums(design, spec, target), start, max_iter, tol)
+    return _wald("poisson", spec, beta, ll, h, converged and not separated, it, n)
+
+
+def _nb2_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[np.ndarray], Evaluation]:
+    """Log-likelihood, gradient and Hessian of NB2 in (b, alpha).
+
+    For whole counts, lgamma(y + 1/alpha) - lgamma(1/alpha) is a sum of y
+    logarithms. These terms depend on the counts alone, so they come from the
+    table of counts, once per distinct count.
+    """
+    histogram = _count_histogram(design, target)
+
+    def evaluate(theta: np.ndarray) -> Evaluation:
+        beta, a = theta[:-1], float(theta[-1])
+        constant = s1 = s2 = 0.0
+        for count, n in histogram.items():
+            j = np.arange(max(count, 0), dtype=float)
+            constant += n * (np.log(j + 1.0 / a).sum() - math.lgamma(count + 1.0))
+            s1 += n * (1.0 / (1.0 + a * j)).sum()
+            s2 += n * ((1.0 + 2.0 * a * j) / (1.0 + a * j) ** 2).sum()
+        y, eta, mu = F.col(target), F.col("eta"), F.exp("eta")
+        am, rest = a * mu, y - mu
+        lam = F.log1p(am)
+        s = PeriodSums(
+            design.withColumn("eta", _linear_predictor_expr(beta, spec)), spec,
+            {
+                "ll": y * (eta + math.log(a)) - (y + 1.0 / a) * lam,
+                "ga": lam / a**2 + rest / (a * (1.0 + am)),
+                "haa": mu / (a**2 * (1.0 + am)) - 2.0 * lam / a**3 - rest * (1.0 + 2.0 * am) / (a**2 * (1.0 + am) * (1.0 + am)),
+            },
+            {"g": rest / (1.0 + am), "hba": -rest * mu / ((1.0 + am) * (1.0 + am))},
+            mu * (1.0 + a * y) / ((1.0 + am) * (1.0 + am)),
+        )
+        h = np.zeros((spec.p + 1, spec.p + 1))
+        h[:-1, :-1] = -s.matrix
+        h[-1, :-1] = h[:-1, -1] = s.vector["hba"]
+        h[-1, -1] = s.scalar["haa"] + s2 / a**2
+        return s.scalar["ll"] + constant, np.append(s.vector["g"], s.scalar["ga"] - s1 / a), h
+
+    return evaluate
 
 
 def fit_negative_binomial(
-    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 100, tol: float = 1e-8,
-    separated: bool = False,
+    design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:
     """NB2 regression: mean exp(x'b), variance mu + alpha mu^2, alpha >= 0.
 
-    Starts from the Poisson fit. When the Poisson fit shows no
-    over-dispersion (the score for alpha at 0 is not positive) or alpha
-    shrinks to the floor, the optimum is the Poisson limit and alpha is 0.
-    Otherwise Newton steps run on (b, log alpha) with step halving;
-    standard errors come from the observed information over (b, alpha).
+    Starts from the Poisson fit. When that shows no over-dispersion (the score
+    for alpha at 0 is not positive) or alpha shrinks to the floor, the optimum
+    is the Poisson limit and alpha is 0. Otherwise Newton steps run on
+    (b, log alpha); standard errors come from the information over (b, alpha).
     """
     pois = fit_poisson(design, spec, target, n, max_iter, tol, separated=separated)
-    p = spec.p
-    terms = [*spec.terms, "alpha"]
+    p, nan = spec.p, float("nan")
 
-    def poisson_limit(converged: bool) -> Fit:
-        est = np.append(pois.estimate, 0.0)
-        se = np.append(pois.std_error, np.nan)
-        z = est / se
-        pv = np.array([normal_two_sided(v) for v in z])
-        return Fit("negative_binomial", terms, est, se, z, pv, converged, n, pois.llf, pois.iterations, {"poisson_limit": True})
+    def result(estimate, std_error, converged, ll, it, **extra) -> Fit:
+        z = estimate / std_error
+        p_value = np.array([normal_two_sided(v) for v in z])
+        return Fit("negative_binomial", [*spec.terms, "alpha"], estimate, std_error, z, p_value, converged, n, ll, it, extra)
+
+    def poisson_limit() -> Fit:
+        return result(np.append(pois.estimate, 0.0), np.append(pois.std_error, nan), True, pois.llf, pois.iterations, poisson_limit=True)
 
     if not pois.converged:
-        return Fit("negative_binomial", terms, np.append(pois.estimate, np.nan), np.full(p + 1, np.nan),
-                   np.full(p + 1, np.nan), np.full(p + 1, np.nan), False, n, None, pois.iterations)
-    # Score for alpha at the Poisson limit: half the sum of (y - mu)^2 - y.
-    mu_pass = design.select(target, "pidx", *[f"z{i}" for i in range(spec.n_indicators)])
-    eta_terms = _linear_predictor_expr(pois.estimate, spec)
-    over = mu_pass.select(((F.col(target) - F.exp(eta_terms)) ** 2 - F.col(target)).alias("d"), (F.exp(eta_terms) ** 2).alias("m2")).agg(
-        F.sum("d"), F.sum("m2")
-    ).first()
-    if over[0] is None or over[0] <= 0:
-        return poisson_limit(True)
-    alpha = max(over[0] / over[1], 1e-3)
-    theta = np.append(pois.estimate, math.log(alpha))
-
-    def evaluate(th):
-        s = partial_sums(design, spec, target, "nb2", th[:p], {"alpha": math.exp(th[p])})
-        return s[0], s[1 : p + 2], s[p + 2 :].reshape(p + 1, p + 1)
-
-    ll, g_ab, h_ab = evaluate(theta)
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        a = math.exp(theta[p])
-        # Chain rule from alpha to log alpha.
-        g = g_ab.copy()
-        g[p] *= a
-        h = h_ab.copy()
-        h[:p, p] *= a
-        h[p, :p] *= a
-        h[p, p] = a * a * h_ab[p, p] + a * g_ab[p]
-        step = _solve(h, g)
-        t = 1.0
-        for _ in range(30):
-            cand = theta - t * step
-            s_ll, s_g, s_h = evaluate(cand)
-            if np.isfinite(s_ll) and s_ll >= ll - 1e-10 * (abs(ll) + 1.0):
-                break
-            t /= 2.0
-        theta = cand
-        ll_old, ll, g_ab, h_ab = ll, s_ll, s_g, s_h
-        if math.exp(theta[p]) < ALPHA_FLOOR:
-            return poisson_limit(True)
-        if np.max(np.abs(t * step)) < tol and abs(ll - ll_old) < 1e-8 * (abs(ll) + 1.0):
-            converged = True
-            break
-    est = theta.copy()
-    est[p] = math.exp(theta[p])
-    se = np.sqrt(_inverse_diag(-h_ab))
-    z = est / se
-    pv = np.array([normal_two_sided(v) for v in z])
-    return Fit("negative_binomial", terms, est, se, z, pv, converged, n, ll, it)
+        return result(np.append(pois.estimate, nan), np.full(p + 1, nan), False, None, pois.iterations)
+    mu = F.exp(_linear_predictor_expr(pois.estimate, spec))
+    excess, squares = design.agg(F.sum((F.col(target) - mu) ** 2 - F.col(target)), F.sum(mu**2)).first()
+    if excess is None or excess <= 0:
+        return poisson_limit()
+    in_alpha = _nb2_sums(design, spec, target)
+
+    def in_log_alpha(theta: np.ndarray) -> Evaluation:
+        a = math.exp(min(theta[p], 50.0))
+        ll, g, h = in_alpha(np.append(theta[:p], a))
+        scale = np.append(np.ones(p), a)
+        h = h * np.outer(scale, scale)
+        h[p, p] += a * g[p]
+        # Where the surface is not concave, Newton's step on |h| still climbs.
+        values, axes = np.linalg.eigh(-h)
+        return ll, g * scale, (axes * np.maximum(np.abs(values), 1e-12)) @ axes.T
+
+    theta = np.append(pois.estimate, math.log(max(excess / squares, 1e-3)))
+    theta, ll, _, converged, it = _newton(in_log_alpha, theta, max_iter, tol)
+    alpha = math.exp(min(theta[p], 50.0))
+    if alpha < ALPHA_FLOOR:
+        return poisson_limit()
+    estimate = np.append(theta[:p], alpha)
+    return result(estimate, np.sqrt(_inverse_diag(-in_alpha(estimate)[2])), converged, ll, it)
 
 
 def fit_ols(design: DataFrame, spec: DesignSpec, target: str) -> Fit:
     """Minimum-norm least squares with t tests on n - rank degrees of freedom.
 
-    One pass gathers X'X, X'y and the target moments; the pseudo-inverse
-    gives the estimates; a second pass gathers the residual and total sums
-    of squares exactly.
+    One pass gathers X'X and X'y; the pseudo-inverse gives the estimates; a
+    second pass gathers the residual and total sums of squares exactly.
     """
-    p = spec.p
-    s = partial_sums(design, spec, target, "gram")
-    n, sy = int(round(s[0])), s[1]
-    xty = s[3 : 3 + p]
-    xtx = s[3 + p :].reshape(p, p)
-    pinv, rank = linalg.pinv_rank(xtx)
-    beta = pinv @ xty
-    ybar = sy / n if n else float("nan")
-    rss, tss = partial_sums(design, spec, target, "residuals", beta, {"ybar": ybar})
+    y = F.col(target).cast("double")
+    s = PeriodSums(design, spec, {"n": F.lit(1.0), "y": y}, {"xy": y}, F.lit(1.0))
+    n = round(s.scalar["n"])
+    pinv, rank = linalg.pinv_rank(s.matrix)
+    beta = pinv @ s.vector["xy"]
+    ybar = s.scalar["y"] / n if n else float("nan")
+    rss, tss = design.agg(F.sum((y - _linear_predictor_expr(beta, spec)) ** 2), F.sum((y - ybar) ** 2)).first()
     dof = n - rank
     s2 = rss / dof if dof > 0 else float("nan")
     d = np.diag(pinv)
     se = np.sqrt(np.where(d > 0, s2 * d, np.nan))
     t = beta / se
     pv = np.array([student_t_two_sided(v, dof) for v in t])
-    r2 = 1.0 - rss / tss if tss > 0 else float("nan")
+    r2 = 1.0 - rss / tss if tss else float("nan")
     return Fit("ols", spec.terms, beta, se, t, pv, True, n, None, 1, {"r2": r2, "rank": rank, "rss": rss, "tss": tss})
 
 
@@ -384,36 +351,52 @@ def _linear_predictor_expr(beta: np.ndarray, spec: DesignSpec):
 linear_predictor = _linear_predictor_expr
 
 
-def fit_logit_l1(design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 500) -> Fit:
-    """L1-penalised logit with unit penalty weight on every coefficient, the
-    intercept included: MLlib's logistic regression with the constant as an
-    ordinary (penalised) feature, no standardisation, and regParam = 1/n so
-    its mean-loss objective has the same minimiser as the summed one."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    from panelmill.operators.features import dense_features
-
-    data = design.select(
-        F.col(target).cast("double").alias("label"),
-        array_to_vector(dense_features(design, spec.n_periods, spec.n_indicators)).alias("features"),
-    )
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        fitIntercept=False,
-        standardization=False,
-        elasticNetParam=1.0,
-        regParam=1.0 / max(n, 1),
-        maxIter=max_iter,
-        tol=1e-10,
-        family="binomial",
-    )
-    model = lr.fit(data)
-    beta = model.coefficients.toArray()
+def _penalised_step(beta: np.ndarray, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Coefficients that minimise the quadratic model of the log loss around
+    ``beta`` plus the sum of absolute values, by coordinate descent."""
+    new = beta.copy()
+    slope = -g
+    for _ in range(1000):
+        largest = 0.0
+        for k in range(len(new)):
+            if h[k, k] <= 0:
+                continue
+            pull = h[k, k] * new[k] - slope[k]
+            value = math.copysign(max(abs(pull) - 1.0, 0.0), pull) / h[k, k]
+            change = value - new[k]
+            if change:
+                slope = slope + h[:, k] * change
+                new[k] = value
+                largest = max(largest, abs(change))
+        if largest < 1e-12:
+            break
+    return new
+
+
+def fit_logit_l1(design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = 200) -> Fit:
+    """Logit with the sum of absolute coefficients, the constant's included, as penalty.
+
+    One pass over the rows per step; the penalised quadratic is solved on the driver.
+    """
+    evaluate = _logit_sums(design, spec, target)
+    beta = np.zeros(spec.p)
+    ll, g, h = evaluate(beta)
+    converged, it = False, 0
+    for it in range(1, max_iter + 1):
+        step = _penalised_step(beta, g, h) - beta
+        loss, t = np.abs(beta).sum() - ll, 1.0
+        for _ in range(30):
+            found = evaluate(beta + t * step)
+            if np.abs(beta + t * step).sum() - found[0] <= loss + 1e-12 * (abs(loss) + 1.0):
+                break
+            t /= 2.0
+        beta = beta + t * step
+        ll, g, h = found
+        if np.max(np.abs(t * step)) < 1e-9:
+            converged = True
+            break
     nan = np.full(spec.p, np.nan)
-    converged = model.summary.totalIterations < max_iter
-    return Fit("logit_l1", spec.terms, beta, nan, nan, nan, converged, n)
+    return Fit("logit_l1", spec.terms, beta, nan, nan, nan, converged, n, ll, it)
 
 
 def null_logit_llf(n: int, positives: int) -> float:

@@ -16,7 +16,7 @@ from panelmill.functions.periods import compact_quarter_label, month_to_quarter,
 from panelmill.operators import aggregate, quality, reshape
 from panelmill.sources.sinks import write_csv
 from panelmill.sources.tables import read_table
-from panelmill.sources.workspace import materialize, workspace_dir
+from panelmill.sources.workspace import materialize, run_dir
 
 # Sheet name -> tool-column marker and direction label.
 DIRECTIONS = {
@@ -63,7 +63,7 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
         q = quarterly_from_sheet(read_table(spark, data_dir, name), suffix)
         parts.append(q.withColumn("direction", F.lit(direction)))
     both = parts[0].unionByName(parts[1])
-    out = output_dir or workspace_dir(spark, "action_panels")
+    out = output_dir or run_dir(spark, "action_panels")
     result = materialize(both, os.path.join(out, "parquet"))
     write_csv(result, os.path.join(out, "quarterly_actions_csv"))
     return result
@@ -82,7 +82,7 @@ def unpivot_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_actions_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarterly sum and maximum of main tools; written as two headed CSVs."""
     split = aggregate.quarterly_actions_split(unpivot_main_tools(spark, data_dir))
-    out = output_dir or workspace_dir(spark, "quarterly_actions_split")
+    out = output_dir or run_dir(spark, "quarterly_actions_split")
     result = materialize(split, os.path.join(out, "parquet"))
     keys = ["iso2", "MaPP_Tool", "YearQuarter"]
     write_csv(result.select(*keys, "OBS_Tightening_Aggregated"), os.path.join(out, "aggregated_csv"))

@@ -142,9 +142,6 @@ class Modelling:
     n: int
     positives: int
 
-    def pruning_table(self) -> DataFrame:
-        return self.spark.createDataFrame(self.pruning, features.PRUNING_SCHEMA)
-
     def screen_table(self) -> DataFrame:
         rows = [(c, "indicator", bool(k)) for c, k in self.screen.indicator_rows]
         rows += [(f"year_{p}", "period", bool(k)) for p, k in self.screen.period_rows]
@@ -167,13 +164,9 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     stats = standardized.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(spec.binary_target).alias("pos"),
-        F.min(spec.binary_target).alias("lo"),
-        F.max(spec.binary_target).alias("hi"),
     ).first()
     if not stats["n"]:
         raise ValueError("no complete rows for modelling")
-    if stats["lo"] < 0 or stats["hi"] > 1:
-        raise ValueError(f"{spec.binary_target} has values outside 0/1")
     corr = {(r["var_a"], r["var_b"]): r["r"] for r in features.correlation_matrix(standardized, list(spec.indicators)).collect()}
     pruning = features.prune_collinear(corr, list(spec.indicators), spec.correlation_threshold)
     kept = [r[0] for r in pruning if r[2]]
@@ -191,7 +184,11 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 
 def collinearity_pruning(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
     """Which indicators survive the removal of highly correlated pairs."""
-    return prepare_modelling(spark, data_dir, spec, "collinearity_pruning").pruning_table()
+    rows = complete_model_rows(spark, data_dir, spec)
+    # Correlations are the same before and after standardising.
+    corr = {(r["var_a"], r["var_b"]): r["r"] for r in features.correlation_matrix(rows, list(spec.indicators)).collect()}
+    pruning = features.prune_collinear(corr, list(spec.indicators), spec.correlation_threshold)
+    return spark.createDataFrame(pruning, features.PRUNING_SCHEMA)
 
 
 def separation_screen(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -308,10 +305,8 @@ def _fit_statistics(m: Modelling, logit: models.Fit, nb2: models.Fit, ols: model
         ("logit", "log_likelihood", logit.llf),
         ("ols", "r2", ols.extra.get("r2")),
     ]
-    if nb2.converged and nb2.llf is not None:
-        null = _null_nb2(m)
-        if null.llf:
-            rows.append(("count", "pseudo_r2", 1.0 - nb2.llf / null.llf))
+    null = _null_nb2(m) if nb2.converged else None
+    rows.append(("count", "pseudo_r2", 1.0 - nb2.llf / null.llf if null and null.llf else None))
     clean_rows = [(a, b, None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)) for a, b, v in rows]
     return m.spark.createDataFrame(clean_rows, "model string, statistic string, value double")
 
@@ -384,10 +379,9 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     """
     m = prepare_modelling(spark, data_dir, spec, "reaction_function")
     logit, nb2, ols = _logit(m), _nb2(m), _ols(m)
-    if not logit.converged:
-        l1 = models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
-    else:
-        l1 = None
+    # Without a finite maximum the penalised fit stands in for effects and statistics.
+    l1 = None if logit.converged else models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
+    binary = l1 or logit
     rows = []
 
     def num(v):
@@ -397,10 +391,10 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
         for i, t in enumerate(fit.terms):
             for stat, arr in (("estimate", fit.estimate), ("std_error", fit.std_error), ("p_value", fit.p_value)):
                 rows.append(("coefficients", fit.method, t, stat, num(float(arr[i])), bool(fit.converged)))
-    for r in _marginal_effects(m, logit).collect():
-        rows.append(("marginal_effects", "logit", r["indicator"], "marginal_effect", num(r["marginal_effect"]), bool(logit.converged)))
-    for r in _fit_statistics(m, logit, nb2, ols).collect():
-        rows.append(("fit_statistics", r["model"], None, r["statistic"], num(r["value"]), None))
+    for r in _marginal_effects(m, binary).collect():
+        rows.append(("marginal_effects", binary.method, r["indicator"], "marginal_effect", num(r["marginal_effect"]), bool(binary.converged)))
+    for r in _fit_statistics(m, binary, nb2, ols).collect():
+        rows.append(("fit_statistics", binary.method if r["model"] == "logit" else r["model"], None, r["statistic"], num(r["value"]), None))
     s = _sample_statistics(m).first()
     for stat in ("n_obs", "activations", "activation_rate", "indicators_used"):
         rows.append(("sample_statistics", None, None, stat, num(float(s[stat])), None))

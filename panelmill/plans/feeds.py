@@ -16,7 +16,7 @@ from panelmill.operators import aggregate, feeds, quality
 from panelmill.sources.manifest import load_manifest
 from panelmill.sources.sinks import write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
-from panelmill.sources.workspace import materialize, workspace_dir
+from panelmill.sources.workspace import materialize, run_dir
 
 
 def _normalised(feed: str):
@@ -58,7 +58,7 @@ def normalize_feeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Normalise every manifest feed, save each as a headed table, and report
     rows and columns of each saved result."""
     normalised = normalise_collection(manifest_feeds(spark, data_dir))
-    out = output_dir or workspace_dir(spark, "normalized_feeds")
+    out = output_dir or run_dir(spark, "normalized_feeds")
     reports = []
     for name in [n for n in FEED_NAMES if n in normalised]:
         saved = materialize(normalised[name], os.path.join(out, name, "parquet"))
@@ -72,7 +72,7 @@ def normalize_feeds(spark: SparkSession, data_dir: str, output_dir: str | None =
 def credit_gap_trend_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw credit-to-GDP trend rows as delivered text; written as headed CSV."""
     rows = feeds.slice_series(read_table(spark, data_dir, "credit_gap"), {"CG_DTYPE": "B"})
-    out = output_dir or workspace_dir(spark, "credit_gap_trend_slice")
+    out = output_dir or run_dir(spark, "credit_gap_trend_slice")
     result = materialize(rows, os.path.join(out, "parquet"))
     write_csv(result, os.path.join(out, "csv"))
     return result
@@ -81,7 +81,7 @@ def credit_gap_trend_slice(spark: SparkSession, data_dir: str, output_dir: str |
 def private_credit_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw total credit to the non-financial sector in percent of GDP; written as headed CSV."""
     rows = feeds.slice_series(read_table(spark, data_dir, "total_credit"), {"UNIT_TYPE": "770", "TC_BORROWERS": "C"})
-    out = output_dir or workspace_dir(spark, "private_credit_slice")
+    out = output_dir or run_dir(spark, "private_credit_slice")
     result = materialize(rows, os.path.join(out, "parquet"))
     write_csv(result, os.path.join(out, "csv"))
     return result

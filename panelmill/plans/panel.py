@@ -16,7 +16,7 @@ from panelmill.plans.actions import quarterly_from_sheet
 from panelmill.plans.feeds import manifest_feeds, normalise_collection
 from panelmill.sources.sinks import write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
-from panelmill.sources.workspace import materialize, workspace_dir
+from panelmill.sources.workspace import materialize, run_dir
 
 ACTION_KEYS = ["country", "country_code", "mapp_tool", "advanced", "emerging", "year", "year_quarter"]
 
@@ -50,7 +50,7 @@ def attach_indicators(spark: SparkSession, data_dir: str, output_dir: str | None
     indicators; written as Parquet, replacing earlier output."""
     actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
     panel = unscoped_panel(actions, merged_indicators(spark, data_dir))
-    out = output_dir or workspace_dir(spark, "unscoped_panel")
+    out = output_dir or run_dir(spark, "unscoped_panel")
     return materialize(panel, out)
 
 
@@ -100,12 +100,14 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     materialised once and the later stages read them back, which also cuts
     lineage for recovery.
     """
-    out = output_dir or workspace_dir(spark, "build_panel")
+    out = output_dir or run_dir(spark, "build_panel")
     actions = materialize(
         quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T"),
         os.path.join(out, "quarterly_actions"),
     )
-    normalised = normalise_collection(manifest_feeds(spark, data_dir))
+    loaded = normalise_collection(manifest_feeds(spark, data_dir))
+    # A feed that did not load keeps its columns, empty.
+    normalised = {n: loaded[n] if n in loaded else df.limit(0) for n, df in feed_indicators(spark, data_dir).items()}
     saved = {n: materialize(df, os.path.join(out, "feeds", n)) for n, df in normalised.items()}
     panel = materialize(unscoped_panel(actions, merge_indicators(saved)), os.path.join(out, "unscoped_panel"))
     quality.missing_summary(panel).write.mode("overwrite").parquet(os.path.join(out, "profile", "missing_summary"))

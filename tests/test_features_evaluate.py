@@ -73,3 +73,10 @@ def test_auc_hand_case(spark):
     one_class = df.where(F.col("policy_binary") == 1)
     assert evaluate.roc_auc(one_class).collect()[0]["auc"] is None
     assert evaluate.roc_curve(one_class).count() == 0
+
+
+def test_binned_auc_keeps_repeated_neighbouring_scores_apart(spark):
+    rows = [(1, 0.5)] * 900 + [(0, 0.5000001)] * 900 + [(1, 0.6)] * 100 + [(0, 0.4)] * 30
+    scores = spark.createDataFrame(rows, "policy_binary int, probability double")
+    exact, binned = (f(scores).first()["auc"] for f in (evaluate.roc_auc, evaluate.approx_roc_auc))
+    assert binned == pytest.approx(exact, abs=0.005)

@@ -92,3 +92,42 @@ def test_logit_with_period_dummies_solves_score_equations(spark):
     w = mu * (1 - mu)
     se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * w[:, None]))))
     assert fit.std_error == pytest.approx(se, rel=1e-6)
+
+
+def test_logit_converges_whatever_the_scale(spark):
+    groups = [(x * 0.01, ys) for x, ys in BINARY]
+    fit = models.fit_logit(_design(spark, groups), SPEC, "y", 8)
+    assert fit.converged
+    assert fit.estimate[1] == pytest.approx(219.7225, abs=1e-3)
+
+
+def test_separated_logit_runs_until_the_likelihood_settles(spark):
+    fit = models.fit_logit(_design(spark, [(0, [0, 0, 0]), (1, [1, 1]), (2, [1])]), SPEC, "y", 6)
+    assert not fit.converged
+    assert fit.llf == pytest.approx(0.0, abs=1e-6)
+
+
+def test_logit_refuses_other_targets(spark):
+    with pytest.raises(ValueError, match="outside 0/1"):
+        models.fit_logit(_design(spark, COUNTS), SPEC, "y", 8)
+
+
+def test_l1_logit_penalises_the_constant_and_keeps_it(spark):
+    # 10 positives in 100 rows, unrelated to x: the slope is 0 and the constant
+    # solves 100 (mean - 0.1) = 1.
+    rows = [(int(i < 10), float(i % 2), -1) for i in range(100)]
+    fit = models.fit_logit_l1(spark.createDataFrame(rows, "y long, z0 double, pidx int"), SPEC, "y", 100)
+    assert fit.estimate == pytest.approx([math.log(0.11 / 0.89), 0.0], abs=1e-6)
+
+
+def test_l1_logit_meets_its_optimality_conditions(spark):
+    rng = np.random.default_rng(5)
+    n = 300
+    z, pidx = rng.normal(size=n), rng.integers(-1, 3, size=n)
+    y = (rng.random(n) < 1 / (1 + np.exp(1 - z - (pidx == 1)))).astype(int)
+    df = spark.createDataFrame([(int(a), float(b), int(c)) for a, b, c in zip(y, z, pidx)], "y long, z0 double, pidx int")
+    fit = models.fit_logit_l1(df, models.DesignSpec(["const", "a", "p0", "p1", "p2"], 1, 3), "y", n)
+    x = np.column_stack([np.ones(n), z, *(pidx == k for k in range(3))])
+    slope = x.T @ (y - 1 / (1 + np.exp(-x @ fit.estimate)))
+    for b, g in zip(fit.estimate, slope):
+        assert abs(g - np.sign(b)) < 1e-5 if b else abs(g) <= 1 + 1e-6
