@@ -1,22 +1,24 @@
 """Keeping the scoped panel current as new input files land.
 
-Each input table lands as files ``<name>.parquet*`` in a landing folder.
-A refresh:
-
-1. lists the landed files and subtracts those already recorded as
-   processed (the processed log is a table under the state folder);
-2. derives the (area, quarter) keys touched by the new rows of the sheet
-   and the feeds;
-3. recomputes the panel for exactly those keys from all landed rows of
-   those keys (a semi-join of every input against the touched keys, so the
-   per-key aggregates see complete data), and
-4. writes a new panel version: the previous version without the touched
-   keys plus the recomputed rows; only then records the new files.
-
-A stop anywhere leaves either no new version (nothing changed) or a
-version whose files are not yet logged; the rerun recomputes the same keys
-from the same rows and writes an identical version, so no row is lost or
-counted twice. A change of the scope table rebuilds the whole panel.
+Each input table lands as files ``<name>.parquet*`` in a landing folder. A
+refresh compares the landed files (path, size, time of change) with those of
+the last refresh and derives the (area, quarter) keys that new, rewritten and
+removed files touch. It recomputes these keys from all landed rows and writes
+the quarters they fall in as a new version; other quarters are not rewritten.
+A change of the scope table rebuilds the whole panel.
+
+The state folder holds four tables:
+
+- ``panel``: panel rows by version and quarter;
+- ``keys``: the keys each version recomputed. A quarter's current rows are those
+  of the latest version that touched it;
+- ``files``: the landed files as each version saw them;
+- ``commits``: one row per finished refresh, written last.
+
+A refresh that stops part-way leaves no commit, and the next one overwrites its
+output, so no row is lost or counted twice. Versions are never changed after
+their commit, so results read earlier stay valid. One refresh may run at a time
+on a state folder.
 """
 
 from __future__ import annotations
@@ -24,12 +26,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.periods import quarter_label, year_month_to_quarter
-from panelmill.operators import feeds, joins
-from panelmill.plans.actions import quarterly_from_sheet
+from panelmill.operators import aggregate, feeds, joins, quality
 from panelmill.plans.panel import merge_indicators, unscoped_panel
 from panelmill.sources.tables import FEED_NAMES
 from panelmill.sources.workspace import input_key, workspace_dir
@@ -37,115 +38,147 @@ from panelmill.sources.workspace import input_key, workspace_dir
 SHEET = "tightening_sheet"
 SCOPE = "country_scope"
 INPUTS = [SHEET, *FEED_NAMES, SCOPE]
-KEYS = ["country_code", "year_quarter"]
-
-# How each input's rows map to the panel key.
-_AREA = {
-    "credit_gap": "BORROWERS_CTY",
-    "total_credit": "BORROWERS_CTY",
-    "debt_service_ratio": "BORROWERS_CTY",
-    "residential_property_price": "REF_AREA",
-    "commercial_property_price": "REF_AREA",
-    "effective_exchange_rate": "REF_AREA",
-    "central_bank_policy_rate": "REF_AREA",
-}
+KEYS = ["country_code", "quarter"]
+
+_BY_BORROWER = {"credit_gap", "total_credit", "debt_service_ratio"}
 _MONTHLY = {"effective_exchange_rate", "central_bank_policy_rate"}
 
+# Every column that a feed's normaliser may read, for feeds without any file yet.
+_FEED_COLUMNS = [
+    "FREQ", "BORROWERS_CTY", "REF_AREA", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "CG_DTYPE", "TC_BORROWERS", "TC_LENDERS",
+    "VALUATION", "UNIT_TYPE", "TC_ADJUST", "DSR_BORROWERS", "VALUE", "UNIT_MEASURE", "EER_TYPE", "EER_BASKET",
+]
+
+
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed file as (input, path, changed, size); contents are not read."""
+    names = "|".join(INPUTS)
+    found = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        .load(os.path.join(landing_dir, "{" + names.replace("|", ",") + "}.parquet*"))
+    )
+    return found.select(
+        F.regexp_extract("path", rf".*/({names})\.parquet", 1).alias("input"),
+        "path", F.col("modificationTime").alias("changed"), F.col("length").alias("size"),
+    )
+
+
+def _quarter_key(quarter: Column) -> Column:
+    """A quarter as the panel's storage key; rows without one share a key."""
+    return F.coalesce(quarter, F.lit("none"))
+
 
-def list_landed(spark: SparkSession, pattern: str) -> list[str]:
-    """Files matching a landing pattern, through the cluster's file system;
-    a matching folder contributes its Parquet part files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(conf)
-    statuses = fs.globStatus(path) or []
-    out = []
-    for st in statuses:
-        if st.isDirectory():
-            it = fs.listFiles(st.getPath(), True)
-            while it.hasNext():
-                p = it.next().getPath()
-                if p.getName().endswith(".parquet"):
-                    out.append(p.toString())
-        else:
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
-def _key_columns(name: str):
+def _key_columns(name: str) -> dict[str, Column]:
+    """How an input's rows map to the panel's keys."""
     if name == SHEET:
-        return F.col("iso2"), quarter_label("Year", "Month")
-    period = year_month_to_quarter("TIME_PERIOD") if name in _MONTHLY else F.col("TIME_PERIOD")
-    return F.col(_AREA[name]), period
+        area, quarter = "iso2", quarter_label("Year", "Month")
+    else:
+        area = "BORROWERS_CTY" if name in _BY_BORROWER else "REF_AREA"
+        quarter = year_month_to_quarter("TIME_PERIOD") if name in _MONTHLY else F.col("TIME_PERIOD")
+    return {"country_code": F.col(area), "quarter": _quarter_key(quarter)}
 
 
-def _row_keys(name: str, df: DataFrame) -> DataFrame:
-    area, period = _key_columns(name)
-    return df.select(area.alias("country_code"), period.alias("year_quarter"))
+def _row_keys(name: str, rows: DataFrame) -> DataFrame:
+    keys = rows.select(*[c.alias(k) for k, c in _key_columns(name).items()])
+    return keys.where("country_code IS NOT NULL").select(F.lit(name).alias("input"), *KEYS).distinct()
 
 
-def _restrict(name: str, df: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of an input whose panel key is touched (semi-join on derived keys)."""
-    area, period = _key_columns(name)
-    keyed = df.withColumns({"__k1": area, "__k2": period})
-    t = touched.select(F.col("country_code").alias("__k1"), F.col("year_quarter").alias("__k2"))
-    return keyed.join(t, ["__k1", "__k2"], "left_semi").drop("__k1", "__k2")
+def _restrict(name: str, rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return rows.withColumns(_key_columns(name)).join(touched, KEYS, "left_semi").select(*rows.columns)
 
 
-def build_scoped(inputs: dict[str, DataFrame]) -> DataFrame:
-    actions = quarterly_from_sheet(inputs[SHEET], "_T")
-    normalised = {n: feeds.NORMALISERS[n](inputs[n]) for n in FEED_NAMES if n in inputs}
-    panel = unscoped_panel(actions, merge_indicators(normalised))
+def _build_scoped(inputs: dict[str, DataFrame]) -> DataFrame:
+    normalised = {n: feeds.NORMALISERS[n](inputs[n]) for n in FEED_NAMES}
+    panel = unscoped_panel(aggregate.quarterly_actions_wide(inputs[SHEET], suffix="_T"), merge_indicators(normalised))
     return joins.scope_and_enrich(panel, inputs[SCOPE])
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    done = list_landed(spark, os.path.join(state_dir, "panel", "v=*", "_SUCCESS"))
-    return sorted(int(p.rstrip("/").split("/")[-2].split("=")[1]) for p in done)
+class PanelState:
+    """The stored panel as of its last finished refresh.
+
+    ``version`` is the last finished refresh, ``base`` the last one that built
+    the whole panel; both are None before the first.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.dir = spark, state_dir
+        commits = os.path.join(state_dir, "commits")
+        spark.createDataFrame([], "version int, base int").write.mode("ignore").parquet(commits)
+        last = spark.read.schema("version int, base int").parquet(commits).agg(F.max(F.struct("version", "base")).alias("last")).first()["last"]
+        self.version, self.base = last or (None, None)
+
+    def read(self, table: str) -> DataFrame:
+        """Rows of a state table that finished refreshes wrote since the base."""
+        return self.spark.read.parquet(os.path.join(self.dir, table)).where(F.col("version").between(self.base, self.version))
 
+    def write(self, table: str, version: int, rows: DataFrame, *partitions: str) -> None:
+        rows.write.mode("overwrite").partitionBy(*partitions).parquet(os.path.join(self.dir, table, f"version={version}"))
 
-def _processed(spark: SparkSession, state_dir: str) -> set[tuple[str, str]]:
-    if not list_landed(spark, os.path.join(state_dir, "processed", "v=*", "_SUCCESS")):
-        return set()
-    # The log holds one row per landed file: a short list, read on the driver.
-    return {(r["input"], r["path"]) for r in spark.read.parquet(os.path.join(state_dir, "processed")).collect()}
+    def commit(self, version: int, base: int) -> None:
+        row = self.spark.createDataFrame([(version, base)], "version int, base int")
+        row.coalesce(1).write.mode("append").parquet(os.path.join(self.dir, "commits"))
+        self.version, self.base = version, base
+
+    def panel(self) -> DataFrame:
+        """Each quarter's rows from the latest version that touched it."""
+        latest = self.read("keys").groupBy("quarter").agg(F.max("version").alias("version"))
+        rows = self.read("panel")
+        return rows.join(latest, ["quarter", "version"], "left_semi").drop("quarter", "version")
 
 
 def refresh_panel(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Bring the stored panel up to date with every file landed so far."""
-    landed = {n: list_landed(spark, os.path.join(landing_dir, f"{n}.parquet*")) for n in INPUTS}
-    missing = [n for n in (SHEET, SCOPE) if not landed[n]]
+    state = PanelState(spark, state_dir)
+    first = state.version is None
+    version = 1 if first else state.version + 1
+    same = ["input", "path", "changed", "size"]
+    files = landed_files(spark, landing_dir)
+    if first:
+        files = files.withColumn("since", F.lit(None).cast("int"))
+        gone = []
+    else:
+        seen = state.read("files").where(F.col("version") == state.version).select(*same, "since")
+        gone = seen.join(files, same, "left_anti").select("input", "since").distinct().collect()
+        files = files.join(seen, same, "left")
+    state.write("files", version, files.withColumn("since", F.coalesce("since", F.lit(version))))
+    files = spark.read.parquet(os.path.join(state_dir, "files", f"version={version}"))
+
+    landed = {r["input"] for r in files.select("input").distinct().collect()}
+    missing = [n for n in (SHEET, SCOPE) if n not in landed]
     if missing:
         raise ValueError(f"nothing landed for: {', '.join(missing)}")
-    done = _processed(spark, state_dir)
-    new = {n: [p for p in paths if (n, p) not in done] for n, paths in landed.items()}
-    versions = _versions(spark, state_dir)
-    panel_dir = os.path.join(state_dir, "panel")
-    if versions and not any(new.values()):
-        return spark.read.parquet(os.path.join(panel_dir, f"v={versions[-1]:06d}"))
-
-    everything = {n: spark.read.parquet(*paths) for n, paths in landed.items() if paths}
-    if not versions or new[SCOPE]:
-        result = build_scoped(everything)
+    new: dict[str, list[str]] = {}
+    for r in files.where(F.col("since") == version).select("input", "path").collect():
+        new.setdefault(r["input"], []).append(r["path"])
+    if not new and not gone:
+        return state.panel()
+
+    nothing = spark.createDataFrame([], ", ".join(f"{c} string" for c in _FEED_COLUMNS))
+    inputs = {n: spark.read.parquet(os.path.join(landing_dir, f"{n}.parquet*")) if n in landed else nothing for n in INPUTS}
+    quality.require_sheet(inputs[SHEET])
+    whole = first or SCOPE in new or any(r["input"] == SCOPE for r in gone)
+    if whole:
+        touched = [_row_keys(n, inputs[n]) for n in INPUTS if n != SCOPE]
     else:
-        touched = reduce(
-            lambda a, b: a.unionByName(b),
-            [_row_keys(n, spark.read.parquet(*paths)) for n, paths in new.items() if paths and n != SCOPE],
-        ).where(F.col("country_code").isNotNull() & F.col("year_quarter").isNotNull()).distinct()
-        restricted = {n: (df if n == SCOPE else _restrict(n, df, touched)) for n, df in everything.items()}
-        recomputed = build_scoped(restricted)
-        previous = spark.read.parquet(os.path.join(panel_dir, f"v={versions[-1]:06d}"))
-        kept = previous.join(touched, KEYS, "left_anti").select(*previous.columns)
-        result = kept.unionByName(recomputed).select(*previous.columns)
-    version = (versions[-1] + 1) if versions else 1
-    out = os.path.join(panel_dir, f"v={version:06d}")
-    result.write.mode("overwrite").parquet(out)
-    log = [(n, p) for n, paths in new.items() for p in paths]
-    spark.createDataFrame(log, "input string, path string").write.mode("overwrite").parquet(
-        os.path.join(state_dir, "processed", f"v={version:06d}")
-    )
-    return spark.read.parquet(out)
+        touched = [_row_keys(n, spark.read.parquet(*paths)) for n, paths in new.items()]
+        # Rows that a rewritten or removed file held may be gone: what its version touched is due again.
+        # A whole build logs the keys of every file anew.
+        stale = {(r["input"], max(r["since"], state.base)) for r in gone}
+        touched += [state.read("keys").where((F.col("input") == n) & (F.col("version") == v)).select("input", *KEYS) for n, v in stale]
+    state.write("keys", version, reduce(DataFrame.unionByName, touched).distinct())
+    keys = spark.read.parquet(os.path.join(state_dir, "keys", f"version={version}")).select(*KEYS).distinct()
+
+    if whole:
+        result = _build_scoped(inputs)
+    else:
+        result = _build_scoped({n: rows if n == SCOPE else _restrict(n, rows, keys) for n, rows in inputs.items()})
+        stored = state.panel().withColumn("quarter", _quarter_key(F.col("year_quarter")))
+        untouched = stored.join(keys.select("quarter").distinct(), "quarter", "left_semi").join(keys, KEYS, "left_anti")
+        result = result.unionByName(untouched.select(*result.columns))
+    by_quarter = result.withColumn("quarter", _quarter_key(F.col("year_quarter"))).repartition("quarter")
+    state.write("panel", version, by_quarter, "quarter")
+    state.commit(version, version if whole else state.base)
+    return state.panel()
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

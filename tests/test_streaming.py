@@ -3,6 +3,7 @@ whatever the batching, with late rows, repeated rows and restarts."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +11,13 @@ from panelmill.plans import actions, feeds, panel
 from panelmill.streaming import action_stream, incremental, policy_rate_stream
 
 
+@pytest.fixture(scope="module")
+def full_panel(spark, small_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("panel") / "scoped")
+    panel.scoped_panel(spark, small_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _rounded(df):
     return df.select(*[F.round(c, 8).alias(c) if isinstance(df.schema[c].dataType, T.DoubleType) else F.col(c) for c in df.columns])
 
@@ -62,7 +70,7 @@ def test_policy_rate_stream_matches_batch(spark, odd_dir, scratch):
     assert _same(result, feeds.policy_rate_indicators(spark, odd_dir))
 
 
-def test_incremental_refresh_equals_full_build(spark, small_dir, scratch):
+def test_incremental_refresh_equals_full_build(spark, small_dir, full_panel, scratch):
     landing = os.path.join(scratch, "landing")
     staged = os.path.join(scratch, "staged")
     state = os.path.join(scratch, "state")
@@ -79,7 +87,48 @@ def test_incremental_refresh_equals_full_build(spark, small_dir, scratch):
     for p in later:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
     refreshed = incremental.refresh_panel(spark, landing, state)
-    assert _same(refreshed, panel.scoped_panel(spark, small_dir))
+    assert _same(refreshed, full_panel)
     assert refreshed.count() == refreshed.dropDuplicates(panel.ACTION_KEYS).count()
     again = incremental.refresh_panel(spark, landing, state)
     assert _same(again, refreshed)
+
+
+def _land(spark, landing, name, rows):
+    rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"{name}.parquet"))
+
+
+def test_refresh_follows_late_feeds_and_rewritten_files(spark, small_dir, full_panel, scratch):
+    tables = {n: spark.read.parquet(os.path.join(small_dir, f"{n}.parquet")) for n in incremental.INPUTS}
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    early = tables["tightening_sheet"].where("Year < 2000")
+    for name, rows in tables.items():
+        if name != "credit_gap":
+            _land(spark, landing, name, early if name == "tightening_sheet" else rows)
+    first = incremental.refresh_panel(spark, landing, state)
+    rows_before = first.count()
+    assert "credit_gap_actual" in first.columns and first.where("credit_gap_actual IS NOT NULL").isEmpty()
+
+    # A feed's first file lands late, and the sheet is rewritten with more rows.
+    _land(spark, landing, "credit_gap", tables["credit_gap"])
+    _land(spark, landing, "tightening_sheet", tables["tightening_sheet"])
+    assert _same(incremental.refresh_panel(spark, landing, state), full_panel)
+    assert first.count() == rows_before
+
+    # Rewritten with fewer rows, it leaves no stale ones.
+    _land(spark, landing, "tightening_sheet", early)
+    assert _same(incremental.refresh_panel(spark, landing, state), panel.scoped_panel(spark, landing))
+
+
+def test_refresh_rewrites_only_touched_quarters(spark, small_dir, full_panel, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for name in incremental.INPUTS:
+        rows = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "central_bank_policy_rate":
+            late = rows.where("TIME_PERIOD = '2005-02'")
+            rows = rows.where("TIME_PERIOD <> '2005-02'")
+        _land(spark, landing, name, rows)
+    incremental.refresh_panel(spark, landing, state)
+    late.write.parquet(os.path.join(landing, "central_bank_policy_rate.parquet.late"))
+    assert _same(incremental.refresh_panel(spark, landing, state), full_panel)
+    written = spark.read.parquet(os.path.join(state, "panel")).where("version = 2").select("quarter").distinct()
+    assert [r[0] for r in written.collect()] == ["2005-Q1"]
