@@ -17,7 +17,7 @@ import gc
 import heapq
 import os
 import re
-from array import array
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -55,32 +55,47 @@ class MergeReplay:
         if max(ranks.values()) >= self.gap:
             raise ValueError("the vocabulary has too many tokens")
         self.ranks = ranks
-        self.bytes_ = [ranks.get(bytes([b])) for b in range(256)]
         self.merged = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     self.merged[left << 16 | right] = rank
+        single = [ranks[bytes([b])] for b in range(256)]
+        self.single = np.array(single)
+        self.byte_merges = np.array([[self.merged.get(left << 16 | right, -1) for right in single] for left in single])
 
-    def encode(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        merged, single, gap = self.merged.get, self.bytes_, self.gap
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, packed as 32-bit integers."""
         found = [self.ranks.get(word) for word in words]
-        token, bounds = [gap], [1]
-        for word, whole in zip(words, found, strict=True):
-            if whole is None:
-                token += [single[b] for b in word]
-                token.append(gap)
-                bounds.append(len(token))
+        cut = [word for word, whole in zip(words, found, strict=True) if whole is None]
+        # All words stand in one list with a gap before, between and after them.
+        size = np.fromiter(map(len, cut), np.int64, len(cut))
+        first = 1 + np.cumsum(size + 1) - (size + 1)
+        raw = np.frombuffer(b"".join(cut), np.uint8)
+        at = np.arange(len(raw)) + np.repeat(np.arange(1, len(cut) + 1), size)
+        start = np.full(len(raw) + len(cut) + 1, self.gap)
+        start[at] = self.single[raw]
+        ids = np.array(self._merge(start.tolist(), self._index(raw, at)))
+        kept = (ids >= 0) & (ids != self.gap)
+        packed, upto = ids[kept].astype(np.int32).tobytes(), 4 * np.concatenate([[0], np.cumsum(kept)])
+        spans = zip(upto[first].tolist(), upto[first + size].tolist(), strict=True)
+        return [packed[slice(*next(spans))] if whole is None else whole.to_bytes(4, sys.byteorder) for whole in found]
+
+    def _index(self, raw: np.ndarray, at: np.ndarray) -> dict[int, list[int]]:
+        """Where each possible merge of two bytes stands, by its rank."""
+        rank = self.byte_merges[raw[:-1], raw[1:]]
+        fits = (rank >= 0) & (np.diff(at) == 1)
+        rank, at = rank[fits], at[:-1][fits]
+        order = np.argsort(rank, kind="stable")
+        ranks, bounds = np.unique(rank[order], return_index=True)
+        at = at[order].tolist()
+        return {r: at[lo:hi] for r, lo, hi in zip(ranks.tolist(), bounds.tolist(), [*bounds[1:].tolist(), len(at)], strict=True)}
+
+    def _merge(self, token: list[int], places: dict[int, list[int]]) -> list[int]:
+        """Apply all merges; a token that was merged into its left neighbour becomes -1."""
+        merged = self.merged.get
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        places: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(token, token[1:], strict=False)):
-            rank = merged(pair[0] << 16 | pair[1])
-            if rank is not None:
-                if rank in places:
-                    places[rank].append(at)
-                else:
-                    places[rank] = [at]
         queue = list(places)
         heapq.heapify(queue)
         push, pop = heapq.heappush, heapq.heappop
@@ -115,15 +130,7 @@ class MergeReplay:
                     places[rank] = todo[done:] + places.get(rank, [])
                     push(queue, rank)
                     break
-        spans = zip(bounds, bounds[1:], strict=False)
-        out = []
-        for whole in found:
-            if whole is None:
-                lo, hi = next(spans)
-                out.append(tuple([t for t in token[lo : hi - 1] if t >= 0]))
-            else:
-                out.append((whole,))
-        return out
+        return token
 
 
 def _chunks(text: str) -> list[str]:
@@ -151,8 +158,7 @@ def _encode(ranks, pattern: str):
                     cache.clear()
                 new = {chunk: find(chunk) for chunk in set(chain.from_iterable(texts)).difference(cache)}
                 words = list(set(chain.from_iterable(new.values())))
-                packed = [array("i", ids).tobytes() for ids in replay.encode([word.encode() for word in words])]
-                known = dict(zip(words, packed, strict=True))
+                known = dict(zip(words, replay.encode([word.encode() for word in words]), strict=True))
                 cache.update((chunk, b"".join(map(known.__getitem__, words))) for chunk, words in new.items())
                 ids = [b"".join(map(cache.__getitem__, chunks)) for chunks in texts]
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
