@@ -216,6 +216,33 @@ def fit_logit(
     return _wald("logit", spec, beta, ll, h, converged and not separated, it, n)
 
 
+def fit_clustered_logit(design: DataFrame, spec: DesignSpec, target: str, cluster: str, n: int) -> Fit:
+    """Logit whose Wald tests allow for dependence between rows of one cluster.
+
+    The sandwich variance of term j is the sum over clusters of the squared
+    product of row j of the inverse information with the cluster's score. That
+    product is a sum over rows, so one grouped aggregate gives it and no
+    cluster's score vector is ever formed. ``extra["model_error"]`` holds the
+    plain standard errors. Without a unique maximum every figure is NaN.
+    """
+    nothing = np.full(spec.p, np.nan)
+    fit = fit_logit(design, spec, target, n)
+    _, _, h = _logit_sums(design, spec, target)(fit.estimate)
+    scale = np.sqrt(np.diag(h))
+    if not fit.converged or not np.all(scale > 0) or np.linalg.matrix_rank(h / np.outer(scale, scale), hermitian=True) < spec.p:
+        return Fit("logit", spec.terms, nothing, nothing, nothing, nothing, False, n, extra={"model_error": nothing})
+    inverse = np.linalg.inv(h)
+    terms = range(1 + spec.n_indicators)
+    rest = F.col(target) - 1.0 / (1.0 + F.exp(-_linear_predictor_expr(fit.estimate, spec)))
+    scores = design.groupBy(cluster).agg(*[F.sum(rest * _linear_predictor_expr(inverse[j], spec)).alias(f"u{j}") for j in terms])
+    clusters, *squares = scores.agg(F.count("*"), *[F.sum(F.col(f"u{j}") ** 2) for j in terms]).first()
+    error = nothing.copy()
+    if clusters > 1 and n > spec.p:
+        error[: len(squares)] = np.sqrt(np.array(squares) * clusters / (clusters - 1) * (n - 1) / (n - spec.p))
+    z = fit.estimate / error
+    return Fit("logit", spec.terms, fit.estimate, error, z, np.array([normal_two_sided(v) for v in z]), True, n, fit.llf, fit.iterations, {"model_error": fit.std_error})
+
+
 def fit_poisson(
     design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:

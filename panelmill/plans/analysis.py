@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +59,7 @@ def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec
     the rows); the renamed, period-filtered panel is written once under the
     workspace so that the panel is not built twice.
     """
-    scoped = joins.scope_and_enrich(_unscoped(spark, data_dir), read_table(spark, data_dir, "country_scope"))
+    scoped = joins.scope_and_enrich(_unscoped(spark, data_dir, spec.sheet), read_table(spark, data_dir, "country_scope"))
     ws = run_dir(spark, "analysis_input")
     ranged = materialize(_renamed_in_range(scoped, spec), ws)
     return _sized_and_complete_enough(ranged, spec)
@@ -403,6 +403,57 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     )
 
 
+def loosening_reaction_function(spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: AnalysisSpec = SPEC) -> DataFrame:
+    """The modelling run on loosening actions: each model's terms.
+
+    Where the logit or the NB2 fit has no optimum, the penalised logit or least
+    squares takes its place; ``method`` names the fit used. The sample's size
+    and each fit's statistics are written beside the result.
+    """
+    m = prepare_modelling(spark, data_dir, replace(spec, sheet="loosening_sheet"), "loosening_reaction_function")
+    logit, nb2, ols = _logit(m), _nb2(m), _ols(m)
+    binary = logit if logit.converged else models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
+    used = {"logit": binary, "count": nb2 if nb2.converged else ols, "ols": ols}
+    share = m.activation_rate
+
+    def num(v):
+        return None if v is None or not math.isfinite(v) else float(v)
+
+    rows = [
+        (model, term, fit.method, num(b), num(p), num(b * share * (1.0 - share)) if model == "logit" and term in m.screen.indicators else None)
+        for model, fit in used.items()
+        for term, b, p in zip(fit.terms, fit.estimate, fit.p_value, strict=True)
+        if term != "alpha"
+    ]
+    out = output_dir or run_dir(spark, "loosening_reaction_function")
+    _sample_statistics(m).write.mode("overwrite").parquet(os.path.join(out, "sample_statistics"))
+    methods = spark.createDataFrame([(model, fit.method) for model, fit in used.items()], "model string, method string")
+    _fit_statistics(m, binary, nb2, ols).join(methods, "model").write.mode("overwrite").parquet(os.path.join(out, "fit_statistics"))
+    terms = spark.createDataFrame(rows, "model string, term string, method string, estimate double, p_value double, marginal_effect double")
+    return materialize(terms, os.path.join(out, "terms"))
+
+
+def clustered_logit_errors(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
+    """Logit estimates per indicator with standard errors clustered by area.
+
+    Quarters in which all rows or none were tightened fit perfectly in the
+    limit; they are left out.
+    """
+    m = prepare_modelling(spark, data_dir, spec, "clustered_logit_errors")
+    mixed = m.standardized.groupBy(spec.period).agg(F.min(spec.binary_target).alias("lo"), F.max(spec.binary_target).alias("hi"), F.count("*").alias("n"))
+    periods = {r[spec.period]: r["n"] for r in mixed.where("lo <> hi").collect()}
+    kept = m.screen.indicators
+    schema = "indicator string, estimate double, std_error double, clustered_error double, p_value double"
+    if not periods:
+        return spark.createDataFrame([(c, None, None, None, None) for c in kept], schema)
+    screen = features.Screen(kept, sorted(periods)[1:], [], [])
+    design = features.design_columns(m.standardized.where(F.col(spec.period).isin(list(periods))), screen, spec.period)
+    dspec = models.DesignSpec(screen.terms, len(kept), len(screen.periods))
+    fit = models.fit_clustered_logit(design, dspec, spec.binary_target, spec.area, sum(periods.values()))
+    figures = zip(kept, fit.estimate[1:], fit.extra["model_error"][1:], fit.std_error[1:], fit.p_value[1:], strict=False)
+    return spark.createDataFrame([(c, *(None if math.isnan(v) else float(v) for v in values)) for c, *values in figures], schema)
+
+
 def _analysis_sql():
     from panelmill.plans.panel import SCOPED_PANEL_SQL
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.operators import feeds, joins, quality
-from panelmill.plans.actions import quarterly_from_sheet
+from panelmill.plans.actions import DIRECTIONS, quarterly_from_sheet
 from panelmill.plans.feeds import manifest_feeds, normalise_collection
 from panelmill.sources.sinks import write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
@@ -54,8 +54,8 @@ def attach_indicators(spark: SparkSession, data_dir: str, output_dir: str | None
     return materialize(panel, out)
 
 
-def _unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
+def _unscoped(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
+    actions = quarterly_from_sheet(read_table(spark, data_dir, sheet), DIRECTIONS[sheet][0])
     return unscoped_panel(actions, merged_indicators(spark, data_dir))
 
 

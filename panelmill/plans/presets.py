@@ -47,6 +47,7 @@ CONTROLS = [
 class AnalysisSpec:
     """Roles and thresholds that shape the analysis table and the models."""
 
+    sheet: str = "tightening_sheet"
     renames: dict = field(default_factory=lambda: dict(ANALYSIS_RENAMES))
     dependent: tuple = tuple(DEPENDENT)
     indicators: tuple = tuple(INDICATORS)

@@ -131,3 +131,15 @@ def test_l1_logit_meets_its_optimality_conditions(spark):
     slope = x.T @ (y - 1 / (1 + np.exp(-x @ fit.estimate)))
     for b, g in zip(fit.estimate, slope):
         assert abs(g - np.sign(b)) < 1e-5 if b else abs(g) <= 1 + 1e-6
+
+
+def test_clustered_errors_closed_form(spark):
+    rows = [(y, float(x), -1, area) for x, ys in BINARY for y, area in zip(ys, "ABCD")]
+    design = spark.createDataFrame(rows, "y long, z0 double, pidx int, area string")
+    fit = models.fit_clustered_logit(design, SPEC, "y", "area", 8)
+    assert fit.estimate[1] == pytest.approx(2.197225, abs=1e-6)
+    assert fit.extra["model_error"][1] == pytest.approx(1.632993, abs=1e-6)
+    assert fit.std_error[1] == pytest.approx(1.662959, abs=1e-6)
+    assert fit.p_value[1] == pytest.approx(0.186410, abs=1e-6)
+    one = models.fit_clustered_logit(design.replace(["B", "C", "D"], "A", "area"), SPEC, "y", "area", 8)
+    assert math.isnan(one.std_error[1]) and one.estimate[1] == pytest.approx(2.197225, abs=1e-6)
