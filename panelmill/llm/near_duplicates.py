@@ -95,8 +95,10 @@ def _band_hashes(bands: int, rows: int, width: int):
     return run
 
 
-def _compare(ids: np.ndarray, part: np.ndarray, copies: np.ndarray, texts: pd.Series, width: int, similarity: float):
-    """Links among the texts of one group; between parts only, if it has two.
+def _compare(
+    ids: np.ndarray, part: np.ndarray, across: bool, copies: np.ndarray, texts: pd.Series, width: int, similarity: float
+):
+    """Links among the texts of one group; ``across``: only those between two parts.
 
     Returns links counted per text (copies included) and each text's smallest
     linked text, directly or over others of this group.
@@ -126,7 +128,7 @@ def _compare(ids: np.ndarray, part: np.ndarray, copies: np.ndarray, texts: pd.Se
     union = size[:, None] + size[None, :] - both
     linked = both >= similarity * union - 1e-9
     np.fill_diagonal(linked, False)
-    if part[0] != part[-1] or len(np.unique(part)) > 1:
+    if across:
         linked &= part[:, None] != part[None, :]
     label = ids.copy()
     while True:
@@ -142,8 +144,10 @@ def _verify(width: int, similarity: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def checked(group: pd.DataFrame) -> pd.DataFrame:
             ids = group["doc_id"].to_numpy(np.int64)
+            # One of two parts can be without texts, so the texts at hand don't tell.
+            across = bool(group["low_part"].iat[0] != group["high_part"].iat[0])
             links, label = _compare(
-                ids, group["part"].to_numpy(), group["copies"].to_numpy(np.int64), group["text"], width, similarity
+                ids, group["part"].to_numpy(), across, group["copies"].to_numpy(np.int64), group["text"], width, similarity
             )
             return pd.DataFrame({"doc_id": ids, "links": links.astype(np.int64), "linked_to": label})
 

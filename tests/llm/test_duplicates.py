@@ -63,6 +63,16 @@ def test_large_groups_are_compared_in_parts(text_table, monkeypatch):
     test_near_duplicates_equal_brute_force(text_table)
 
 
+def test_links_count_once_if_a_part_has_no_text(text_table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_WORDS", 400)
+    rows = []
+    for k in range(0, 24, 2):
+        words = [f"w{k}x{n}" for n in range(300)]
+        rows += [(k, " ".join(words)), (k + 1, " ".join([*words, "end"]))]
+    found = near_duplicates.near_duplicate_classes(text_table(rows)).collect()
+    assert {row.doc_id: (row.class_id, row.n_links) for row in found} == {k: (k - k % 2, 1) for k in range(24)}
+
+
 def test_repeats_equal_brute_force(spark, text_table):
     rows = made_texts()
     seen, expected = set(), {}
