@@ -18,6 +18,7 @@ itself, repeated or not; rows without a doc_id are judged too.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +132,13 @@ def choose_threshold(scored: list[tuple[float, bool]]) -> float | None:
     return cut
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, label_limit: int = LABEL_LIMIT) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, label_limit: int = LABEL_LIMIT, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: doc_id, the measures, ``score``, ``base_failed`` and ``kept``.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad).
+    ``labels`` has doc_id and quality (1 good, 0 bad). Columns named in
+    ``carried`` are passed through in a struct ``row``.
     """
     sample = materialize(
         labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
@@ -142,7 +146,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, label_limit: int = LABEL
         .withColumn("for_threshold", F.expr("xxhash64(doc_id, 'fold') & 1 = 1")),
         run_dir(docs.sparkSession, "quality"),
     )
-    texts = docs.select("doc_id", "text")
+    row = [F.struct(*carried).alias("row")] if carried else []
+    texts = docs.select("doc_id", "text", *row)
     ratios = log_ratios(texts, sample.where("quality = 1 and not for_threshold"))
     measured = materialize(measure_texts(texts, ratios).drop("text"), run_dir(docs.sparkSession, "quality"))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
@@ -163,5 +168,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    rejected = judge_documents(docs, read_table(spark, data_dir, "labels")).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    judged = judge_documents(docs, read_table(spark, data_dir, "labels"), carried=docs.columns)
+    return judged.where("kept").select("row.*")

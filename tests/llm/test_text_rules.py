@@ -57,6 +57,15 @@ def test_without_labels_only_simple_rules_apply(spark, text_table):
     assert quality.judge_documents(text_table([]), labels).isEmpty()
 
 
+def test_each_row_is_kept_or_dropped_by_itself(spark, text_table, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    good = " ".join(f"w{k}" for k in range(60))
+    docs = text_table([(None, good), (None, "too short"), (7, good), (7, "too short"), (7, good)])
+    kept = quality.drop_low_quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(7, good, "kept"), (7, good, "kept"), (None, good, "kept")]
+
+
 def base_spans(text):
     def valid(kind, match):
         digits = re.sub("[^0-9]", "", match)
