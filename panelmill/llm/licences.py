@@ -1,10 +1,11 @@
 """Licence notices in texts.
 
-Lines of a text are compared with licence templates. Both are reduced to lower
-case words; their likeness is the Dice coefficient of the sets of word pairs.
-Neighbouring lines that mostly consist of a template's word pairs are joined
-first, so a licence that is broken into lines is found whole. Templates whose
-size rules out the threshold are not compared.
+Texts are compared with licence templates. Both are reduced to lower case
+words; their likeness is the Dice coefficient of the sets of word pairs. What
+is compared is every stretch of a text, wherever it starts and ends, so a notice
+is found in the middle of a paragraph as well as broken into lines. Stretches
+too long or with too few of a template's pairs to reach the threshold are left
+out. Where stretches overlap, the closest one counts.
 
 Rules for odd rows: a null text counts as empty and has no notice; every row
 gives one row, repeated or not, whatever its doc_id.
@@ -12,9 +13,12 @@ gives one row, repeated or not, whatever its doc_id.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,66 +70,66 @@ TEMPLATES = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0.", "Licensed under CC0 1.0 Universal."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
-_words = re.compile(r"\w+").findall
+_WORD = re.compile(r"\w+")
 
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
-    words = _words(text.lower())
-    return set(zip(words, words[1:], strict=False))
-
-
-def dice(a: set, b: set) -> float:
-    """Twice the shared part over the sum of sizes; 0 for two empty sets."""
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
+def word_pairs(text: str) -> list[tuple[str, str]]:
+    words = _WORD.findall(text.lower())
+    return list(zip(words, words[1:], strict=False))
 
 
 class LicenceMatcher:
-    """Compares lines with templates, led by an index from word pair to template."""
+    """Finds the stretches of a text that are most like a template."""
 
     def __init__(self, templates: dict[str, list[str]], likeness: float):
         self.likeness = likeness
-        self.templates = [(name, word_pairs(text)) for name, texts in templates.items() for text in texts]
-        self.holding: dict[tuple[str, str], list[int]] = {}
-        for k, (_, pairs) in enumerate(self.templates):
-            for pair in pairs:
-                self.holding.setdefault(pair, []).append(k)
-
-    def _close(self, size: int, k: int) -> bool:
-        """True if sets of these sizes can be alike enough."""
-        other = len(self.templates[k][1])
-        return 2 * min(size, other) >= self.likeness * (size + other)
+        # Name, set of pairs, how many of them a close stretch has at least, and how many pairs it spans at most.
+        self.templates: list[tuple[str, set[tuple[str, str]], int, int]] = []
+        for name, texts in templates.items():
+            for pairs in map(word_pairs, texts):
+                least = math.ceil(likeness / (2 - likeness) * len(set(pairs)) - 1e-9)
+                self.templates.append((name, set(pairs), least, int((2 / likeness - 1) * len(pairs) + 1e-9)))
+        self.known = set().union(*(pairs for _, pairs, _, _ in self.templates))
 
     def find(self, text: str) -> list[tuple[str, float, int]]:
-        """Licences of a text with their likeness and first line; the closest one for each line."""
+        """Licences of a text with the likeness and first line of their closest notice."""
+        pairs = word_pairs(text)
+        shared = self.known.intersection(pairs)
+        near = [t for t in self.templates if len(shared) >= t[2] and len(shared & t[1]) >= t[2] > 0]
+        if not near:
+            return []
+        last: dict[tuple[str, str], int] = {}
+        before = np.empty(len(pairs), np.int64)  # where the same pair stood last
+        for k, pair in enumerate(pairs):
+            before[k] = last.get(pair, -1)
+            last[pair] = k
+        stretches = [
+            (-score, start - end, start, end, name)
+            for name, own, least, reach in near
+            for score, start, end in self._stretches(np.array([p in own for p in pairs]), before, len(own), least, reach)
+        ]
+        free = np.ones(len(pairs), bool)
         best: dict[str, tuple[float, int]] = {}
-        running: dict[int, tuple[int, list[str]]] = {}  # template: first line and lines of the open run
-        lines = text.split("\n")
-        for number, line in enumerate([*lines, ""]):
-            pairs = word_pairs(line)
-            shared: dict[int, int] = {}
-            for pair in pairs & self.holding.keys():
-                for k in self.holding[pair]:
-                    shared[k] = shared.get(k, 0) + 1
-            for k in [k for k in running if 2 * shared.get(k, 0) < len(pairs) or not pairs]:
-                self._judge(k, *running.pop(k), best)
-            for k, n in shared.items():
-                if 2 * n >= len(pairs):
-                    running.setdefault(k, (number, []))[1].append(line)
-        closest: dict[int, tuple[float, str]] = {}
-        for name, (score, line) in sorted(best.items()):
-            if score > closest.get(line, (0.0, ""))[0]:
-                closest[line] = score, name
-        return sorted((name, score, line) for line, (score, name) in closest.items())
-
-    def _judge(self, k: int, first: int, lines: list[str], best: dict[str, tuple[float, int]]) -> None:
-        name, pairs = self.templates[k]
-        candidates = [(first, " ".join(lines)), *((first + n, line) for n, line in enumerate(lines))]
-        for at, block in candidates:
-            own = word_pairs(block)
-            if self._close(len(own), k):
-                score = dice(own, pairs)
-                if score >= self.likeness and score > best.get(name, (0.0, 0))[0]:
-                    best[name] = (score, at)
+        for score, _, start, end, name in sorted(stretches):
+            if free[start:end].all():
+                free[start:end] = False
+                best.setdefault(name, (-score, start))
+        return sorted((name, score, _line_of_word(text.lower(), start)) for name, (score, start) in best.items())
+
+    def _stretches(self, hit: np.ndarray, before: np.ndarray, size: int, least: int, reach: int) -> Iterator[tuple[float, int, int]]:
+        """The closest stretch from each start, if it is close enough."""
+        hits = np.flatnonzero(hit)
+        starts = hits[: max(0, len(hits) - least + 1)]
+        for start in starts[hits[least - 1 :] - starts < reach].tolist():
+            fresh = before[start : start + reach] < start
+            score = 2 * np.cumsum(fresh & hit[start : start + reach]) / (np.cumsum(fresh) + size)
+            end = int(score.argmax())
+            if score[end] >= self.likeness:
+                yield float(score[end]), start, start + end + 1
+
+
+def _line_of_word(text: str, number: int) -> int:
+    return text.count("\n", 0, next(islice(_WORD.finditer(text), number, None)).start())
 
 
 def _scan(templates: dict[str, list[str]], likeness: float):

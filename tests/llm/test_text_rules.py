@@ -125,3 +125,16 @@ def test_licence_notices(text_table):
     found = {row.doc_id: [(n.licence, n.line) for n in row.notices] for row in rows}
     assert len(rows) == 7
     assert found == {1: [("Apache-2.0", 1)], 2: [("MIT", 1)], 3: [], 4: [], 5: [], 6: [("CC-BY-NC-4.0", 0)]}
+
+
+def test_licence_notices_within_a_line():
+    matcher = licences.LicenceMatcher(licences.TEMPLATES, licences.LIKENESS)
+    apache = "Licensed under the Apache License, Version 2.0."
+    prose = "This project is maintained by volunteers."
+    assert matcher.find(f"{prose}\n{prose} {apache} See the contributing guide for details.") == [("Apache-2.0", 1.0, 1)]
+    whole = f"MIT License Copyright (c) 2020 Ann Example {licences.TEMPLATES['MIT'][2]} THE SOFTWARE IS PROVIDED AS IS, " + (
+        "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
+    )
+    assert matcher.find(whole) == [("MIT", 1.0, 0)]
+    assert [n for n, *_ in matcher.find(f"{prose} {apache} Released under the MIT License. {prose}")] == ["Apache-2.0", "MIT"]
