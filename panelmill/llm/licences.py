@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from importlib import resources
 from itertools import islice
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from panelmill.sources.tables import read_table
 
 LIKENESS = 0.8
-# Usual notices and short licence texts, by SPDX identifier.
+# Usual notices and file headers, by SPDX identifier; whole licences lie in licence_texts.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -49,8 +50,30 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+    ],
+    "LGPL-2.0": [
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at "
+        "your option) any later version.",
+    ],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License."],
     "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Licensed under the BSD 2-Clause License."],
     "MPL-2.0": [
@@ -70,9 +93,17 @@ TEMPLATES = {
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0.", "Licensed under CC0 1.0 Universal."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+TEXTS = "licence_texts"
 _WORD = re.compile(r"\w+")
 
 
+def all_templates() -> dict[str, list[str]]:
+    """The notices and, where it is at hand, the whole text of each licence."""
+    folder = resources.files("panelmill.llm") / TEXTS
+    whole = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+    return {name: [*notices, *([whole[name]] if name in whole else [])] for name, notices in TEMPLATES.items()}
+
+
 def word_pairs(text: str) -> list[tuple[str, str]]:
     words = _WORD.findall(text.lower())
     return list(zip(words, words[1:], strict=False))
@@ -146,10 +177,13 @@ def _scan(templates: dict[str, list[str]], likeness: float):
     return run
 
 
-def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
-    """Licence notices of every text: doc_id and ``notices`` (licence, likeness, line from 0)."""
+def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, likeness: float = LIKENESS) -> DataFrame:
+    """Licence notices of every text: doc_id and ``notices`` (licence, likeness, line from 0).
+
+    Without ``templates``, all that the library knows are used.
+    """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _scan(templates, likeness), "doc_id long, notices array<struct<licence:string,likeness:double,line:int>>"
+        _scan(templates or all_templates(), likeness), "doc_id long, notices array<struct<licence:string,likeness:double,line:int>>"
     )
 
 

@@ -6,6 +6,7 @@ All texts, numbers and credentials here are made up for the test.
 import random
 import re
 from collections import Counter
+from importlib import resources
 
 from panelmill.llm import licences, personal_data, quality
 
@@ -138,3 +139,21 @@ def test_licence_notices_within_a_line():
     )
     assert matcher.find(whole) == [("MIT", 1.0, 0)]
     assert [n for n, *_ in matcher.find(f"{prose} {apache} Released under the MIT License. {prose}")] == ["Apache-2.0", "MIT"]
+
+
+def test_each_licence_is_found_under_its_own_name():
+    templates = licences.all_templates()
+    matcher = licences.LicenceMatcher(templates, licences.LIKENESS)
+    for name, texts in templates.items():
+        for text in texts:
+            assert [n for n, *_ in matcher.find(f"Some words before.\n{text}\nSome words after.")] == [name]
+    for licence, version, name in [
+        ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"), ("Lesser General", "3", "LGPL-3.0"),
+    ]:
+        header = f"""This program is free software; you can redistribute it and/or modify
+            it under the terms of the GNU {licence} Public License as published by
+            the Free Software Foundation; either version {version} of the License, or
+            (at your option) any later version."""
+        assert [n for n, *_ in matcher.find(header)] == [name]
+    bsd = (resources.files("panelmill.llm") / licences.TEXTS / "BSD-3-Clause.txt").read_text("utf-8")
+    assert [n for n, *_ in matcher.find(bsd.replace("copyright holder nor", "Example Institute nor"))] == ["BSD-3-Clause"]
