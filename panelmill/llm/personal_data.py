@@ -1,7 +1,7 @@
 """Personal data in texts, found and voted on in Spark SQL alone.
 
 Emails, IP addresses, payment cards and phone numbers in international form
-match by rule and always count. Other number groups and long mixed codes are
+match by rule and always count. Other numbers, plain or in groups, and long mixed codes are
 candidates: labelers for their shape, for words nearby (a gazetteer of field
 names) and for their setting each vote for, against or not at all. Expectation
 maximisation over the counts of vote patterns estimates how reliable each
@@ -36,7 +36,7 @@ BASE_PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 CANDIDATES = {
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+",
-    "number": r"(?<![A-Za-z0-9.,+-])\(?[0-9]{3,}+(?:[)\x20/-]{1,2}[0-9]{2,}+){1,4}+(?![0-9A-Za-z])",
+    "number": r"(?<![A-Za-z0-9+-])(?<![0-9][.,])\(?[0-9]{3,}+(?:(?:[)\x20/-]{1,2}|\.)[0-9]{2,}+){0,4}(?![0-9A-Za-z])",
 }
 # Names of fields that hold personal data or credentials.
 FIELD_NAMES = (
@@ -105,7 +105,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
     far = _sql(rf"(?i)(?<![a-z])({counts})[\x20.:]*$")
     shape = {
         "secret": "if(s.m rlike '^([0-9a-f]{32,}|[0-9A-F]{32,})$' or (s.m rlike '[a-z]' and s.m rlike '[A-Z]' and length(s.m) >= 20), 1, if(s.m rlike '[_-]', -1, 0))",
-        "number": f"if({_DIGITS} rlike '^(19|20)[0-9]{{2}}(19|20)?[0-9]{{2,4}}$', -1, if(length({_DIGITS}) between 9 and 15, 1, 0))",
+        # Years, dates, decimals, numbers with thousands marked by dots and short plain numbers are seldom personal.
+        "number": f"""if({_DIGITS} rlike '^(19|20)[0-9]{{2}}(19|20)?[0-9]{{2,4}}$'
+            or s.m rlike '^([0-9]{{3,6}}|[0-9]+[.][0-9]{{2,3}}|[0-9]{{3}}([.][0-9]{{3}})+)$', -1, if(length({_DIGITS}) between 9 and 15, 1, 0))""",
     }
     parts = [
         f"""transform(

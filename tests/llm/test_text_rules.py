@@ -107,6 +107,18 @@ def test_votes_find_credentials_and_masking_cuts_them(spark, text_table):
     assert masked[200] == "mail to <email> now"
 
 
+def test_plain_and_dotted_numbers_are_voted_on(spark, text_table):
+    personal = {
+        "Phone: 5551234567": "Phone: <number>", "call 555.123.4567 today": "call <number> today",
+        "account number 12345678": "account number <number>", "SSN 123456789": "SSN <number>",
+        "Phone: (555) 123-4567": "Phone: <number>",
+    }
+    other = ["in 2019 we sold 300 pieces", "see page 1234 of it", "about 123.45 metres", "all 123.456.789 of them", "on 2020.12.31 then"]
+    texts = [*personal, *other] * 4
+    rows = personal_data.mask_personal_data(spark, text_table(enumerate(texts)), "").collect()
+    assert {texts[row.doc_id]: row.text for row in rows} == personal | {text: text for text in other}
+
+
 def test_reliable_labelers_are_recognised():
     # Two labelers that agree and one that votes at random.
     patterns = {(1, 1, 1): 40, (1, 1, -1): 40, (-1, -1, 1): 50, (-1, -1, -1): 50}
