@@ -11,9 +11,10 @@ Tiles whose first coordinates are too far apart are never brought together.
 Any rotation gives the right pairs. The axes are fitted on at most
 ``SAMPLE_ROWS`` vectors, taken by a hash of their ids.
 
-Rules for odd rows: a vector that is null or zero, has null or non-finite
-components, or is not as long as most others links with nothing; rows without
-a vec_id are left out.
+Vectors of different lengths never link; each length is compared by itself.
+
+Rules for odd rows: a vector that is null or zero or has null or non-finite
+components links with nothing; rows without a vec_id are left out.
 """
 
 from __future__ import annotations
@@ -111,25 +112,10 @@ def _compare_tiles(axes: np.ndarray, similarity: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per vec_id: class_id (smallest vec_id reachable by links),
-    n_links (other vectors linked directly) and kept."""
-    folder = run_dir(vectors.sparkSession, "vector_dedup")
-    rows = vectors.where("vec_id is not null").select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")
-    )
-    usable = F.expr(
-        "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
-        " and exists(embedding, x -> x <> 0)"
-    )
-    width = rows.where(usable).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.coalesce(usable & (F.size("embedding") == (width["n"] if width else 0)), F.lit(False))
-    key = F.when(usable, F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
-    copies = materialize(mark_copies(rows.select("vec_id", key.alias("key")), "vec_id", "key"), f"{folder}/copies")
-    single = rows.where(usable).join(copies.where("vec_id = first_id").select("vec_id", "copies"), "vec_id")
-
+def _links(single: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """Links among distinct vectors of one length, of which there is at least one."""
     sample = single.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toArrow()
-    axes = principal_axes(_matrix(sample.column("embedding"))) if len(sample) else np.eye(1)
+    axes = principal_axes(_matrix(sample.column("embedding")))
     placed = materialize(
         single.select("vec_id", "embedding", "copies").mapInArrow(
             _first_coordinate(axes[:, 0]), "vec_id long, embedding array<float>, copies long, place double"
@@ -152,9 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
         b["bin"]: [t for t, other in enumerate(tiles) if other["low"] <= b["high"] + reach and b["low"] <= other["high"] + reach]
         for b in bins
     }
-    if not bins:
-        return linked_classes(copies, copies.selectExpr("vec_id", "0L as links", "vec_id as linked_to").limit(0), "vec_id")
-    plan = vectors.sparkSession.createDataFrame(
+    plan = single.sparkSession.createDataFrame(
         [(b["bin"], first_tile[b["bin"]], b["parts"], near[b["bin"]]) for b in bins],
         "bin int, first_tile int, parts int, near array<int>",
     )
@@ -167,12 +151,33 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
             F.least("tile", "other").alias("low_tile"), F.greatest("tile", "other").alias("high_tile"),
         )
     )
-    links = materialize(
+    return materialize(
         paired.groupBy("low_tile", "high_tile").applyInArrow(
             _compare_tiles(axes, similarity), "vec_id long, links long, linked_to long"
         ),
         f"{folder}/links",
     )
+
+
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per vec_id: class_id (smallest vec_id reachable by links),
+    n_links (other vectors linked directly) and kept."""
+    folder = run_dir(vectors.sparkSession, "vector_dedup")
+    rows = vectors.where("vec_id is not null").select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding")
+    )
+    usable = F.expr(
+        "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
+        " and exists(embedding, x -> x <> 0)"
+    )
+    usable = F.coalesce(usable, F.lit(False))
+    key = F.when(usable, F.struct(F.size("embedding"), F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
+    copies = materialize(mark_copies(rows.select("vec_id", key.alias("key")), "vec_id", "key"), f"{folder}/copies")
+    single = rows.where(usable).join(copies.where("vec_id = first_id").select("vec_id", "copies"), "vec_id")
+
+    links = copies.selectExpr("vec_id", "0L as links", "vec_id as linked_to").limit(0)
+    for row in rows.where(usable).select(F.size("embedding").alias("n")).distinct().orderBy("n").collect():
+        links = links.union(_links(single.where(F.size("embedding") == row["n"]), similarity, f"{folder}/length_{row['n']}"))
     return linked_classes(copies, links, "vec_id")
 
 

@@ -125,6 +125,14 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
         assert (row.class_id, row.n_links) == expected
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [1.0, 0.0])]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {row.vec_id: (row.class_id, row.n_links) for row in found} == {
+        1: (1, 1), 2: (1, 1), 3: (3, 0), 4: (4, 2), 5: (4, 2), 6: (4, 2)
+    }
+
+
 def test_empty_tables(spark, text_table):
     empty = text_table([])
     assert near_duplicates.near_duplicate_classes(empty).isEmpty()
