@@ -7,9 +7,13 @@ class or per score bucket).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.sources.workspace import materialize, run_dir
+
 # Probability clipping of the Bernoulli log-likelihood.
 EPS = 1e-15
 
@@ -56,73 +60,60 @@ def density_histogram(values: DataFrame, bins: int, group_cols=("variable", "cla
     )
 
 
-def _score_counts(scores: DataFrame, y: str, prob: str) -> DataFrame:
-    return scores.groupBy(F.col(prob).alias("t")).agg(
+def counts_from_top(scores: DataFrame, y: str, prob: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Positives and negatives at each distinct score, at or above it, and overall,
+    within each combination of ``keys``.
+
+    Scores are counted once and dealt over ranges, as many as their number needs.
+    Sums run within a range, and the ranges' totals, one row each, add what lies
+    above, so no key has to fit one task.
+    """
+    counts = scores.groupBy(*keys, F.col(prob).alias("t")).agg(
         F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) == 0).alias("neg")
     )
+    return running_counts(counts, keys)
+
+
+def running_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The running sums of ``counts_from_top`` over rows of distinct scores ``t``."""
+    folder = run_dir(counts.sparkSession, "score_counts")
+    counts = materialize(counts, f"{folder}/distinct")
+    ranges = counts.repartitionByRange(*keys, F.desc("t")).withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges, f"{folder}/ranges")
+    of_key = Window.partitionBy(*keys)
+    above = of_key.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("range", *keys).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
+        "range", *keys, F.sum("p").over(of_key).alias("all_pos"), F.sum("n").over(of_key).alias("all_neg"),
+        F.coalesce(F.sum("p").over(above), F.lit(0)).alias("pos_above"), F.coalesce(F.sum("n").over(above), F.lit(0)).alias("neg_above"),
+    )
+    within = Window.partitionBy("range", *keys).orderBy(F.desc("t"))
+    return ranges.join(totals, ["range", *keys]).select(
+        *keys, "t", "pos", "neg", "all_pos", "all_neg",
+        (F.col("pos_above") + F.sum("pos").over(within)).alias("cum_pos"), (F.col("neg_above") + F.sum("neg").over(within)).alias("cum_neg"),
+    )
 
 
-def _running_from_top(counts: DataFrame, buckets: int) -> DataFrame:
-    """Cumulative positives and negatives at or above each distinct score.
-
-    One global ordered window would run in a single task. Instead, distinct
-    scores are cut into buckets at approximate quantiles, each bucket's
-    totals (one row per bucket) give exact offsets, and the running sum
-    runs inside each bucket in parallel.
-    """
-    bounds = counts.approxQuantile("t", [i / buckets for i in range(1, buckets)], 0.001) if buckets > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    edges = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    # Bucket = number of edges strictly below the score.
-    bucketed = counts.withColumn(
-        "bucket", F.size(F.filter(edges, lambda e: e < F.col("t"))).cast("int")
-    )
-    totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn")).collect()
-    totals = sorted(totals, key=lambda r: r["bucket"], reverse=True)
-    above_p, above_n, acc_p, acc_n = {}, {}, 0, 0
-    for r in totals:
-        above_p[r["bucket"]], above_n[r["bucket"]] = acc_p, acc_n
-        acc_p += r["bp"]
-        acc_n += r["bn"]
-    nb = (max(above_p) + 1) if above_p else 1
-    off_p = F.array(*[F.lit(int(above_p.get(b, 0))) for b in range(nb)])
-    off_n = F.array(*[F.lit(int(above_n.get(b, 0))) for b in range(nb)])
-    w = Window.partitionBy("bucket").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return bucketed.select(
-        "t",
-        "pos",
-        "neg",
-        (F.sum("pos").over(w) + F.element_at(off_p, F.col("bucket") + 1)).alias("cum_pos"),
-        (F.sum("neg").over(w) + F.element_at(off_n, F.col("bucket") + 1)).alias("cum_neg"),
-    ), acc_p, acc_n
-
-
-def roc_curve(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", buckets: int = 64) -> DataFrame:
+def roc_curve(scores: DataFrame, y: str = "policy_binary", prob: str = "probability") -> DataFrame:
     """(threshold, fpr, tpr) for every distinct score, plus the origin row.
     Empty when a class is absent."""
-    spark = scores.sparkSession
-    running, npos, nneg = _running_from_top(_score_counts(scores, y, prob), buckets)
-    if npos == 0 or nneg == 0:
-        return spark.createDataFrame([], "threshold double, fpr double, tpr double")
-    points = running.select(
-        F.col("t").alias("threshold"),
-        (F.col("cum_neg") / F.lit(float(nneg))).alias("fpr"),
-        (F.col("cum_pos") / F.lit(float(npos))).alias("tpr"),
-    )
-    origin = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")
+    running = counts_from_top(scores, y, prob).where("all_pos > 0 and all_neg > 0")
+    points = running.select(F.col("t").alias("threshold"), F.expr("cum_neg / all_neg").alias("fpr"), F.expr("cum_pos / all_pos").alias("tpr"))
+    origin = running.limit(1).select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(points)
 
 
-def roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", buckets: int = 64) -> DataFrame:
-    """Exact area under the ROC curve: the share of (positive, negative)
-    pairs ordered correctly, ties counting one half. NULL when a class is absent."""
-    spark = scores.sparkSession
-    running, npos, nneg = _running_from_top(_score_counts(scores, y, prob), buckets)
-    if npos == 0 or nneg == 0:
-        return spark.createDataFrame([(None,)], "auc double")
-    # Negatives strictly below t: nneg - cum_neg; ties: half of neg at t.
-    pairs = F.col("pos") * (F.lit(float(nneg)) - F.col("cum_neg") + 0.5 * F.col("neg"))
-    return running.agg((F.sum(pairs) / F.lit(float(npos) * float(nneg))).alias("auc"))
+def area_under_curve(running: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``auc`` per combination of ``keys``: the share of (positive, negative) pairs in
+    which the positive has the higher score, ties counting half. Null when a class is absent."""
+    # Negatives below t, and half of those at t.
+    won = F.col("pos") * (F.col("all_neg") - F.col("cum_neg") + 0.5 * F.col("neg"))
+    pairs = F.first("all_pos").cast("double") * F.first("all_neg")
+    return running.groupBy(*keys).agg(F.try_divide(F.sum(won), pairs).alias("auc"))
+
+
+def roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability") -> DataFrame:
+    """Exact area under the ROC curve."""
+    return area_under_curve(counts_from_top(scores, y, prob))
 
 
 def approx_roc_auc(scores: DataFrame, y: str = "policy_binary", prob: str = "probability", bins: int = 200) -> DataFrame:

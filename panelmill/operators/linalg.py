@@ -1,38 +1,9 @@
-"""Driver-side dense algebra on coefficient-sized matrices.
-
-The systems solved on the driver are p x p with p the number of model
-terms, so BLAS threads buy nothing there; they can, however, stall inside a
-driver process that also hosts the JVM gateway. The solver library is asked
-to run single-threaded, best effort, the first time this module loads.
-"""
+"""Driver-side dense algebra on coefficient-sized matrices."""
 
 from __future__ import annotations
 
-import ctypes
-import glob
-import os
-
 import numpy as np
 
-_SETTERS = ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads")
-
-
-def _single_threaded_blas() -> None:
-    base = os.path.dirname(os.path.dirname(np.__file__))
-    for lib in glob.glob(os.path.join(base, "numpy.libs", "*openblas*")):
-        try:
-            handle = ctypes.CDLL(lib)
-        except OSError:
-            continue
-        for name in _SETTERS:
-            setter = getattr(handle, name, None)
-            if setter is not None:
-                setter(ctypes.c_int(1))
-                break
-
-
-_single_threaded_blas()
-
 
 def solve(h: np.ndarray, g: np.ndarray) -> np.ndarray:
     """Solve h x = g; least squares when h is singular; NaN for bad input."""

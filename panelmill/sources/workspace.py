@@ -4,6 +4,10 @@ Jobs write under the shared folder the session names in
 ``spark.checkpoint.dir``, so every executor sees the same files. Only a
 session that runs on one machine may lack such a folder; it then gets a fresh
 private one. On a cluster a missing folder is an error.
+
+Each call of a job leaves its intermediate tables in a run folder of its own,
+which its lazy result may still read. ``discard_runs`` removes those folders once
+their results are no longer needed.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +30,13 @@ def _one_machine(master: str) -> bool:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if the session has none."""
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _one_machine(spark.sparkContext.master):
+    if context.getCheckpointDir() is None:
+        if not root and not _one_machine(context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = tempfile.mkdtemp(prefix="panelmill-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="panelmill-"))
+    return root or context.getCheckpointDir()
 
 
 def input_key(path: str) -> str:
@@ -56,12 +56,27 @@ def workspace_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+_run_folders: list[str] = []
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one call's intermediate tables, so that calls that
     run at the same time never overwrite each other's lineage cuts."""
-    import uuid
+    folder = workspace_dir(spark, "runs", *parts, uuid.uuid4().hex)
+    _run_folders.append(folder)
+    return folder
 
-    return workspace_dir(spark, "runs", *parts, uuid.uuid4().hex[:12])
+
+def discard_runs(spark: SparkSession) -> int:
+    """Remove the run folders that this process has made so far; returns how many.
+
+    Results that still read them fail afterwards, so write those first.
+    """
+    found = 0
+    while _run_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_run_folders.pop())
+        found += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return found
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

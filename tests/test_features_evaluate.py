@@ -50,9 +50,9 @@ def test_roc_and_auc_against_brute_force(spark):
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "policy_binary long, probability double")
     pos, neg = p[y == 1], p[y == 0]
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
-    auc = evaluate.roc_auc(df, buckets=7).collect()[0]["auc"]
+    auc = evaluate.roc_auc(df).collect()[0]["auc"]
     assert auc == pytest.approx(brute, abs=1e-12)
-    curve = evaluate.roc_curve(df, buckets=7).collect()
+    curve = evaluate.roc_curve(df).collect()
     assert curve[0]["threshold"] is None and curve[0]["fpr"] == 0.0
     pts = {r["threshold"]: (r["fpr"], r["tpr"]) for r in curve[1:]}
     assert len(pts) == len(np.unique(p))
