@@ -49,6 +49,19 @@ def quarter_end(year, month) -> Column:
     return F.when(m.between(1, 12), F.last_day(F.make_date(y, last_month.cast("int"), F.lit(1))))
 
 
+def period_start(period) -> Column:
+    """First day of 'YYYY', 'YYYY-Qn', 'YYYY-MM' or 'YYYY-MM-DD'; NULL for other text."""
+    p = _col(period)
+    first_month = F.lpad((F.substring(p, 7, 1).try_cast("int") * 3 - 2).cast("string"), 2, "0")
+    day = (
+        F.when(p.rlike(r"\A[0-9]{4}\z"), F.concat(p, F.lit("-01-01")))
+        .when(p.rlike(r"\A[0-9]{4}-Q[1-4]\z"), F.concat(F.substring(p, 1, 5), first_month, F.lit("-01")))
+        .when(p.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.concat(p, F.lit("-01")))
+        .when(p.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), p)
+    )
+    return day.try_cast("date")
+
+
 def quarter_ordinal(label) -> Column:
     """'YYYY-Qn' or 'YYYYQn' to year * 4 + n - 1; NULL for other text."""
     s = _col(label)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.numeric import parse_value
-from panelmill.functions.periods import year_month_to_quarter
+from panelmill.functions.numeric import parse_decimal, parse_value
+from panelmill.functions.periods import period_start, year_month_to_quarter
 from panelmill.operators.reshape import pivot_cells, pivot_strict
 
 # Credit-to-GDP series types: A actual, B trend (labelled as filter trend), C gap.
@@ -46,6 +46,30 @@ EER_TYPES = {"N": "nominal", "R": "real"}
 
 KEYS = ["country", "year_quarter"]
 
+# Columns that name an observation's area, and those that are no part of a series key.
+AREA_COLUMNS = ["BORROWERS_CTY", "REF_AREA"]
+OBSERVATION_COLUMNS = ["TIME_PERIOD", "OBS_VALUE", "OBS_STATUS", "TITLE_TS"]
+
+
+def observations(table: DataFrame, feed: str) -> DataFrame:
+    """One typed row per observation of a feed delivered as text.
+
+    The series key joins all other columns in their order. A value is NULL when it is
+    missing or no finite decimal number. Empty text is NULL.
+    """
+    missing = [c for c in OBSERVATION_COLUMNS if c not in table.columns]
+    area = next((c for c in AREA_COLUMNS if c in table.columns), None)
+    if missing or area is None:
+        raise ValueError(f"{feed} lacks the columns {missing or AREA_COLUMNS}")
+    key = [F.coalesce(F.col(c), F.lit("")) for c in table.columns if c not in OBSERVATION_COLUMNS]
+    value = parse_decimal("OBS_VALUE")
+    return table.select(
+        F.lit(feed).alias("feed"), F.nullif(F.col(area), F.lit("")).alias("area"), F.concat_ws(".", *key).alias("series_key"),
+        F.nullif(F.col("TIME_PERIOD"), F.lit("")).alias("period"), period_start("TIME_PERIOD").alias("period_start"),
+        F.when(F.abs(value) < float("inf"), value).alias("value"),
+        F.nullif(F.col("OBS_STATUS"), F.lit("")).alias("status"), F.nullif(F.col("TITLE_TS"), F.lit("")).alias("title"),
+    )
+
 
 def _base(df: DataFrame, area: str, missing: str) -> DataFrame:
     return df.select(

@@ -6,19 +6,49 @@ reshape each to one row per area and quarter with a column per series.
 
 from __future__ import annotations
 
+import logging
 import os
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.operators import aggregate, feeds, quality
 from panelmill.sources.manifest import load_manifest
-from panelmill.sources.sinks import write_csv
+from panelmill.sources.sinks import scan_csv, write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
 from panelmill.sources.workspace import materialize, run_dir
 
 
+log = logging.getLogger(__name__)
+
+
+def ingest_csv_feeds(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All observations of the feeds downloaded to ``csv_dir``, one table for all.
+
+    Each feed is a headed file or folder ``<name>.csv`` of text. It is read once and
+    written with its types; one that is missing, empty, broken or no feed at all is
+    logged and adds no rows. The job fails if no feed loads.
+    """
+    out = output_dir or run_dir(spark, "csv_feeds")
+    loaded = []
+    for name in FEED_NAMES:
+        try:
+            table = materialize(feeds.observations(scan_csv(spark, os.path.join(csv_dir, f"{name}.csv")), name), os.path.join(out, name))
+        except (ValueError, PySparkException, Py4JJavaError) as error:
+            log.warning("feed %s is left out: %s", name, str(error).splitlines()[0])
+            continue
+        if table.isEmpty():
+            log.warning("feed %s is left out: it has no rows", name)
+        else:
+            loaded.append(table)
+    if not loaded:
+        raise ValueError(f"no feed could be loaded from {csv_dir}")
+    return reduce(DataFrame.unionByName, loaded)
+
+
 def _normalised(feed: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return feeds.NORMALISERS[feed](read_table(spark, data_dir, feed))

@@ -23,6 +23,8 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        # Without quotes, a lone carriage return would end the line.
+        .option("quoteAll", True)
         # Spark trims text on write by default; delivered names can differ
         # only by white space, so it is kept as is.
         .option("ignoreLeadingWhiteSpace", False)
@@ -33,9 +35,15 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV folder or file; with no schema every column is text."""
+    """Read a headed CSV folder or file; with no schema every column is text.
+
+    Values keep commas, quotes, line breaks and outer white space. As a value may
+    span lines, one task reads one file, so a very large table should come in
+    several files. In a file whose lines end in CR LF, a CR LF within a value is
+    read as LF.
+    """
     reader = (
-        spark.read.option("header", True).option("escape", '"')
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
