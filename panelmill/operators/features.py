@@ -8,6 +8,7 @@ row-level work stays in Spark expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,62 +17,80 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column by its z-score over all rows (population sd).
+@dataclass
+class Summary:
+    """What one pass over the rows tells about some columns: per column mean,
+    population deviation and (min, max, count) within class 0 and 1; Pearson r per
+    pair; the number of rows and of ones in the target."""
 
-    A constant column becomes 0. One aggregate computes every mean and
-    deviation; the results are inlined as literals.
-    """
-    stats = df.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)],
-    ).first()
-    out = []
-    for c in df.columns:
-        if c in columns:
-            i = list(columns).index(c)
-            m, s = stats[f"m{i}"], stats[f"s{i}"]
-            if m is None or s is None or s == 0.0:
-                out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
-            else:
-                out.append(((F.col(c) - F.lit(m)) / F.lit(s)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    mean: dict[str, float | None]
+    deviation: dict[str, float | None]
+    ranges: dict[str, dict]
+    correlations: dict[tuple[str, str], float | None]
+    n: int
+    ones: int
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairwise-complete Pearson r for every pair a before b (lower triangle).
+def summarise(df: DataFrame, columns: Sequence[str], target: str | None = None) -> Summary:
+    """Means, deviations, pairwise-complete correlations and class ranges in one aggregate.
 
-    Each row is turned into one (pair, x, y) row per pair where both values
-    exist, and a group-by over the pairs takes Spark's co-moment aggregates
-    (numerically stable updates, map-side partial aggregation). r is NULL
-    when fewer than two rows remain or either side is constant.
+    Sums are taken of distances from each column's first value, which keeps them
+    exact for constant columns and precise for others.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "var_a string, var_b string, r double")
-    long = df.select(
-        F.explode(
-            F.array(*[
-                F.when(
-                    F.col(a).isNotNull() & F.col(b).isNotNull(),
-                    F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")),
-                )
-                for a, b in pairs
-            ])
-        ).alias("p")
-    ).where(F.col("p").isNotNull()).select("p.*")
-    stats = long.groupBy("var_a", "var_b").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    everything = df.sparkSession.createDataFrame(pairs, "var_a string, var_b string")
-    return everything.join(F.broadcast(stats.select("var_a", "var_b", clamped.alias("r"))), ["var_a", "var_b"], "left")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    first = df.agg(*[F.first(c, ignorenulls=True).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).first()
+    x = {c: f"(`{c}` - {float(v or 0.0)!r}D)" for c, v in zip(columns, first, strict=True)}
+    sums = ["count(*)", f"sum(`{target}`)" if target else "0"]
+    for a, b in pairs:
+        both = f"`{a}` is not null and `{b}` is not null"
+        sums += [f"count_if({both})", f"sum({x[a]} * {x[b]})"]
+        for c in {a: 0, b: 0} if a != b else ():
+            sums += [f"sum(if({both}, {x[c]}, null))", f"sum(if({both}, {x[c]} * {x[c]}, null))"]
+    sums += [f"sum({x[c]})" for c in columns]
+    classes = [(c, k) for c in columns for k in (0, 1)] if target else []
+    sums += [f"{f}(if(`{target}` = {k}, `{c}`, null))" for c, k in classes for f in ("min", "max", "count")]
+    found = iter(df.agg(*[F.expr(e).alias(f"s{i}") for i, e in enumerate(sums)]).first())
+    out = Summary({}, {}, {}, {}, next(found), next(found) or 0)
+
+    def spread(n: int, total: float, squares: float) -> float:
+        """Sum of squares around the mean; 0 when only rounding is left."""
+        rest = squares - total * total / n
+        return rest if rest > 1e-12 * squares else 0.0
+
+    squares = {}
+    for a, b in pairs:
+        n, product = next(found), next(found)
+        if a == b:
+            squares[a] = n, product
+            continue
+        (sa, saa), (sb, sbb) = [(next(found), next(found)) for _ in (a, b)]
+        size = spread(n, sa, saa) * spread(n, sb, sbb) if n >= 2 else 0.0
+        out.correlations[a, b] = max(-1.0, min(1.0, (product - sa * sb / n) / math.sqrt(size))) if size else None
+    for c, shift in zip(columns, first, strict=True):
+        (n, square), total = squares[c], next(found)
+        out.mean[c] = shift + total / n if n else None
+        out.deviation[c] = math.sqrt(spread(n, total, square) / n) if n else None
+    for c, k in classes:
+        out.ranges.setdefault(c, {})[k] = (next(found), next(found), next(found))
+    return out
+
+
+def standardize(df: DataFrame, columns: Sequence[str], summary: Summary | None = None) -> DataFrame:
+    """Replace each column by its z-score over all rows (population deviation).
+    A constant column becomes 0."""
+    summary = summary or summarise(df, columns)
+    scores = {
+        c: (F.col(c) - F.lit(summary.mean[c])) / F.lit(summary.deviation[c]) if summary.deviation[c] else F.when(F.col(c).isNotNull(), F.lit(0.0))
+        for c in columns
+    }
+    return df.select(*[scores[c].alias(c) if c in scores else F.col(c) for c in df.columns])
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pairwise-complete Pearson r for every pair a before b (lower triangle); null
+    when fewer than two rows have both or either is constant over them."""
+    rows = [(a, b, r) for (a, b), r in summarise(df, columns).correlations.items()]
+    return df.sparkSession.createDataFrame(rows, "var_a string, var_b string, r double")
 
 
 def prune_collinear(correlations: dict[tuple[str, str], float | None], order: Sequence[str], threshold: float = 0.8):
@@ -96,19 +115,6 @@ PRUNING_SCHEMA = T.StructType(
 )
 
 
-def class_ranges(df: DataFrame, columns: Sequence[str], target: str) -> dict[str, dict]:
-    """Per column: min, max and count of non-NULL values within each class 0/1."""
-    aggs = []
-    for i, c in enumerate(columns):
-        for k in (0, 1):
-            v = F.when(F.col(target) == k, F.col(c))
-            aggs += [F.min(v).alias(f"lo{i}_{k}"), F.max(v).alias(f"hi{i}_{k}"), F.count(v).alias(f"n{i}_{k}")]
-    row = df.agg(*aggs).first()
-    return {
-        c: {k: (row[f"lo{i}_{k}"], row[f"hi{i}_{k}"], row[f"n{i}_{k}"]) for k in (0, 1)} for i, c in enumerate(columns)
-    }
-
-
 def overlapping_classes(ranges: dict) -> bool:
     """Both classes occur and their ranges overlap (touching counts)."""
     (lo0, hi0, n0), (lo1, hi1, n1) = ranges[0], ranges[1]
@@ -134,7 +140,7 @@ class Screen:
 
 
 def screen_terms(
-    df: DataFrame, indicators: Sequence[str], pruned_kept: Sequence[str], target: str, period: str
+    df: DataFrame, indicators: Sequence[str], pruned_kept: Sequence[str], target: str, period: str, summary: Summary | None = None
 ) -> Screen:
     """Keep indicators whose classes overlap, and period dummies that vary.
 
@@ -142,7 +148,7 @@ def screen_terms(
     period list is the set of distinct quarters (bounded by the calendar,
     not by the row count).
     """
-    ranges = class_ranges(df, indicators, target)
+    ranges = (summary or summarise(df, indicators, target)).ranges
     ind_rows = [(c, c in pruned_kept and overlapping_classes(ranges[c])) for c in indicators]
     per_period = df.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("pos")).collect()
     counts = {r[0]: r["n"] for r in per_period}

@@ -6,7 +6,7 @@ screens for class separation, and fits a logit of the tightening indicator
 and count models of the number of tightening actions, all on the same
 design (intercept, indicator z-scores and one dummy per quarter).
 
-Tables that several later steps read (the analysis table, the standardised
+Tables that several later steps read (the analysis table, the complete
 rows and the compact design) are written once under the job's workspace
 and read back, which bounds lineage and lets retries restart from files.
 """
@@ -156,21 +156,19 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     """Clean, standardise, prune and screen; write the compact design."""
     ws = run_dir(spark, tag)
     # The analysis table already reads a written panel; its remaining
-    # filters are cheap, so only the standardised rows and the design are
+    # filters are cheap, so only the complete rows and the design are
     # written here.
     table = build_analysis_table(spark, data_dir, spec)
     rows = materialize(complete_rows(table, spec), os.path.join(ws, "rows"))
-    standardized = materialize(features.standardize(rows, list(spec.indicators)), os.path.join(ws, "standardized"))
-    stats = standardized.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(spec.binary_target).alias("pos"),
-    ).first()
-    if not stats["n"]:
+    indicators = list(spec.indicators)
+    summary = features.summarise(rows, indicators, spec.binary_target)
+    if not summary.n:
         raise ValueError("no complete rows for modelling")
-    corr = {(r["var_a"], r["var_b"]): r["r"] for r in features.correlation_matrix(standardized, list(spec.indicators)).collect()}
-    pruning = features.prune_collinear(corr, list(spec.indicators), spec.correlation_threshold)
+    standardized = features.standardize(rows, indicators, summary)
+    # Correlations and overlaps are the same before and after standardising.
+    pruning = features.prune_collinear(summary.correlations, indicators, spec.correlation_threshold)
     kept = [r[0] for r in pruning if r[2]]
-    screen = features.screen_terms(standardized, list(spec.indicators), kept, spec.binary_target, spec.period)
+    screen = features.screen_terms(rows, indicators, kept, spec.binary_target, spec.period, summary)
     design = materialize(
         features.design_columns(standardized, screen, spec.period).select(
             spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
@@ -179,15 +177,14 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
         os.path.join(ws, "design"),
     )
     dspec = models.DesignSpec(screen.terms, len(screen.indicators), len(screen.periods))
-    return Modelling(spark, spec, table, standardized, pruning, screen, design, dspec, int(stats["n"]), int(stats["pos"]))
+    return Modelling(spark, spec, table, standardized, pruning, screen, design, dspec, summary.n, summary.ones)
 
 
 def collinearity_pruning(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
     """Which indicators survive the removal of highly correlated pairs."""
     rows = complete_model_rows(spark, data_dir, spec)
-    # Correlations are the same before and after standardising.
-    corr = {(r["var_a"], r["var_b"]): r["r"] for r in features.correlation_matrix(rows, list(spec.indicators)).collect()}
-    pruning = features.prune_collinear(corr, list(spec.indicators), spec.correlation_threshold)
+    correlations = features.summarise(rows, list(spec.indicators)).correlations
+    pruning = features.prune_collinear(correlations, list(spec.indicators), spec.correlation_threshold)
     return spark.createDataFrame(pruning, features.PRUNING_SCHEMA)
 
 

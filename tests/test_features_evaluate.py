@@ -80,3 +80,24 @@ def test_binned_auc_keeps_repeated_neighbouring_scores_apart(spark):
     scores = spark.createDataFrame(rows, "policy_binary int, probability double")
     exact, binned = (f(scores).first()["auc"] for f in (evaluate.roc_auc, evaluate.approx_roc_auc))
     assert binned == pytest.approx(exact, abs=0.005)
+
+
+def test_summary_equals_numpy(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal([1e6, -3, 0], [1, 0.1, 5], (500, 3))
+    x[:, 2] += 20 * x[:, 1]
+    y = rng.integers(0, 2, 500)
+    rows = [(*map(float, r), 7.0, int(t)) for r, t in zip(x, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, y long").repartition(5)
+    found = features.summarise(df, ["a", "b", "c", "d"], "y")
+    assert (found.n, found.ones) == (500, y.sum())
+    for k, c in enumerate("abc"):
+        assert (found.mean[c], found.deviation[c]) == pytest.approx((x[:, k].mean(), x[:, k].std()), rel=1e-9)
+        assert found.ranges[c] == {t: (x[y == t, k].min(), x[y == t, k].max(), (y == t).sum()) for t in (0, 1)}
+    assert found.correlations["b", "c"] == pytest.approx(np.corrcoef(x.T)[1, 2], abs=1e-9)
+    assert (found.mean["d"], found.deviation["d"], found.correlations["a", "d"]) == (7.0, 0.0, None)
+    # Constant only where the other column has a value, and away from the first value.
+    holes = spark.createDataFrame([(1.5, None), (0.1, 1.0), (0.1, 2.0), (0.1, 4.0)], "a double, b double")
+    assert features.summarise(holes, ["a", "b"]).correlations["a", "b"] is None
+    nothing = features.summarise(df.where("false"), ["a", "b"], "y")
+    assert (nothing.n, nothing.ones, nothing.mean["a"], nothing.correlations["a", "b"]) == (0, 0, None, None)
