@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.operators.linalg import one_thread
 from panelmill.sources.workspace import materialize, run_dir
 
 # Smallest eigenvalue of a scaled information matrix with a unique maximum.
@@ -174,6 +175,7 @@ class LogitFit:
     information: np.ndarray
     unique: bool
 
+    @one_thread()
     def covariance(self) -> np.ndarray:
         """Inverse information over the free terms, zero elsewhere."""
         out = np.zeros_like(self.information)
@@ -183,6 +185,7 @@ class LogitFit:
         return out
 
 
+@one_thread()
 def _newton_step(gradient: np.ndarray, h: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, bool]:
     """Newton step over the free terms, and whether their information has full rank."""
     step, scale = np.zeros(len(gradient)), np.sqrt(np.diag(h)[free])

@@ -216,6 +216,7 @@ def fit_logit(
     return _wald("logit", spec, beta, ll, h, converged and not separated, it, n)
 
 
+@linalg.one_thread()
 def fit_clustered_logit(design: DataFrame, spec: DesignSpec, target: str, cluster: str, n: int) -> Fit:
     """Logit whose Wald tests allow for dependence between rows of one cluster.
 
@@ -293,6 +294,7 @@ def _nb2_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[np.
     return evaluate
 
 
+@linalg.one_thread()
 def fit_negative_binomial(
     design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:
