@@ -153,12 +153,12 @@ class Modelling:
 
 
 def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC, tag: str = "modelling") -> Modelling:
-    """Clean, standardise, prune and screen; write the compact design."""
-    ws = run_dir(spark, tag)
-    # The analysis table already reads a written panel; its remaining
-    # filters are cheap, so only the complete rows and the design are
-    # written here.
-    table = build_analysis_table(spark, data_dir, spec)
+    """Build the analysis table and prepare it for modelling."""
+    return prepare_table(build_analysis_table(spark, data_dir, spec), spec, run_dir(spark, tag))
+
+
+def prepare_table(table: DataFrame, spec: AnalysisSpec, ws: str) -> Modelling:
+    """Clean, standardise, prune and screen; write the complete rows and the compact design."""
     rows = materialize(complete_rows(table, spec), os.path.join(ws, "rows"))
     indicators = list(spec.indicators)
     summary = features.summarise(rows, indicators, spec.binary_target)
@@ -177,7 +177,7 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
         os.path.join(ws, "design"),
     )
     dspec = models.DesignSpec(screen.terms, len(screen.indicators), len(screen.periods))
-    return Modelling(spark, spec, table, standardized, pruning, screen, design, dspec, summary.n, summary.ones)
+    return Modelling(table.sparkSession, spec, table, standardized, pruning, screen, design, dspec, summary.n, summary.ones)
 
 
 def collinearity_pruning(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -196,9 +196,13 @@ def separation_screen(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 def design_matrix(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
     """Model design per complete row: dense features [const, z..., dummies...]
     as an MLlib vector, with both targets and the row's keys."""
+    return _design_matrix(prepare_modelling(spark, data_dir, spec, "design_matrix"))
+
+
+def _design_matrix(m: Modelling) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
-    m = prepare_modelling(spark, data_dir, spec, "design_matrix")
+    spec = m.spec
     return m.design.select(
         spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
         array_to_vector(features.dense_features(m.design, m.dspec.n_periods, m.dspec.n_indicators)).alias("features"),
@@ -374,10 +378,13 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     method and convergence), the marginal effects, the fit statistics and
     the sample statistics, keyed by (section, model, term, statistic).
     """
-    m = prepare_modelling(spark, data_dir, spec, "reaction_function")
+    return _reaction_function(prepare_modelling(spark, data_dir, spec, "reaction_function"))
+
+
+def _reaction_function(m: Modelling) -> DataFrame:
     logit, nb2, ols = _logit(m), _nb2(m), _ols(m)
     # Without a finite maximum the penalised fit stands in for effects and statistics.
-    l1 = None if logit.converged else models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
+    l1 = None if logit.converged else models.fit_logit_l1(m.design, m.dspec, m.spec.binary_target, m.n)
     binary = l1 or logit
     rows = []
 
@@ -395,7 +402,7 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
     s = _sample_statistics(m).first()
     for stat in ("n_obs", "activations", "activation_rate", "indicators_used"):
         rows.append(("sample_statistics", None, None, stat, num(float(s[stat])), None))
-    return spark.createDataFrame(
+    return m.spark.createDataFrame(
         rows, "section string, model string, term string, statistic string, value double, converged boolean"
     )
 

@@ -7,14 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.operators import aggregate, reshape
-from panelmill.streaming.changelog import landed_files
-from panelmill.streaming.changelog import current_table, run_update_stream, stream_folders
-
-VALUES = ["obs_agg", "obs_bin"]
-
+from panelmill.streaming.result_table import current_table, landed_files, run_update_stream, stream_folders
 
 def stream_quarterly_actions(
-    spark: SparkSession, source: str, checkpoint: str, changes: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the stream over every sheet file landed at ``source`` (a file,
     folder or glob) and return the current quarterly table.
@@ -29,12 +25,12 @@ def stream_quarterly_actions(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sheet = reader.parquet(source)
     counts = aggregate.quarterly_actions(reshape.unpivot_actions(sheet, suffix="_T", include_total=False))
-    run_update_stream(counts, checkpoint, changes)
-    return current_table(spark, changes, aggregate.QUARTERLY_KEYS, VALUES)
+    run_update_stream(counts, checkpoint, table, aggregate.QUARTERLY_KEYS)
+    return current_table(spark, table, counts.schema)
 
 
 def action_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed quarterly tightening counts over the landed sheet."""
     source = landed_files(data_dir, "tightening_sheet")
-    checkpoint, changes = stream_folders(spark, "action_stream_counts", source)
-    return stream_quarterly_actions(spark, source, checkpoint, changes)
+    checkpoint, table = stream_folders(spark, "action_stream_counts", source)
+    return stream_quarterly_actions(spark, source, checkpoint, table)

@@ -1,6 +1,7 @@
 """Streams and incremental refreshes must end equal to their batch jobs,
 whatever the batching, with late rows, repeated rows and restarts."""
 
+import glob
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelmill.plans import actions, feeds, panel
-from panelmill.streaming import action_stream, incremental, policy_rate_stream
+from panelmill.streaming import action_stream, incremental, policy_rate_stream, result_table
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,25 @@ def test_refresh_rewrites_only_touched_quarters(spark, small_dir, full_panel, sc
     assert _same(incremental.refresh_panel(spark, landing, state), full_panel)
     written = spark.read.parquet(os.path.join(state, "panel")).where("version = 2").select("quarter").distinct()
     assert [r[0] for r in written.collect()] == ["2005-Q1"]
+
+
+def test_a_batch_rewrites_only_its_quarters_and_can_be_replayed(spark, scratch):
+    schema = "area string, year_quarter string, v long"
+    table, keys = os.path.join(scratch, "table"), ["area", "year_quarter"]
+
+    def put(batch_id, rows):
+        result_table.replace_changed(spark.createDataFrame(rows, schema), batch_id, table, keys)
+        return sorted(map(tuple, result_table.current_table(spark, table, spark.createDataFrame([], schema).schema).collect()), key=str)
+
+    put(0, [("A", "2000-Q1", 1), ("B", "2000-Q1", 2), (None, "2000-Q2", 3), ("A", None, 4)])
+    untouched = glob.glob(f"{table}/rows/year_quarter=2000-Q1/*.parquet")
+    expected = [("A", "2000-Q1", 1), ("A", None, 5), ("B", "2000-Q1", 2), (None, "2000-Q2", 6)]
+    assert put(1, [(None, "2000-Q2", 6), ("A", None, 5)]) == expected
+    assert glob.glob(f"{table}/rows/year_quarter=2000-Q1/*.parquet") == untouched
+    # A stop while a quarter was being replaced can leave it without rows; the replay restores them.
+    put(2, [("A", "2000-Q1", 7)])
+    spark.createDataFrame([("A", "2000-Q1", 0)], schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "year_quarter"
+    ).parquet(f"{table}/rows")
+    assert put(2, [("A", "2000-Q1", 7)]) == [("A", "2000-Q1", 7), *expected[1:]]
+    assert put(3, []) == [("A", "2000-Q1", 7), *expected[1:]]
