@@ -95,30 +95,32 @@ def _cut_into_pieces(definition, size: int):
         end = array("I", [END_ID]).tobytes()
         cache: dict[str, bytes] = {}
         gc.disable()  # nothing here forms reference cycles, and collections would walk the whole cache
-        for batch in batches:
-            for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(lo, ROWS_AT_ONCE)
-                # The tokenizer never joins tokens over white space, so equal words have equal ids.
-                texts = [
-                    [text] if text and any(c in text for c in _SEPARATORS) else text.split()
-                    for text in (text or "" for text in part.column(1).to_pylist())
-                ]
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                cache.update(encoder.encode(list(set(chain.from_iterable(texts)).difference(cache))))
-                rows = []
-                for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
-                    ids = b"".join(map(cache.__getitem__, words)) + end
-                    total = len(ids) // 4
-                    rows += [
-                        (doc_id, at, min(size, total - at), total, ids[4 * at : 4 * (at + size)]) for at in range(0, total, size)
+        try:
+            for batch in batches:
+                for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    part = batch.slice(lo, ROWS_AT_ONCE)
+                    # The tokenizer never joins tokens over white space, so equal words have equal ids.
+                    texts = [
+                        [text] if text and any(c in text for c in _SEPARATORS) else text.split()
+                        for text in (text or "" for text in part.column(1).to_pylist())
                     ]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"],
-                )
-        gc.enable()
+                    if len(cache) > CACHED_WORDS:
+                        cache.clear()
+                    cache.update(encoder.encode(list(set(chain.from_iterable(texts)).difference(cache))))
+                    rows = []
+                    for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
+                        ids = b"".join(map(cache.__getitem__, words)) + end
+                        total = len(ids) // 4
+                        rows += [
+                            (doc_id, at, min(size, total - at), total, ids[4 * at : 4 * (at + size)]) for at in range(0, total, size)
+                        ]
+                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                        ["doc_id", "start", "length", "doc_tokens", "ids"],
+                    )
+        finally:
+            gc.enable()
 
     return run
 

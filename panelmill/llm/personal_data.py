@@ -47,6 +47,7 @@ FIELD_NAMES = (
 # Words before numbers that are not personal.
 COUNT_NAMES = ("page", "pages", "version", "volume", "issue", "isbn", "year", "years", "chapter", "figure", "table", "line")
 CONTEXT = 30
+BLOCK = 256
 LABELERS = ("shape", "field", "setting")
 
 
@@ -55,18 +56,33 @@ def _sql(pattern: str) -> str:
 
 
 def _matches(pattern: str, needed: str) -> str:
-    """SQL for all matches of a pattern with start, end and text."""
-    p = _sql(pattern)
+    """SQL for all matches of a pattern: start, end, text ``m``, the text ``before``
+    and the character ``after``.
+
+    Positions add up over blocks of matches, so that a text with very many of them
+    doesn't copy its whole list for each.
+    """
+    gaps, found = f"split(body, {_sql(pattern)}, -1)", f"regexp_extract_all(body, {_sql(pattern)}, 0)"
+    empty = "cast(array() as array<struct<start:int,end:int,m:string,before:string,after:string>>)"
+    one = f"""named_struct(
+        'upto', a.upto + length(x.gap) + length(x.m), 'last', right(concat(right(concat(a.last, x.gap), {CONTEXT}), x.m), {CONTEXT}),
+        'found', concat(a.found, array(named_struct(
+          'start', a.upto + length(x.gap), 'end', a.upto + length(x.gap) + length(x.m), 'm', x.m,
+          'before', right(concat(a.last, x.gap), {CONTEXT}), 'after', x.after))))"""
     return f"""if(contains(body, {_sql(needed)}) and has_digit_or_at,
-      aggregate(
-        filter(zip_with(split(body, {p}, -1), regexp_extract_all(body, {p}, 0), (gap, m) -> named_struct('gap', gap, 'm', m)),
-               x -> x.m is not null),
-        named_struct('upto', 0, 'found', cast(array() as array<struct<start:int,end:int,m:string>>)),
-        (a, x) -> named_struct(
-          'upto', a.upto + length(x.gap) + length(x.m),
-          'found', concat(a.found, array(named_struct('start', a.upto + length(x.gap), 'end', a.upto + length(x.gap) + length(x.m), 'm', x.m)))),
-        a -> a.found),
-      cast(array() as array<struct<start:int,end:int,m:string>>))"""
+      transform(
+        array(filter(
+          zip_with(zip_with({gaps}, {found}, (gap, m) -> named_struct('gap', gap, 'm', m)), slice({gaps}, 2, length(body) + 1),
+                   (x, rest) -> named_struct('gap', x.gap, 'm', x.m, 'after', left(rest, 1))),
+          x -> x.m is not null)),
+        parts -> aggregate(
+          sequence(0, size(parts) div {BLOCK}),
+          named_struct('upto', 0, 'last', '', 'found', {empty}),
+          (b, k) -> transform(
+            array(aggregate(slice(parts, k * {BLOCK} + 1, {BLOCK}), named_struct('upto', b.upto, 'last', b.last, 'found', {empty}), (a, x) -> {one})),
+            c -> named_struct('upto', c.upto, 'last', c.last, 'found', concat(b.found, c.found)))[0],
+          b -> b.found))[0],
+      {empty})"""
 
 
 _DIGITS = "regexp_replace(s.m, '[^0-9]', '')"
@@ -114,10 +130,10 @@ def _candidates(docs: DataFrame) -> DataFrame:
           filter(maybe_{kind}, s -> not exists(base, b -> b.start < s.end and s.start < b.end)),
           s -> named_struct('start', s.start, 'rank', {rank}, 'end', s.end, 'kind', '{kind}',
             'shape', {shape[kind]},
-            'field', if(substr(body, greatest(1, s.start + 1 - {CONTEXT}), least(s.start, {CONTEXT})) rlike {near}, 1,
-                     if(substr(body, greatest(1, s.start + 1 - {CONTEXT}), least(s.start, {CONTEXT})) rlike {far}, -1, 0)),
-            'setting', if(substr(body, greatest(1, s.start - 3), least(s.start, 4)) rlike {_sql('[=:][^a-z]*$')}, 1,
-                       if(substr(body, s.end + 1, 1) rlike '[%,;)]', -1, 0)),
+            'field', if(s.before rlike {near}, 1,
+                     if(s.before rlike {far}, -1, 0)),
+            'setting', if(right(s.before, 4) rlike {_sql('[=:][^a-z]*$')}, 1,
+                       if(s.after rlike '[%,;)]', -1, 0)),
             'long', cast(s.end - s.start >= 24 as int)))"""
         for rank, kind in enumerate(CANDIDATES, len(BASE_PATTERNS))
     ]
@@ -188,18 +204,24 @@ def fit_classifier(docs: DataFrame) -> list[float]:
     )
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add ``base_spans`` (found by rule) and ``spans`` (these and the classifier's)."""
+def _find(docs: DataFrame) -> DataFrame:
+    """Rows of ``row`` (all columns of ``docs``), ``text``, ``base_spans`` and ``spans``."""
     weights = fit_classifier(docs)
     terms = " + ".join([f"{weights[0]!r}D", *(f"{w!r}D * s.{n}" for w, n in zip(weights[1:], (*LABELERS, "long"), strict=False))])
     plain = "s -> named_struct('start', s.start, 'rank', s.rank, 'end', s.end, 'kind', s.kind)"
-    return _candidates(docs).select(
-        *docs.columns,
-        F.col("base").alias("base_spans"),
+    return _candidates(docs.select(F.struct(*docs.columns).alias("row"), "text")).select(
+        "row", "text", F.col("base").alias("base_spans"),
         F.expr(f"array_sort(concat(base, transform(filter(candidates, s -> {terms} > 0), {plain})))").alias("spans"),
     )
 
 
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Add ``base_spans`` (found by rule) and ``spans`` (these and the classifier's),
+    in place of columns with these names."""
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("base_spans", "spans")]
+    return _find(docs).select(*others, "base_spans", "spans")
+
+
 def _listed(column: str) -> str:
     return f"array_join(transform({column}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
@@ -215,11 +237,11 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with every span replaced by its kind in angle brackets."""
-    found = find_personal_data(docs)
     masked = F.expr(
         """if(size(spans) = 0, text, aggregate(spans, named_struct('upto', 0, 'out', ''),
           (a, s) -> named_struct('upto', greatest(a.upto, s.end),
             'out', if(s.start < a.upto, a.out, concat(a.out, substr(text, a.upto + 1, s.start - a.upto), '<', s.kind, '>'))),
           a -> concat(a.out, substr(text, a.upto + 1))))"""
     )
-    return found.withColumn("text", masked).select(docs.columns)
+    found = _find(docs).withColumn("text", masked)
+    return found.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -2,14 +2,18 @@
 
 A word's count is the number of pieces in its most probable segmentation. A
 piece's probability falls with its place in the vocabulary, which lists pieces
-by how early they were merged: p is proportional to 1 / place.
+by how early they were merged: p is proportional to 1 / place. The vocabulary itself
+holds no probabilities, so counts are close to those of its own merge rules, not equal.
+
+White space counts. A text is cut before each run of spaces, which belongs to the
+word after it, as in the vocabulary; line breaks and tabs are characters like others.
 
 The distinct words of a batch form a trie. It is walked depth first, and the
 best score of each prefix is computed once for all words below it; the counts
 at word ends are kept. Sorted words are such a walk: a word starts from the
 scores of the prefix it shares with the one before.
 
-Rules for odd rows: null texts count as empty and have no tokens; every row
+Rules for odd rows: null texts count as empty; empty texts have no tokens; every row
 gives one row. Characters outside the vocabulary count one token per byte.
 """
 
@@ -18,6 +22,7 @@ from __future__ import annotations
 import gc
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +35,7 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
+_SPACED = re.compile(" +[^ ]*")
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -78,28 +84,38 @@ class PrefixScores:
         return found
 
 
+def pre_tokens(text: str) -> list[str]:
+    """Parts of a text, each without the space that leads it."""
+    if not text:
+        return []
+    if text[0] != " " and "  " not in text:
+        return text.split(" ")
+    return [part[1:] for part in _SPACED.findall(" " + text)]
+
+
 def _count(pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = PrefixScores(pieces.value)
+        # Words and tokens of a part in one number, so that one sum adds up both.
         cache: dict[str, int] = {}
         gc.disable()  # nothing here forms reference cycles, and collections would walk the whole cache
-        for batch in batches:
-            for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(lo, ROWS_AT_ONCE)
-                texts = [(text or "").split() for text in part.column(1).to_pylist()]
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                new = {word for words in texts for word in words if word not in cache}
-                counted = scores.counts([WORD_START + word for word in new])
-                cache.update((word[1:], n) for word, n in counted.items())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0), pa.array([len(words) for words in texts], pa.int64()),
-                        pa.array([sum(map(cache.__getitem__, words)) for words in texts], pa.int64()),
-                    ],
-                    ["doc_id", "n_words", "n_tokens"],
-                )
-        gc.enable()
+        try:
+            for batch in batches:
+                for lo in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    part = batch.slice(lo, ROWS_AT_ONCE)
+                    texts = [pre_tokens(text or "") for text in part.column(1).to_pylist()]
+                    if len(cache) > CACHED_WORDS:
+                        cache.clear()
+                    new = {WORD_START + word.replace(" ", WORD_START): word for words in texts for word in words if word not in cache}
+                    for written, n in scores.counts(list(new)).items():
+                        cache[new[written]] = len(new[written].split()) << 40 | n
+                    sums = [sum(map(cache.__getitem__, words)) for words in texts]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array([n >> 40 for n in sums], pa.int64()), pa.array([n & (1 << 40) - 1 for n in sums], pa.int64())],
+                        ["doc_id", "n_words", "n_tokens"],
+                    )
+        finally:
+            gc.enable()
 
     return run
 

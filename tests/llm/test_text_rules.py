@@ -5,6 +5,7 @@ All texts, numbers and credentials here are made up for the test.
 
 import random
 import re
+import time
 from collections import Counter
 from importlib import resources
 
@@ -119,6 +120,26 @@ def test_plain_and_dotted_numbers_are_voted_on(spark, text_table):
     assert {texts[row.doc_id]: row.text for row in rows} == personal | {text: text for text in other}
 
 
+def test_other_columns_keep_their_values(spark):
+    names = ["doc_id", "text", "body", "base", "spans", "base_spans", "row", "candidates", "found_ip", "has_digit_or_at"]
+    rows = [(1, "mail ann@example.org", *names[2:]), (2, None, *names[2:])]
+    docs = spark.createDataFrame(rows, ", ".join(f"{c} string" if k else "doc_id long" for k, c in enumerate(names)))
+    assert sorted(map(tuple, personal_data.mask_personal_data(spark, docs, "").collect())) == [(1, "mail <email>", *names[2:]), (2, None, *names[2:])]
+    found = personal_data.find_personal_data(docs).where("doc_id = 1").first()
+    assert (found["body"], found["row"], len(found["spans"])) == ("body", "row", 1)
+    assert personal_data.mask_personal_data(spark, docs.where("false"), "").isEmpty()
+
+
+def test_a_text_of_very_many_numbers(text_table):
+    numbers = [f"phone {k:08d}," for k in range(10_000_000, 10_020_000)]
+    text = " ".join(numbers)
+    started = time.time()
+    row = personal_data.find_personal_data(text_table([(1, text)])).first()
+    assert time.time() - started < 60
+    assert len(row.spans) == len(numbers)
+    assert [text[s.start : s.end] for s in row.spans[::1999]] == [n[6:-1] for n in numbers[::1999]]
+
+
 def test_reliable_labelers_are_recognised():
     # Two labelers that agree and one that votes at random.
     patterns = {(1, 1, 1): 40, (1, 1, -1): 40, (-1, -1, 1): 50, (-1, -1, -1): 50}

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelmill.llm import byte_pairs, packing, token_counts
@@ -88,6 +89,24 @@ def test_token_counts_follow_the_best_segmentation(text_table, tokenizer_dir):
     assert sorted(map(tuple, rows)) == [(1, 0, 0), (2, 0, 0), (3, 2, 2), (3, 2, 2)]
 
 
+def test_white_space_counts_as_in_the_library(text_table, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, token_counts.VOCABULARY_FILE)
+    library = SentencePieceProcessor(model_file=path)
+    texts = ["the  the", "the\nthe", " the", "the ", "\t\tthe", "", "   ", "the\n\nthe    ", "\n", "the\r\n the"]
+    rows = token_counts.count_tokens(text_table(enumerate(texts)), path).collect()
+    assert {row.doc_id: (row.n_words, row.n_tokens) for row in rows} == {
+        k: (len(text.split()), len(library.encode(text))) for k, text in enumerate(texts)
+    }
+
+
+def test_counts_are_close_to_the_library(small_docs, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, token_counts.VOCABULARY_FILE)
+    counted = sum(row.n_tokens for row in token_counts.count_tokens(small_docs, path).collect())
+    library = SentencePieceProcessor(model_file=path)
+    expected = sum(len(library.encode(row.text or "")) for row in small_docs.select("text").collect())
+    assert abs(counted - expected) < 0.02 * expected
+
+
 def test_empty_tables(text_table, tokenizer_dir):
     empty = text_table([])
     at = lambda name: os.path.join(tokenizer_dir, name)
