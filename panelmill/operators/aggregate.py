@@ -39,18 +39,6 @@ def quarterly_actions_split(main_tools: DataFrame) -> DataFrame:
     )
 
 
-def mean_by(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Unweighted mean of every row's value per key (NULL keys dropped)."""
-    kept = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    return kept.groupBy(*keys).agg(F.avg(value).alias(name))
-
-
-def max_by_key(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Largest value per key (NULL keys dropped)."""
-    kept = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    return kept.groupBy(*keys).agg(F.max(value).alias(name))
-
-
 def activation_trend(table: DataFrame, period: str = "period", binary: str = "policy_binary", intensity: str = "policy_intensity") -> DataFrame:
     """Per period: rows, activations, activation rate and mean intensity,
     the two means rounded half-to-even to 4 decimals."""
@@ -62,11 +50,6 @@ def activation_trend(table: DataFrame, period: str = "period", binary: str = "po
     )
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct combinations of the given columns (NULL is a value)."""
-    return df.select(*columns).distinct()
-
-
 def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first n rows in the given order, numbered 1..n.
 

@@ -65,20 +65,6 @@ def validate_actions(long_actions: DataFrame) -> DataFrame:
     return _checks_from_counts(counts, checks)
 
 
-def require_actions(long_actions: DataFrame, probe: DataFrame | None = None) -> None:
-    """Pipeline gate: error checks of ``validate_actions`` without a full count.
-
-    ``probe`` is a cheaper frame with the same rows (the sheet before its
-    melt) for the one-row emptiness probe.
-    """
-    required = ["country", "year", "month", "mapp_tool", "obs"]
-    missing = [c for c in required if c not in long_actions.columns]
-    if missing:
-        raise ValueError(f"action table lacks required columns: {', '.join(missing)}")
-    if (probe if probe is not None else long_actions).isEmpty():
-        raise ValueError("action table is empty")
-
-
 def require_sheet(sheet: DataFrame, ids: Sequence[str] | None = None) -> None:
     """Pipeline gate on a wide action sheet: identifiers and at least one
     tool column present (the long table's columns follow from these), and

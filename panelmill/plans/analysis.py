@@ -17,10 +17,8 @@ import math
 import os
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelmill.functions.text import significance_stars
 from panelmill.operators import clean, evaluate, features, joins, models, quality

@@ -15,7 +15,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.operators import aggregate, feeds, quality
+from panelmill.functions.numeric import parse_decimal
+from panelmill.functions.periods import quarter_ordinal
+from panelmill.operators import aggregate, feeds, quality, trend
 from panelmill.sources.manifest import load_manifest
 from panelmill.sources.sinks import scan_csv, write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
@@ -67,6 +69,21 @@ effective_exchange_rate_indicators = _normalised("effective_exchange_rate")
 policy_rate_indicators = _normalised("central_bank_policy_rate")
 
 
+def computed_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-to-GDP trend and gap computed from total credit, for areas whose credit
+    gap is not published. Later values never change an earlier row."""
+    rows = read_table(spark, data_dir, "total_credit").where(
+        "FREQ = 'Q' AND TC_BORROWERS = 'P' AND TC_LENDERS = 'A' AND UNIT_TYPE = '770' AND VALUATION = 'M' AND TC_ADJUST = 'A'"
+    )
+    values = rows.select(
+        F.col("BORROWERS_CTY").alias("country"), F.col("TIME_PERIOD").alias("year_quarter"),
+        quarter_ordinal("TIME_PERIOD").alias("quarter"), parse_decimal("OBS_VALUE").alias("actual"),
+    ).where(F.abs("actual") < float("inf"))
+    return trend.add_running_trend(values, "country", "quarter", "actual").select(
+        "country", "year_quarter", "actual", F.col("trend").alias("trend_hp_filter"), (F.col("actual") - F.col("trend")).alias("trend_actual")
+    )
+
+
 def load_feeds_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of each manifest entry: skipped, loaded (with rows) or failed."""
     _, report = load_manifest(spark, read_table(spark, data_dir, "feed_manifest"), data_dir, landed=set(FEED_NAMES))

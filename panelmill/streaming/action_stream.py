@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.operators import aggregate, reshape
 from panelmill.streaming.result_table import current_table, landed_files, run_update_stream, stream_folders
 
+
 def stream_quarterly_actions(
     spark: SparkSession, source: str, checkpoint: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

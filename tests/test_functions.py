@@ -1,6 +1,6 @@
 import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
 from panelmill.functions import (
     compact_quarter_label,
@@ -14,6 +14,7 @@ from panelmill.functions import (
     split_tool_name,
     year_month_to_quarter,
 )
+from panelmill.operators import joins
 
 
 def test_parse_decimal_rejects_dirty_and_java_forms(spark):
@@ -72,3 +73,14 @@ def test_cleaning_helpers(spark):
     assert filled[0]["s"] == "0" and filled[0]["n"] == 0
     renamed = clean.project_rename(df, ["s", "a"], {"a": "area"})
     assert renamed.columns == ["s", "area"]
+
+
+def test_named_tables_join_on_their_keys(spark):
+    frames = {
+        "a": spark.createDataFrame([("X", 1), ("Y", 2)], "area string, v long"), "b": spark.createDataFrame([("X", 3), ("Z", 4)], "area string, v long"),
+        "keyless": spark.createDataFrame([(1,)], "v long"),
+    }
+    assert sorted(map(tuple, joins.merge_sources(frames, ["area"]).collect())) == [("X", 1, 3), ("Y", 2, None), ("Z", None, 4)]
+    assert [tuple(r) for r in joins.merge_sources(frames, ["area"], "inner").collect()] == [("X", 1, 3)]
+    with pytest.raises(ValueError, match="merge keys"):
+        joins.merge_sources(frames, ["quarter"])
