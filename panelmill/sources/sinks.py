@@ -13,8 +13,16 @@ from pyspark.sql import types as T
 BOM = "\ufeff"
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
-    """Write a headed, index-free CSV folder, replacing earlier output."""
+# Rows per file of a compressed table: one task reads one such file.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, bom: bool = False, packed: bool = False) -> str:
+    """Write a headed, index-free CSV folder, replacing earlier output.
+
+    Coded text repeats itself: ``packed`` files, compressed with gzip, take a small
+    part of the disk that plain ones need. ``scan_csv`` reads both.
+    """
     out = df
     if bom and df.columns:
         first = df.columns[0]
@@ -29,6 +37,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> str:
         # only by white space, so it is kept as is.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**({"compression": "gzip", "maxRecordsPerFile": ROWS_PER_FILE} if packed else {}))
         .csv(path)
     )
     return path

@@ -28,6 +28,16 @@ def test_text_survives(spark, tmp_path):
     assert set(map(tuple, scan_csv(spark, f"{tmp_path}/t").collect())) == set(map(tuple, table.collect()))
 
 
+def test_packed_tables_take_little_disk(spark, tmp_path):
+    table = spark.range(20_000).selectExpr("'Q' as freq", "concat('area ', id % 50) as area", "'a long title\nof a series' as title", "cast(id as string) as k")
+    size = {}
+    for packed in (False, True):
+        path = write_csv(table, f"{tmp_path}/{packed}", packed=packed)
+        size[packed] = sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path))
+        assert scan_csv(spark, path).exceptAll(table).isEmpty() and scan_csv(spark, path).count() == 20_000
+    assert size[True] < size[False] / 5
+
+
 @pytest.mark.parametrize("options", [{"lineterminator": "\n"}, {"lineterminator": "\r\n", "encoding": "utf-8-sig"}, {"lineterminator": "\n", "quoting": csv.QUOTE_ALL}])
 def test_feeds_as_others_write_them(spark, tmp_path, options):
     write_lines(f"{tmp_path}/central_bank_policy_rate.csv", [["M", text, "2000-01", "1", "A", text] for text in TEXTS], **options)
