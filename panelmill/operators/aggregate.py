@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.periods import compact_quarter_label
+from panelmill.functions.numeric import parse_count
+from panelmill.functions.periods import compact_quarter_label, quarter_label
+from panelmill.operators.reshape import require_columns, strip_marker, tool_columns
+from panelmill.sources.tables import SHEET_IDS
 
 QUARTERLY_KEYS = ["country", "country_code", "mapp_tool", "advanced", "emerging", "year", "year_quarter"]
 
@@ -75,26 +78,19 @@ def union_by_name(frames: dict[str, DataFrame], source_col: str = "source") -> D
     return out
 
 
-def quarterly_actions_wide(sheet, suffix: str = "_T", total_tool: str = "SUM_17", ids=None) -> DataFrame:
-    """Quarterly action counts computed on the wide sheet, then melted.
+def quarterly_counts(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SUM_17", ids: Sequence[str] | None = None) -> DataFrame:
+    """Quarterly action counts, one row per area and quarter.
 
-    Same result as ``quarterly_actions(unpivot_actions(sheet))``, but each
-    tool column is summed and maximised per area and quarter while the rows
-    are still wide, so the grouped aggregate handles one row per sheet row
-    instead of one per sheet row and tool, and the melt runs on the
-    (three times fewer) quarterly rows.
+    ``tools`` lists (mapp_tool, obs_agg, obs_bin) for every tool. The sheet is summed
+    while its rows are wide, so the aggregate handles one row per sheet row instead of
+    one per sheet row and tool. Whatever depends on area and quarter alone is best
+    joined to this table before ``expand_tools`` makes a row of every tool.
     """
-    from panelmill.functions.numeric import parse_count
-    from panelmill.functions.periods import quarter_label
-    from panelmill.operators.reshape import ACTION_ID_RENAMES, require_columns, strip_marker, tool_columns
-    from panelmill.sources.tables import SHEET_IDS
-
     ids = list(ids or SHEET_IDS)
     require_columns(sheet, ids, "action sheet")
     tools = [c for c in tool_columns(sheet, ids) if strip_marker(c, suffix) != total_tool]
     if not tools:
         raise ValueError("action sheet has no tool column")
-    names = [strip_marker(c, suffix) for c in tools]
     keyed = sheet.select(
         F.col("Country").alias("country"),
         F.col("iso2").alias("country_code"),
@@ -104,16 +100,22 @@ def quarterly_actions_wide(sheet, suffix: str = "_T", total_tool: str = "SUM_17"
         quarter_label("Year", "Month").alias("year_quarter"),
         *[parse_count(c).alias(f"t{i}") for i, c in enumerate(tools)],
     )
-    keys = ["country", "country_code", "advanced", "emerging", "year", "year_quarter"]
-    wide = keyed.groupBy(*keys).agg(
-        *[F.struct(F.sum(f"t{i}").cast("long").alias("obs_agg"), F.max(f"t{i}").cast("long").alias("obs_bin")).alias(f"t{i}")
-          for i in range(len(tools))]
-    )
-    melted = wide.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(n).alias("mapp_tool"), F.col(f"t{i}").alias("v")) for i, n in enumerate(names)])).alias("m"),
-    )
-    return melted.select(
-        "country", "country_code", F.col("m.mapp_tool").alias("mapp_tool"), "advanced", "emerging", "year", "year_quarter",
-        F.col("m.v.obs_agg").alias("obs_agg"), F.col("m.v.obs_bin").alias("obs_bin"),
+    counts = [
+        F.struct(F.lit(strip_marker(c, suffix)).alias("mapp_tool"), F.sum(f"t{i}").alias("obs_agg"), F.max(f"t{i}").alias("obs_bin"))
+        for i, c in enumerate(tools)
+    ]
+    return keyed.groupBy(*[k for k in QUARTERLY_KEYS if k != "mapp_tool"]).agg(F.array(*counts).alias("tools"))
+
+
+def expand_tools(by_quarter: DataFrame) -> DataFrame:
+    """One row per area, quarter and tool from a table with ``tools``; its columns
+    beyond those of ``quarterly_counts`` follow the counts."""
+    others = [c for c in by_quarter.columns if c not in (*QUARTERLY_KEYS, "tools")]
+    return by_quarter.select("*", F.explode("tools").alias("tool")).select(
+        *[F.col("tool.mapp_tool") if k == "mapp_tool" else F.col(k) for k in QUARTERLY_KEYS], "tool.obs_agg", "tool.obs_bin", *others
     )
+
+
+def quarterly_actions_wide(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SUM_17", ids: Sequence[str] | None = None) -> DataFrame:
+    """Same result as ``quarterly_actions(unpivot_actions(sheet))``, melted last."""
+    return expand_tools(quarterly_counts(sheet, suffix, total_tool, ids))

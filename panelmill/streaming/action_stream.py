@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.operators import aggregate, reshape
+from panelmill.operators import aggregate
 from panelmill.streaming.result_table import current_table, landed_files, run_update_stream, stream_folders
 
 
@@ -16,16 +16,17 @@ def stream_quarterly_actions(
 
     Sums and maxima are updated in state, so rows may arrive in any order
     and any number of batches; a row delivered twice counts twice, as in
-    the batch job; a restart resumes from the checkpoint.
+    the batch job; a restart resumes from the checkpoint. State and result table
+    hold one row per area and quarter, which lists the counts of all tools.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sheet = reader.parquet(source)
-    counts = aggregate.quarterly_actions(reshape.unpivot_actions(sheet, suffix="_T", include_total=False))
-    run_update_stream(counts, checkpoint, table, aggregate.QUARTERLY_KEYS)
-    return current_table(spark, table, counts.schema)
+    counts = aggregate.quarterly_counts(sheet)
+    run_update_stream(counts, checkpoint, table, [c for c in counts.columns if c != "tools"])
+    return aggregate.expand_tools(current_table(spark, table, counts.schema))
 
 
 def action_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:

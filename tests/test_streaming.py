@@ -56,6 +56,9 @@ def test_action_stream_restart_and_late_rows(spark, small_dir, scratch):
     result = action_stream.stream_quarterly_actions(spark, pattern, ckpt, changes, max_files_per_trigger=1)
     expected = actions.quarterly_actions(spark, small_dir)
     assert _same(result, expected)
+    # The stored table holds a row per area and quarter, not one per tool.
+    stored = spark.read.parquet(os.path.join(changes, "rows"))
+    assert stored.count() == expected.drop("mapp_tool", "obs_agg", "obs_bin").distinct().count()
     # A rerun with nothing new changes nothing.
     again = action_stream.stream_quarterly_actions(spark, pattern, ckpt, changes)
     assert _same(again, expected)
