@@ -7,7 +7,9 @@ tasks add up what every model needs, and only coefficient-sized sums reach the
 driver. A model may leave terms out, hold some at given values, or leave out rows.
 
 Terms are plain values and effects: an effect has one coefficient per level, such as
-one per quarter or per area. A constant is an effect with one level.
+one per quarter. A constant is an effect with one level. An effect with very many
+levels, such as one per area, can be absorbed: its rows are packed by level, tasks
+solve for each level's coefficient, and only the other terms reach the driver.
 """
 
 from __future__ import annotations
@@ -82,10 +84,68 @@ def number_levels(rows: DataFrame, column: str, first: int = 0) -> tuple[DataFra
     return rows.join(F.broadcast(table), column).drop(column).withColumnRenamed("number", column), levels
 
 
-def _sums(terms: Terms, theta: np.ndarray, z: np.ndarray, levels: list[np.ndarray], n: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log-likelihood, gradient and the blocks of the information matrix, in a row."""
+def pack_levels(rows: DataFrame, column: str, terms: Terms) -> DataFrame:
+    """Counted rows with all rows of a level of ``column`` in one, for ``fit_logits`` to
+    absorb its effect. A level has few distinct rows, such as one per quarter."""
+    used = [*terms.values, *(c for c, _ in terms.effects), "n", "ones"]
+    packed = rows.groupBy(column).agg(F.collect_list(F.struct(*used)).alias("packed"))
+    return materialize(packed, run_dir(rows.sparkSession, "packed_levels"))
+
+
+def _linear(terms: Terms, theta: np.ndarray, z: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
     own = [theta[s] for s in terms.slices()]
-    eta = z @ own[0] + sum(np.append(b, 0.0)[level] for b, level in zip(own[1:], levels, strict=True))
+    return z @ own[0] + sum(np.append(b, 0.0)[level] for b, level in zip(own[1:], levels, strict=True))
+
+
+def _absorb(eta: np.ndarray, group: np.ndarray, n: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Each group's best constant beside ``eta``, by Newton steps kept within bounds.
+
+    Every group has zeros and ones, so its constant is finite.
+    """
+    size = group[-1] + 1 if len(group) else 0
+    total, hits = np.bincount(group, n, size), np.bincount(group, ones, size)
+    share = np.log(hits / (total - hits))
+    low, high = np.full(size, -np.inf), np.full(size, np.inf)
+    np.maximum.at(low, group, eta)
+    np.minimum.at(high, group, eta)
+    low, high = share - low, share - high
+    best = (low + high) / 2.0
+    for _ in range(200):
+        p = 1.0 / (1.0 + np.exp(-np.clip(eta + best[group], -700, 700)))
+        slope = hits - np.bincount(group, n * p, size)
+        low, high = np.where(slope >= 0, best, low), np.where(slope <= 0, best, high)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            tried = best + slope / np.bincount(group, n * p * (1.0 - p), size)
+        tried = np.where((tried >= low) & (tried <= high), tried, (low + high) / 2.0)
+        moved, best = np.abs(tried - best), tried
+        if np.all(moved <= 1e-13 * (1.0 + np.abs(best))):
+            break
+    return best
+
+
+def _absorbed_sums(terms: Terms, theta: np.ndarray, packed: pa.ListArray) -> np.ndarray:
+    """``_sums`` at the best coefficients of the absorbed effect, followed by what these
+    take from the information matrix of the other terms."""
+    group = np.repeat(np.arange(len(packed)), packed.value_lengths().to_numpy(zero_copy_only=False))
+    z, levels, n, ones = _columns(terms, pa.RecordBatch.from_struct_array(packed.flatten()))
+    eta = _linear(terms, theta, z, levels)
+    shift = _absorb(eta, group, n, ones)[group]
+    p = 1.0 / (1.0 + np.exp(-np.clip(eta + shift, -700, 700)))
+    weight, size = n * p * (1.0 - p), len(packed)
+    shared = [np.bincount(group, weight * column, size)[:, None] for column in z.T]
+    for (_, width), level in zip(terms.effects, levels, strict=True):
+        cells = np.bincount(group * (width + 1) + np.where(level < 0, width, level), weight, size * (width + 1))
+        shared.append(cells.reshape(size, width + 1)[:, :width])
+    shared, own = np.hstack(shared), np.bincount(group, weight, size)
+    taken = shared.T @ (shared / np.where(own > 0, own, 1.0)[:, None])
+    return np.concatenate([_sums(terms, theta, z, levels, n, ones, shift), taken.ravel()])
+
+
+def _sums(
+    terms: Terms, theta: np.ndarray, z: np.ndarray, levels: list[np.ndarray], n: np.ndarray, ones: np.ndarray, shift: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """Log-likelihood, gradient and the blocks of the information matrix, in a row."""
+    eta = _linear(terms, theta, z, levels) + shift
     mean = n / (1.0 + np.exp(-np.clip(eta, -700, 700)))
     rest, weight = ones - mean, mean * (1.0 - mean / n)
     weighted = z * weight[:, None]
@@ -134,12 +194,18 @@ def evaluate(rows: DataFrame, terms: Terms, thetas: dict[int, np.ndarray], first
     """Log-likelihood, gradient and information matrix of each model, in one pass.
 
     With ``first_model``, a row belongs to the models whose number is at least the
-    value of that column.
+    value of that column. Over rows from ``pack_levels`` the figures are those of the
+    likelihood with the absorbed effect at its best.
     """
+    absorbed = "packed" in rows.columns
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = {}
         for batch in batches:
+            if absorbed:
+                for model, theta in thetas.items():
+                    total[model] = total.get(model, 0.0) + _absorbed_sums(terms, theta, batch["packed"])
+                continue
             z, levels, n, ones = _columns(terms, batch)
             first = batch[first_model].to_numpy(zero_copy_only=False) if first_model else None
             for model, theta in thetas.items():
@@ -150,16 +216,23 @@ def evaluate(rows: DataFrame, terms: Terms, thetas: dict[int, np.ndarray], first
             yield pa.RecordBatch.from_pydict({"model": np.full(len(found), model), "at": np.arange(len(found)), "value": found})
 
     used = [*terms.values, *(c for c, _ in terms.effects), "n", "ones", *([first_model] if first_model else [])]
-    parts = rows.select(*dict.fromkeys(used)).mapInArrow(add_up, "model long, at long, value double")
+    parts = rows.select(*(["packed"] if absorbed else dict.fromkeys(used))).mapInArrow(add_up, "model long, at long, value double")
     found = parts.groupBy("model", "at").agg(F.sum("value").alias("value")).toArrow()
     model, at, value = (found[c].to_numpy() for c in ("model", "at", "value"))
     out = {}
     for m, theta in thetas.items():
         own = model == m
         # A model without rows has empty sums.
-        sums = np.zeros(len(_sums(terms, theta, np.zeros((0, len(terms.values))), [np.zeros(0, int)] * len(terms.effects), np.zeros(0), np.zeros(0))))
+        size = len(_sums(terms, theta, np.zeros((0, len(terms.values))), [np.zeros(0, int)] * len(terms.effects), np.zeros(0), np.zeros(0)))
+        sums = np.zeros(size + terms.size**2 * absorbed)
         sums[at[own]] = value[own]
-        out[m] = _assemble(terms, sums)
+        ll, gradient, h = _assemble(terms, sums[:size])
+        if absorbed:
+            left = h - sums[size:].reshape(h.shape)
+            # A term that the absorbed effect explains wholly has only rounding left.
+            own = np.diag(left) > RANK_TOLERANCE * np.diag(h)
+            h = np.where(np.outer(own, own), left, 0.0)
+        out[m] = ll, gradient, h
     return out
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelmill.operators import evaluate
 from panelmill.operators.distributions import normal_two_sided
 from panelmill.operators.features import standardize
-from panelmill.operators.grouped_logit import LogitFit, Terms, count_rows, drop_one_class, fit_logits, number_levels, profile_intervals
+from panelmill.operators.grouped_logit import LogitFit, Terms, count_rows, drop_one_class, fit_logits, number_levels, pack_levels, profile_intervals
 from panelmill.plans.analysis import SPEC, complete_model_rows, prepare_modelling
 from panelmill.plans.presets import AnalysisSpec
 
@@ -25,31 +25,34 @@ REPLICATES = 4000
 
 
 def effects_logit(
-    rows: DataFrame, indicators: list[str], target: str, effects: list[str], carried: tuple[str, ...] = ()
+    rows: DataFrame, indicators: list[str], target: str, effect: str, carried: tuple[str, ...] = ()
 ) -> tuple[LogitFit | None, Terms, DataFrame]:
-    """Logit of ``target`` on indicators and one or two sets of effects.
+    """Logit of ``target`` on indicators and one set of effects.
 
-    Levels of one class are left out until none remains. The second set lacks its
-    first level, which the first set makes redundant. Returns the fit (None if no
-    rows remain), its terms, and the counted rows with numbered levels, apart by
-    the columns ``carried``.
+    Levels of one class are left out. Returns the fit (None if no rows remain), its
+    terms, and the counted rows with numbered levels, apart by the columns ``carried``.
     """
-    counted = drop_one_class(count_rows(rows, [*effects, *carried, *indicators], target), effects)
-    sizes = []
-    for first, column in enumerate(effects):
-        counted, levels = number_levels(counted, column, -first)
-        sizes.append(max(len(levels) - first, 0))
-    terms = Terms(tuple(indicators), tuple(zip(effects, sizes, strict=True)))
-    if not sizes[0]:
+    counted = drop_one_class(count_rows(rows, [effect, *carried, *indicators], target), [effect])
+    counted, levels = number_levels(counted, effect)
+    terms = Terms(tuple(indicators), ((effect, len(levels)),))
+    if not levels:
         return None, terms, counted
     return fit_logits(counted, terms, np.ones((1, terms.size), bool))[0], terms, counted
 
 
 def area_effects_table(rows: DataFrame, indicators: list[str], target: str, area: str, period: str) -> DataFrame:
-    """Wald tests and intervals of the indicators, beside area and period effects."""
-    fit, terms, counted = effects_logit(rows, indicators, target, [period, area])
+    """Wald tests and intervals of the indicators, beside area and period effects.
+
+    Levels of one class are left out until none remains. Areas can be very many, so
+    their effects are absorbed; these make the first period's effect redundant.
+    """
+    counted = drop_one_class(count_rows(rows, [period, area, *indicators], target), [period, area])
     n_rows = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    n_periods, n_areas = (terms.effects[0][1], terms.effects[1][1] + 1) if fit else (0, 0)
+    counted, periods = number_levels(counted, period, -1)
+    terms = Terms(tuple(indicators), ((period, max(len(periods) - 1, 0)),))
+    by_area = pack_levels(counted, area, terms)
+    n_periods, n_areas = len(periods), by_area.count()
+    fit = fit_logits(by_area, terms, np.ones((1, terms.size), bool))[0] if n_areas else None
     found = [(None,) * 5] * len(indicators)
     if fit and fit.unique:
         errors = np.sqrt(np.diag(fit.covariance()))
@@ -111,7 +114,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, spec: AnalysisSpec
 
 def likelihood_intervals(rows: DataFrame, indicators: list[str], target: str, period: str) -> DataFrame:
     """95% intervals and p-values of the indicators from the profile likelihood."""
-    fit, terms, counted = effects_logit(rows, indicators, target, [period])
+    fit, terms, counted = effects_logit(rows, indicators, target, period)
     found = [(None,) * 4] * len(indicators)
     if fit and fit.unique:
         found = [
@@ -170,7 +173,7 @@ def resampled_quality(by_group: DataFrame, replicates: int = REPLICATES) -> Data
 def classification_table(rows: DataFrame, indicators: list[str], target: str, area: str, period: str) -> DataFrame:
     """Quality of the logit's classification; a row is predicted 1 if its probability
     reaches the share of ones."""
-    fit, _, counted = effects_logit(rows, indicators, target, [period], (area,))
+    fit, _, counted = effects_logit(rows, indicators, target, period, (area,))
     n, ones = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("ones"), F.lit(0))).first()
     if not fit or not fit.unique:
         empty = [(k, metric, ones if k else n - ones, None, None, None) for k in (0, 1) for metric in ("precision", "recall", "f1")]

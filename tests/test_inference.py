@@ -55,6 +55,17 @@ def test_area_and_period_effects_equal_a_dense_fit(spark):
         assert (row.n_rows, row.n_areas, row.n_periods) == (600, 6, 5)
 
 
+def test_absorbed_effects_stay_out_of_the_terms(spark):
+    area, period, x, y = panel(900, 60, 3)
+    counted = grouped_logit.drop_one_class(grouped_logit.count_rows(rows_of(spark, area, period, x, y), ["area", "u", "v"], "y"), ["area"])
+    mixed = np.array([0 < y[area == a].mean() < 1 for a in area])
+    terms = grouped_logit.Terms(("u", "v"), ())
+    fit = grouped_logit.fit_logits(grouped_logit.pack_levels(counted, "area", terms), terms, np.ones((1, 2), bool))[0]
+    beta, covariance, best = dense_logit(np.column_stack([x, one_hot(area)])[mixed][:, [0, 1, *(2 + np.unique(np.searchsorted(np.unique(area), area[mixed])))]], y[mixed])
+    assert fit.unique and fit.llf == pytest.approx(best) and fit.theta == pytest.approx(beta[:2], rel=1e-7)
+    assert fit.covariance() == pytest.approx(covariance[:2, :2], rel=1e-7)
+
+
 def test_area_effects_without_a_unique_maximum(spark):
     area, period, x, y = panel(60, 2, 2)
     x[:, 1] = 2 * x[:, 0]
