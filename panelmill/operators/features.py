@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelmill.sources.workspace import materialize, run_dir
+
 
 @dataclass
 class Summary:
@@ -34,21 +36,29 @@ class Summary:
 def summarise(df: DataFrame, columns: Sequence[str], target: str | None = None) -> Summary:
     """Means, deviations, pairwise-complete correlations and class ranges in one aggregate.
 
-    Sums are taken of distances from each column's first value, which keeps them
+    Equal rows are counted first: the tools of an area and quarter share all
+    indicators, so the many sums run over far fewer rows. Sums are taken of distances from each column's first value, which keeps them
     exact for constant columns and precise for others.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    df = df.groupBy(*dict.fromkeys([*columns, *([target] if target else [])])).agg(F.count("*").alias("equal_rows"))
+    df = materialize(df, run_dir(df.sparkSession, "equal_rows"))
     first = df.agg(*[F.first(c, ignorenulls=True).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).first()
     x = {c: f"(`{c}` - {float(v or 0.0)!r}D)" for c, v in zip(columns, first, strict=True)}
-    sums = ["count(*)", f"sum(`{target}`)" if target else "0"]
+
+    def count(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, equal_rows, 0)), 0)"
+
+    sums = [count("true"), f"sum(equal_rows * `{target}`)" if target else "0"]
     for a, b in pairs:
         both = f"`{a}` is not null and `{b}` is not null"
-        sums += [f"count_if({both})", f"sum({x[a]} * {x[b]})"]
+        sums += [count(both), f"sum(equal_rows * {x[a]} * {x[b]})"]
         for c in {a: 0, b: 0} if a != b else ():
-            sums += [f"sum(if({both}, {x[c]}, null))", f"sum(if({both}, {x[c]} * {x[c]}, null))"]
-    sums += [f"sum({x[c]})" for c in columns]
+            sums += [f"sum(if({both}, equal_rows * {x[c]}, null))", f"sum(if({both}, equal_rows * {x[c]} * {x[c]}, null))"]
+    sums += [f"sum(equal_rows * {x[c]})" for c in columns]
     classes = [(c, k) for c in columns for k in (0, 1)] if target else []
-    sums += [f"{f}(if(`{target}` = {k}, `{c}`, null))" for c, k in classes for f in ("min", "max", "count")]
+    for c, k in classes:
+        sums += [f"{f}(if(`{target}` = {k}, `{c}`, null))" for f in ("min", "max")] + [count(f"`{target}` = {k} and `{c}` is not null")]
     found = iter(df.agg(*[F.expr(e).alias(f"s{i}") for i, e in enumerate(sums)]).first())
     out = Summary({}, {}, {}, {}, next(found), next(found) or 0)
 

@@ -3,8 +3,9 @@
 Rows stay on the executors. The design has a constant, a few indicator values
 and one dummy per period, and a row has at most one period. Gradients and
 Hessians therefore follow exactly from sums per period of each row's weight
-times its values and their products. Every Newton step is one grouped aggregate
-of built-in sums; a few dozen numbers per period reach the driver, which solves
+times its values and their products. Rows that agree in period, indicators and
+target are counted once, which shrinks a panel by most of its tools. Every Newton
+step is one grouped aggregate of built-in sums over the counted rows; a few dozen numbers per period reach the driver, which solves
 the small system.
 
 Fits: unpenalised logit (Wald tests), Poisson, NB2 with the dispersion
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from panelmill.operators import linalg
 from panelmill.operators.distributions import normal_two_sided, student_t_two_sided
+from panelmill.sources.workspace import materialize, run_dir
 
 # Dispersion below which the NB2 optimum is taken to be the Poisson limit.
 ALPHA_FLOOR = 1e-8
@@ -83,8 +85,18 @@ class Fit:
         return spark.createDataFrame(rows, T.StructType(fields))
 
 
+def count_equal(design: DataFrame, spec: DesignSpec, target: str) -> DataFrame:
+    """Distinct design rows with their number, ``equal_rows``; written once, as every
+    step of a fit reads them. Counted rows are returned as they are."""
+    if "equal_rows" in design.columns:
+        return design
+    columns = [*(["pidx"] if spec.n_periods else []), *(f"z{i}" for i in range(spec.n_indicators)), target]
+    counted = design.groupBy(*columns).agg(F.count("*").alias("equal_rows"))
+    return materialize(counted, run_dir(design.sparkSession, "equal_rows"))
+
+
 class PeriodSums:
-    """Sums over all rows, gathered per period in one pass.
+    """Sums over all rows, gathered per period in one pass over counted rows.
 
     ``scalars`` are summed; each of ``vectors`` gives X'v, ``weight`` gives
     X'diag(w)X, for the design X that the spec describes.
@@ -95,7 +107,8 @@ class PeriodSums:
         z = [f"z{i}" for i in range(k)]
         weights = {**vectors, **({} if weight is None else {"_w": weight})}
         period = F.col("pidx") if spec.n_periods else F.lit(-1).alias("pidx")
-        rows = design.select(period, *z, *(c.alias(f"s_{n}") for n, c in scalars.items()), *(c.alias(f"v_{n}") for n, c in weights.items()))
+        named = {**{f"s_{n}": c for n, c in scalars.items()}, **{f"v_{n}": c for n, c in weights.items()}}
+        rows = design.select(period, *z, *((c * F.col("equal_rows")).alias(n) for n, c in named.items()))
         sums = [f"sum(s_{n})" for n in scalars]
         sums += [f"sum(v_{n}{f' * {c}' if c else ''})" for n in weights for c in ["", *z]]
         if weight is not None:
@@ -152,7 +165,7 @@ def _logit_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[n
 
 def _count_histogram(design: DataFrame, target: str) -> dict[int, int]:
     """How many rows have each count; one entry per distinct count."""
-    return {int(row[0]): row[1] for row in design.groupBy(target).count().collect()}
+    return {int(row[0]): row[1] for row in design.groupBy(target).agg(F.sum("equal_rows")).collect()}
 
 
 def _poisson_sums(design: DataFrame, spec: DesignSpec, target: str) -> Callable[[np.ndarray], Evaluation]:
@@ -210,6 +223,7 @@ def fit_logit(
     Reports converged = False when the maximum does not exist (known or found
     separation) or the iteration cap is reached. A target outside 0/1 is an error.
     """
+    design = count_equal(design, spec, target)
     if not design.where(~F.col(target).isin(0, 1)).isEmpty():
         raise ValueError(f"{target} has values outside 0/1")
     beta, ll, h, converged, it = _newton(_logit_sums(design, spec, target), np.zeros(spec.p), max_iter, tol)
@@ -227,8 +241,9 @@ def fit_clustered_logit(design: DataFrame, spec: DesignSpec, target: str, cluste
     plain standard errors. Without a unique maximum every figure is NaN.
     """
     nothing = np.full(spec.p, np.nan)
-    fit = fit_logit(design, spec, target, n)
-    _, _, h = _logit_sums(design, spec, target)(fit.estimate)
+    counted = count_equal(design, spec, target)
+    fit = fit_logit(counted, spec, target, n)
+    _, _, h = _logit_sums(counted, spec, target)(fit.estimate)
     scale = np.sqrt(np.diag(h))
     if not fit.converged or not np.all(scale > 0) or np.linalg.matrix_rank(h / np.outer(scale, scale), hermitian=True) < spec.p:
         return Fit("logit", spec.terms, nothing, nothing, nothing, nothing, False, n, extra={"model_error": nothing})
@@ -248,7 +263,8 @@ def fit_poisson(
     design: DataFrame, spec: DesignSpec, target: str, n: int, max_iter: int = MAX_ITERATIONS, tol: float = 1e-8, separated: bool = False
 ) -> Fit:
     """Poisson regression by Newton's method; unconverged when a dummy's rows all count 0."""
-    y_mean = design.agg(F.avg(target)).first()[0]
+    design = count_equal(design, spec, target)
+    y_mean = design.agg(F.sum(F.col(target) * F.col("equal_rows")) / F.sum("equal_rows")).first()[0]
     start = np.zeros(spec.p)
     start[0] = math.log(max(y_mean or 0.0, 1e-8))
     beta, ll, h, converged, it = _newton(_poisson_sums(design, spec, target), start, max_iter, tol)
@@ -305,6 +321,7 @@ def fit_negative_binomial(
     is the Poisson limit and alpha is 0. Otherwise Newton steps run on
     (b, log alpha); standard errors come from the information over (b, alpha).
     """
+    design = count_equal(design, spec, target)
     pois = fit_poisson(design, spec, target, n, max_iter, tol, separated=separated)
     p, nan = spec.p, float("nan")
 
@@ -319,7 +336,8 @@ def fit_negative_binomial(
     if not pois.converged:
         return result(np.append(pois.estimate, nan), np.full(p + 1, nan), False, None, pois.iterations)
     mu = F.exp(_linear_predictor_expr(pois.estimate, spec))
-    excess, squares = design.agg(F.sum((F.col(target) - mu) ** 2 - F.col(target)), F.sum(mu**2)).first()
+    rows = F.col("equal_rows")
+    excess, squares = design.agg(F.sum(rows * ((F.col(target) - mu) ** 2 - F.col(target))), F.sum(rows * mu**2)).first()
     if excess is None or excess <= 0:
         return poisson_limit()
     in_alpha = _nb2_sums(design, spec, target)
@@ -349,13 +367,14 @@ def fit_ols(design: DataFrame, spec: DesignSpec, target: str) -> Fit:
     One pass gathers X'X and X'y; the pseudo-inverse gives the estimates; a
     second pass gathers the residual and total sums of squares exactly.
     """
-    y = F.col(target).cast("double")
+    design = count_equal(design, spec, target)
+    rows, y = F.col("equal_rows"), F.col(target).cast("double")
     s = PeriodSums(design, spec, {"n": F.lit(1.0), "y": y}, {"xy": y}, F.lit(1.0))
     n = round(s.scalar["n"])
     pinv, rank = linalg.pinv_rank(s.matrix)
     beta = pinv @ s.vector["xy"]
     ybar = s.scalar["y"] / n if n else float("nan")
-    rss, tss = design.agg(F.sum((y - _linear_predictor_expr(beta, spec)) ** 2), F.sum((y - ybar) ** 2)).first()
+    rss, tss = design.agg(F.sum(rows * (y - _linear_predictor_expr(beta, spec)) ** 2), F.sum(rows * (y - ybar) ** 2)).first()
     dof = n - rank
     s2 = rss / dof if dof > 0 else float("nan")
     d = np.diag(pinv)
@@ -407,7 +426,7 @@ def fit_logit_l1(design: DataFrame, spec: DesignSpec, target: str, n: int, max_i
 
     One pass over the rows per step; the penalised quadratic is solved on the driver.
     """
-    evaluate = _logit_sums(design, spec, target)
+    evaluate = _logit_sums(count_equal(design, spec, target), spec, target)
     beta = np.zeros(spec.p)
     ll, g, h = evaluate(beta)
     converged, it = False, 0

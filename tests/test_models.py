@@ -143,3 +143,9 @@ def test_clustered_errors_closed_form(spark):
     assert fit.p_value[1] == pytest.approx(0.186410, abs=1e-6)
     one = models.fit_clustered_logit(design.replace(["B", "C", "D"], "A", "area"), SPEC, "y", "area", 8)
     assert math.isnan(one.std_error[1]) and one.estimate[1] == pytest.approx(2.197225, abs=1e-6)
+
+
+def test_fits_read_each_distinct_row_once(spark):
+    rows = spark.createDataFrame([(0, 0.5, 1, tool) for tool in range(20)] + [(0, 0.5, 0, 20), (-1, 0.5, 1, 21)], "pidx int, z0 double, y long, tool int")
+    counted = models.count_equal(rows, models.DesignSpec(["const", "x", "year_b"], 1, 1), "y")
+    assert sorted(map(tuple, counted.select("pidx", "z0", "y", "equal_rows").collect())) == [(-1, 0.5, 1, 1), (0, 0.5, 0, 1), (0, 0.5, 1, 20)]
