@@ -55,16 +55,16 @@ def action_panels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Quarterly counts of both directions in one table, written as CSV.
 
     Each sheet is aggregated on its own plan and the two are unioned with a
-    direction label; the result is materialised once and the CSV is written
-    from that copy, so the aggregation runs once.
+    direction label. The counts are written once, one row per area and quarter;
+    the CSV and the result read them from there, so the aggregation runs once.
     """
     parts = []
     for name, (suffix, direction) in DIRECTIONS.items():
-        q = quarterly_from_sheet(read_table(spark, data_dir, name), suffix)
-        parts.append(q.withColumn("direction", F.lit(direction)))
-    both = parts[0].unionByName(parts[1])
+        sheet = read_table(spark, data_dir, name)
+        quality.require_sheet(sheet)
+        parts.append(aggregate.quarterly_counts(sheet, suffix).withColumn("direction", F.lit(direction)))
     out = output_dir or run_dir(spark, "action_panels")
-    result = materialize(both, os.path.join(out, "parquet"))
+    result = aggregate.expand_tools(materialize(parts[0].unionByName(parts[1]), os.path.join(out, "quarterly_counts")))
     write_csv(result, os.path.join(out, "quarterly_actions_csv"))
     return result
 
