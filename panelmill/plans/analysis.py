@@ -6,8 +6,8 @@ screens for class separation, and fits a logit of the tightening indicator
 and count models of the number of tightening actions, all on the same
 design (intercept, indicator z-scores and one dummy per quarter).
 
-Tables that several later steps read (the analysis table, the complete
-rows and the compact design) are written once under the job's workspace
+Tables that several later steps read (the joined panel, the complete
+rows) are written once under the job's workspace
 and read back, which bounds lineage and lets retries restart from files.
 """
 
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.functions.text import significance_stars
-from panelmill.operators import clean, evaluate, features, joins, models, quality
-from panelmill.plans.panel import _unscoped
+from panelmill.operators import aggregate, clean, evaluate, features, models, quality
+from panelmill.plans.panel import scoped_area_quarters
 from panelmill.plans.presets import AnalysisSpec
-from panelmill.sources.tables import read_table
 from panelmill.sources.workspace import materialize, run_dir
 
 SPEC = AnalysisSpec()
@@ -54,13 +53,11 @@ def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec
     """The analysis table over the landed inputs.
 
     The area-size filter reads its input twice (row counts per area, then
-    the rows); the renamed, period-filtered panel is written once under the
-    workspace so that the panel is not built twice.
+    the rows), so the joined panel is written once under the workspace, with
+    one row per area and quarter.
     """
-    scoped = joins.scope_and_enrich(_unscoped(spark, data_dir, spec.sheet), read_table(spark, data_dir, "country_scope"))
-    ws = run_dir(spark, "analysis_input")
-    ranged = materialize(_renamed_in_range(scoped, spec), ws)
-    return _sized_and_complete_enough(ranged, spec)
+    by_quarter = materialize(scoped_area_quarters(spark, data_dir, spec.sheet), run_dir(spark, "analysis_input"))
+    return analysis_table_from_panel(aggregate.expand_tools(by_quarter), spec)
 
 
 def analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -156,7 +153,7 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 
 
 def prepare_table(table: DataFrame, spec: AnalysisSpec, ws: str) -> Modelling:
-    """Clean, standardise, prune and screen; write the complete rows and the compact design."""
+    """Clean, standardise, prune and screen; write the complete rows, which the design is read from."""
     rows = materialize(complete_rows(table, spec), os.path.join(ws, "rows"))
     indicators = list(spec.indicators)
     summary = features.summarise(rows, indicators, spec.binary_target)
@@ -167,12 +164,9 @@ def prepare_table(table: DataFrame, spec: AnalysisSpec, ws: str) -> Modelling:
     pruning = features.prune_collinear(summary.correlations, indicators, spec.correlation_threshold)
     kept = [r[0] for r in pruning if r[2]]
     screen = features.screen_terms(rows, indicators, kept, spec.binary_target, spec.period, summary)
-    design = materialize(
-        features.design_columns(standardized, screen, spec.period).select(
-            spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
-            *features.z_columns(len(screen.indicators)), "pidx",
-        ),
-        os.path.join(ws, "design"),
+    design = features.design_columns(standardized, screen, spec.period).select(
+        spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
+        *features.z_columns(len(screen.indicators)), "pidx",
     )
     dspec = models.DesignSpec(screen.terms, len(screen.indicators), len(screen.periods))
     return Modelling(table.sparkSession, spec, table, standardized, pruning, screen, design, dspec, summary.n, summary.ones)

@@ -2,7 +2,9 @@
 
 Quarterly tightening counts get the same-quarter indicators of all seven
 feeds (left join, never changing the row count), then the panel is
-restricted to the areas in scope and enriched with their attributes.
+restricted to the areas in scope and enriched with their attributes. All of
+this depends on area and quarter alone, so it is joined to one row per area and
+quarter, and only then does every tool get a row of its own.
 """
 
 from __future__ import annotations
@@ -11,8 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.operators import feeds, joins, quality
-from panelmill.plans.actions import DIRECTIONS, quarterly_from_sheet
+from panelmill.operators import aggregate, feeds, joins, quality
+from panelmill.plans.actions import DIRECTIONS
 from panelmill.plans.feeds import manifest_feeds, normalise_collection
 from panelmill.sources.sinks import write_csv
 from panelmill.sources.tables import FEED_NAMES, read_table
@@ -34,12 +36,20 @@ def feed_indicators(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: feeds.NORMALISERS[n](read_table(spark, data_dir, n)) for n in FEED_NAMES}
 
 
-def unscoped_panel(actions: DataFrame, indicators: DataFrame) -> DataFrame:
-    return joins.attach_indicators(actions, indicators, ["country_code", "year_quarter"]).select(
-        *actions.columns, *[c for c in indicators.columns if c not in ("country_code", "year_quarter")]
+def with_indicators(counts: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Quarterly counts (see ``aggregate.quarterly_counts``) with same-quarter indicators."""
+    return joins.attach_indicators(counts, indicators, ["country_code", "year_quarter"]).select(
+        *counts.columns, *[c for c in indicators.columns if c not in ("country_code", "year_quarter")]
     )
 
 
+def counts_from_sheet(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
+    """Validated quarterly counts of one sheet, a row per area and quarter."""
+    rows = read_table(spark, data_dir, sheet)
+    quality.require_sheet(rows)
+    return aggregate.quarterly_counts(rows, DIRECTIONS[sheet][0])
+
+
 def merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 indicator series of the seven feeds, merged by area and quarter."""
     return merge_indicators(feed_indicators(spark, data_dir))
@@ -48,20 +58,27 @@ def merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The unscoped panel: quarterly tightening rows with same-quarter
     indicators; written as Parquet, replacing earlier output."""
-    actions = quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T")
-    panel = unscoped_panel(actions, merged_indicators(spark, data_dir))
     out = output_dir or run_dir(spark, "unscoped_panel")
-    return materialize(panel, out)
+    return materialize(aggregate.expand_tools(area_quarters(spark, data_dir)), out)
+
+
+def area_quarters(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
+    """The unscoped panel before its tools get rows of their own."""
+    return with_indicators(counts_from_sheet(spark, data_dir, sheet), merged_indicators(spark, data_dir))
 
 
-def _unscoped(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
-    actions = quarterly_from_sheet(read_table(spark, data_dir, sheet), DIRECTIONS[sheet][0])
-    return unscoped_panel(actions, merged_indicators(spark, data_dir))
+def scoped_area_quarters(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
+    """The scoped panel before its tools get rows of their own."""
+    return joins.scope_and_enrich(area_quarters(spark, data_dir, sheet), read_table(spark, data_dir, "country_scope"))
+
+
+def _unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aggregate.expand_tools(area_quarters(spark, data_dir))
 
 
 def scoped_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel of the areas in scope, with name, income class, region and memberships."""
-    return joins.scope_and_enrich(_unscoped(spark, data_dir), read_table(spark, data_dir, "country_scope"))
+    return aggregate.expand_tools(scoped_area_quarters(spark, data_dir))
 
 
 def distinct_scoped_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,21 +118,19 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     lineage for recovery.
     """
     out = output_dir or run_dir(spark, "build_panel")
-    actions = materialize(
-        quarterly_from_sheet(read_table(spark, data_dir, "tightening_sheet"), "_T"),
-        os.path.join(out, "quarterly_actions"),
-    )
+    counts = materialize(counts_from_sheet(spark, data_dir), os.path.join(out, "quarterly_counts"))
+    aggregate.expand_tools(counts).write.mode("overwrite").parquet(os.path.join(out, "quarterly_actions"))
     loaded = normalise_collection(manifest_feeds(spark, data_dir))
     # A feed that did not load keeps its columns, empty.
     normalised = {n: loaded[n] if n in loaded else df.limit(0) for n, df in feed_indicators(spark, data_dir).items()}
     saved = {n: materialize(df, os.path.join(out, "feeds", n)) for n, df in normalised.items()}
-    panel = materialize(unscoped_panel(actions, merge_indicators(saved)), os.path.join(out, "unscoped_panel"))
+    by_quarter = materialize(with_indicators(counts, merge_indicators(saved)), os.path.join(out, "area_quarters"))
+    panel = materialize(aggregate.expand_tools(by_quarter), os.path.join(out, "unscoped_panel"))
     quality.missing_summary(panel).write.mode("overwrite").parquet(os.path.join(out, "profile", "missing_summary"))
     quality.coverage_by(panel, "year_quarter").write.mode("overwrite").parquet(os.path.join(out, "profile", "coverage_by_period"))
     quality.coverage_by(panel, "country").write.mode("overwrite").parquet(os.path.join(out, "profile", "coverage_by_area"))
-    scoped = materialize(
-        joins.scope_and_enrich(panel, read_table(spark, data_dir, "country_scope")), os.path.join(out, "scoped_panel")
-    )
+    in_scope = joins.scope_and_enrich(by_quarter, read_table(spark, data_dir, "country_scope"))
+    scoped = materialize(aggregate.expand_tools(in_scope), os.path.join(out, "scoped_panel"))
     write_csv(scoped, os.path.join(out, "scoped_panel_csv"), bom=bom)
     return scoped
 

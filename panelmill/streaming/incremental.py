@@ -9,7 +9,7 @@ A change of the scope table rebuilds the whole panel.
 
 The state folder holds four tables:
 
-- ``panel``: panel rows by version and quarter;
+- ``panel``: the panel by version and quarter, one row per area that lists its tools;
 - ``keys``: the keys each version recomputed. A quarter's current rows are those
   of the latest version that touched it;
 - ``files``: the landed files as each version saw them;
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.periods import quarter_label, year_month_to_quarter
 from panelmill.operators import aggregate, feeds, joins, quality
-from panelmill.plans.panel import merge_indicators, unscoped_panel
+from panelmill.plans.panel import merge_indicators, with_indicators
 from panelmill.sources.tables import FEED_NAMES
 from panelmill.sources.workspace import input_key, workspace_dir
 
@@ -89,8 +89,8 @@ def _restrict(name: str, rows: DataFrame, touched: DataFrame) -> DataFrame:
 
 def _build_scoped(inputs: dict[str, DataFrame]) -> DataFrame:
     normalised = {n: feeds.NORMALISERS[n](inputs[n]) for n in FEED_NAMES}
-    panel = unscoped_panel(aggregate.quarterly_actions_wide(inputs[SHEET], suffix="_T"), merge_indicators(normalised))
-    return joins.scope_and_enrich(panel, inputs[SCOPE])
+    by_quarter = with_indicators(aggregate.quarterly_counts(inputs[SHEET]), merge_indicators(normalised))
+    return joins.scope_and_enrich(by_quarter, inputs[SCOPE])
 
 
 class PanelState:
@@ -151,7 +151,7 @@ def refresh_panel(spark: SparkSession, landing_dir: str, state_dir: str) -> Data
     for r in files.where(F.col("since") == version).select("input", "path").collect():
         new.setdefault(r["input"], []).append(r["path"])
     if not new and not gone:
-        return state.panel()
+        return aggregate.expand_tools(state.panel())
 
     nothing = spark.createDataFrame([], ", ".join(f"{c} string" for c in _FEED_COLUMNS))
     inputs = {n: spark.read.parquet(os.path.join(landing_dir, f"{n}.parquet*")) if n in landed else nothing for n in INPUTS}
@@ -178,7 +178,7 @@ def refresh_panel(spark: SparkSession, landing_dir: str, state_dir: str) -> Data
     by_quarter = result.withColumn("quarter", _quarter_key(F.col("year_quarter"))).repartition("quarter")
     state.write("panel", version, by_quarter, "quarter")
     state.commit(version, version if whole else state.base)
-    return state.panel()
+    return aggregate.expand_tools(state.panel())
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
