@@ -111,7 +111,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Steps: validate and aggregate the tightening sheet; load the manifest's
     feeds and normalise them; merge; attach to the actions; profile the
-    unscoped panel; scope and enrich; write the scoped panel as headed CSV.
+    unscoped panel; scope and enrich; write the scoped panel as headed CSV, compressed with gzip.
     Every output is written with overwrite, so a rerun (also after a stop
     part-way) leaves the same files as a single run. Intermediate tables are
     materialised once and the later stages read them back, which also cuts
@@ -131,7 +131,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     quality.coverage_by(panel, "country").write.mode("overwrite").parquet(os.path.join(out, "profile", "coverage_by_area"))
     in_scope = joins.scope_and_enrich(by_quarter, read_table(spark, data_dir, "country_scope"))
     scoped = materialize(aggregate.expand_tools(in_scope), os.path.join(out, "scoped_panel"))
-    write_csv(scoped, os.path.join(out, "scoped_panel_csv"), bom=bom)
+    write_csv(scoped, os.path.join(out, "scoped_panel_csv"), bom=bom, packed=True)
     return scoped
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,20 @@ def test_build_panel_outputs_round_trip(spark, small_dir, scratch):
     again = panel.build_panel(spark, small_dir, output_dir=scratch, bom=True)
     assert again.count() == n
     assert scan_csv(spark, f"{scratch}/scoped_panel_csv", schema).count() == n
+
+
+def test_indicators_are_joined_once_per_area_and_quarter(spark, small_dir):
+    keys = [k for k in panel.ACTION_KEYS if k != "mapp_tool"]
+    assert panel.scoped_area_quarters(spark, small_dir).count() == panel.scoped_panel(spark, small_dir).select(*keys).distinct().count()
+
+
+def test_written_panel_is_compressed(spark, small_dir, scratch):
+    panel.build_panel(spark, small_dir, output_dir=scratch)
+    files = [name for name in os.listdir(f"{scratch}/scoped_panel_csv") if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+
+
+def test_action_panels_store_a_row_per_area_and_quarter(spark, small_dir, scratch):
+    found = actions.action_panels(spark, small_dir, output_dir=scratch)
+    stored = spark.read.parquet(f"{scratch}/quarterly_counts")
+    assert stored.count() == found.drop("mapp_tool", "obs_agg", "obs_bin").distinct().count() < found.count()
