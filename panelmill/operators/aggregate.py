@@ -81,10 +81,10 @@ def union_by_name(frames: dict[str, DataFrame], source_col: str = "source") -> D
 def quarterly_counts(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SUM_17", ids: Sequence[str] | None = None) -> DataFrame:
     """Quarterly action counts, one row per area and quarter.
 
-    ``tools`` lists (mapp_tool, obs_agg, obs_bin) for every tool. The sheet is summed
-    while its rows are wide, so the aggregate handles one row per sheet row instead of
-    one per sheet row and tool. Whatever depends on area and quarter alone is best
-    joined to this table before ``expand_tools`` makes a row of every tool.
+    ``tools`` holds three lists with an entry per tool: mapp_tool, obs_agg and obs_bin.
+    The sheet is summed while its rows are wide, so the aggregate handles one row per
+    sheet row instead of one per sheet row and tool. Whatever depends on area and quarter
+    alone is best joined to this table before ``expand_tools`` makes a row of every tool.
     """
     ids = list(ids or SHEET_IDS)
     require_columns(sheet, ids, "action sheet")
@@ -98,20 +98,24 @@ def quarterly_counts(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SU
         F.coalesce(F.col("EMDE").cast("long"), F.lit(0)).alias("emerging"),
         F.col("Year").cast("long").alias("year"),
         quarter_label("Year", "Month").alias("year_quarter"),
-        *[parse_count(c).alias(f"t{i}") for i, c in enumerate(tools)],
+        # Parsed as one list: the code for dozens of columns in a row is too long to be compiled.
+        F.transform(F.array(*[F.col(f"`{c}`").cast("string") for c in tools]), lambda cell: parse_count(cell)).alias("counts"),
     )
-    counts = [
-        F.struct(F.lit(strip_marker(c, suffix)).alias("mapp_tool"), F.sum(f"t{i}").alias("obs_agg"), F.max(f"t{i}").alias("obs_bin"))
-        for i, c in enumerate(tools)
-    ]
-    return keyed.groupBy(*[k for k in QUARTERLY_KEYS if k != "mapp_tool"]).agg(F.array(*counts).alias("tools"))
+    counts = [F.get("counts", F.lit(i)) for i in range(len(tools))]
+    lists = F.struct(
+        F.array(*[F.lit(strip_marker(c, suffix)) for c in tools]).alias("mapp_tool"),
+        F.array(*map(F.sum, counts)).alias("obs_agg"),
+        F.array(*map(F.max, counts)).alias("obs_bin"),
+    )
+    return keyed.groupBy(*[k for k in QUARTERLY_KEYS if k != "mapp_tool"]).agg(lists.alias("tools"))
 
 
 def expand_tools(by_quarter: DataFrame) -> DataFrame:
     """One row per area, quarter and tool from a table with ``tools``; its columns
     beyond those of ``quarterly_counts`` follow the counts."""
     others = [c for c in by_quarter.columns if c not in (*QUARTERLY_KEYS, "tools")]
-    return by_quarter.select("*", F.explode("tools").alias("tool")).select(
+    tool = F.explode(F.arrays_zip("tools.mapp_tool", "tools.obs_agg", "tools.obs_bin"))
+    return by_quarter.select("*", tool.alias("tool")).select(
         *[F.col("tool.mapp_tool") if k == "mapp_tool" else F.col(k) for k in QUARTERLY_KEYS], "tool.obs_agg", "tool.obs_bin", *others
     )
 

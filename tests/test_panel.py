@@ -1,9 +1,12 @@
+import contextlib
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelmill.operators import clean
+from panelmill.operators import aggregate, clean
 from panelmill.plans import actions, analysis, panel
 from panelmill.sources.tables import read_table
 from tests.helpers import duck, rows_of_spark, rows_of_sql
@@ -93,3 +96,27 @@ def test_action_panels_store_a_row_per_area_and_quarter(spark, small_dir, scratc
     found = actions.action_panels(spark, small_dir, output_dir=scratch)
     stored = spark.read.parquet(f"{scratch}/quarterly_counts")
     assert stored.count() == found.drop("mapp_tool", "obs_agg", "obs_bin").distinct().count() < found.count()
+
+
+def _explained(df, mode=None):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(mode)
+    return text.getvalue()
+
+
+def test_counting_dozens_of_tools_runs_compiled(spark):
+    ids = "'Aland' Country, 'AA' iso2, 'AAA' iso3, 1 ifscode, 1 AE, 0 EMDE, 2020 Year, id Month"
+    sheet = spark.range(1, 4).selectExpr(*ids.split(", "), *(f"cast(id - 2 as string) t{i}_T" for i in range(30)))
+    counts = aggregate.quarterly_counts(sheet)
+    # Adaptive plans show no code before they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = _explained(counts, "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # The JVM never compiles a method of more than 8,000 bytes.
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+    rows = aggregate.expand_tools(counts).select("mapp_tool", "obs_agg", "obs_bin").collect()
+    assert sorted(map(tuple, rows)) == sorted((f"t{i}", 0, 1) for i in range(30))
