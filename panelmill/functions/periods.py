@@ -65,10 +65,8 @@ def period_start(period) -> Column:
 def quarter_ordinal(label) -> Column:
     """'YYYY-Qn' or 'YYYYQn' to year * 4 + n - 1; NULL for other text."""
     s = _col(label)
-    m = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 0)
-    y = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 1)
-    q = F.regexp_extract(s, r"^([0-9]{4})-?Q([1-4])$", 2)
-    return F.when(m != "", y.try_cast("int") * 4 + q.try_cast("int") - 1)
+    year, quarter = F.substring(s, 1, 4), F.substring_index(s, "Q", -1)
+    return F.when(s.rlike(r"^[0-9]{4}-?Q[1-4]$"), year.try_cast("int") * 4 + quarter.try_cast("int") - 1)
 
 
 def ordinal_of(label: str) -> int:

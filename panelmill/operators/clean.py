@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.periods import ordinal_of, quarter_ordinal
@@ -38,8 +38,9 @@ def filter_period_range(df: DataFrame, period: str, start: str | None, end: str
     return df
 
 
-def filter_min_group_size(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keep groups with at least ``min_rows`` rows (not distinct periods).
+def filter_min_group_size(df: DataFrame, key: str, min_rows: int, stands_for: Column | None = None) -> DataFrame:
+    """Keep groups with at least ``min_rows`` rows (not distinct periods); a row
+    that ``stands_for`` several counts as that many.
 
     Row counts per key come from a partially aggregated group-by (so a hot
     key costs one small partial per task), and the qualifying keys, one row
@@ -48,7 +49,8 @@ def filter_min_group_size(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     """
     if min_rows <= 0:
         return df
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") >= min_rows)
+    size = F.count(F.lit(1)) if stands_for is None else F.sum(stands_for)
+    counts = df.groupBy(key).agg(size.alias("__rows")).where(F.col("__rows") >= min_rows)
     return df.join(counts.select(key), key, "left_semi").select(*df.columns)
 
 
@@ -62,8 +64,15 @@ def filter_row_missing_ratio(df: DataFrame, max_ratio: float, columns: Sequence[
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Listwise deletion over the given columns."""
-    return df.na.drop(how="any", subset=list(columns))
+    """Listwise deletion over the given columns; NaN counts as missing.
+
+    Each column has a condition of its own, so that Spark can apply those that do not
+    depend on a later step, such as tools getting rows, before that step.
+    """
+    types = dict(df.dtypes)
+    for c in columns:
+        df = df.where(F.col(c).isNotNull() & ~F.isnan(c) if types[c] in ("double", "float") else F.col(c).isNotNull())
+    return df
 
 
 def project_rename(df: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:

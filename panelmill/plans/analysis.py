@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.text import significance_stars
 from panelmill.operators import aggregate, clean, evaluate, features, models, quality
-from panelmill.plans.panel import scoped_area_quarters
+from panelmill.plans.panel import ACTION_KEYS, scoped_area_quarters
 from panelmill.plans.presets import AnalysisSpec
 from panelmill.sources.workspace import materialize, run_dir
 
@@ -31,22 +31,24 @@ SPEC = AnalysisSpec()
 _INT_COLUMNS = {"advanced_economy", "emerging_economy"}
 
 
-def _renamed_in_range(scoped: DataFrame, spec: AnalysisSpec) -> DataFrame:
+def _renamed(scoped: DataFrame, spec: AnalysisSpec) -> DataFrame:
     renamed = clean.rename_if_present(scoped, spec.renames)
     selected, _ = clean.select_present(renamed, spec.columns)
-    selected = selected.select(*[F.col(c).cast("int").alias(c) if c in _INT_COLUMNS else F.col(c) for c in selected.columns])
-    return clean.filter_period_range(selected, spec.period, spec.start_period, spec.end_period)
+    return selected.select(*[F.col(c).cast("int").alias(c) if c in _INT_COLUMNS else F.col(c) for c in selected.columns])
 
 
-def _sized_and_complete_enough(ranged: DataFrame, spec: AnalysisSpec) -> DataFrame:
-    sized = clean.filter_min_group_size(ranged, spec.area, spec.min_rows_per_area)
-    return clean.filter_row_missing_ratio(sized, spec.max_missing_ratio)
+def analysis_table_from_quarters(by_quarter: DataFrame, spec: AnalysisSpec = SPEC) -> DataFrame:
+    """Filter the scoped panel by period range (as quarters), then by areas with enough
+    rows; rename, keep the specification's columns and drop rows with many NULLs.
 
-
-def analysis_table_from_panel(scoped: DataFrame, spec: AnalysisSpec = SPEC) -> DataFrame:
-    """Rename, keep the specification's columns, then filter in order: period
-    range (as quarters), areas with enough rows, rows with few NULLs."""
-    return _sized_and_complete_enough(_renamed_in_range(scoped, spec), spec)
+    ``by_quarter`` has one row per area and quarter. Tools get rows of their own after
+    the first two filters, which do not depend on them.
+    """
+    panel_name = {v: k for k, v in spec.renames.items()}
+    area, period = (panel_name.get(c, c) for c in (spec.area, spec.period))
+    ranged = clean.filter_period_range(by_quarter, period, spec.start_period, spec.end_period)
+    sized = clean.filter_min_group_size(ranged, area, spec.min_rows_per_area, F.size("tools.mapp_tool"))
+    return clean.filter_row_missing_ratio(_renamed(aggregate.expand_tools(sized), spec), spec.max_missing_ratio)
 
 
 def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -54,10 +56,13 @@ def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec
 
     The area-size filter reads its input twice (row counts per area, then
     the rows), so the joined panel is written once under the workspace, with
-    one row per area and quarter.
+    one row per area and quarter. Indicators outside the specification are left out
+    before the joins.
     """
-    by_quarter = materialize(scoped_area_quarters(spark, data_dir, spec.sheet), run_dir(spark, "analysis_input"))
-    return analysis_table_from_panel(aggregate.expand_tools(by_quarter), spec)
+    panel = scoped_area_quarters(spark, data_dir, spec.sheet)
+    used = [c for c in panel.columns if c in (*ACTION_KEYS, "tools") or spec.renames.get(c, c) in spec.columns]
+    by_quarter = materialize(panel.select(*used), run_dir(spark, "analysis_input"))
+    return analysis_table_from_quarters(by_quarter, spec)
 
 
 def analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:

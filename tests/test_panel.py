@@ -120,3 +120,16 @@ def test_counting_dozens_of_tools_runs_compiled(spark):
     assert sizes and max(sizes) <= 8000
     rows = aggregate.expand_tools(counts).select("mapp_tool", "obs_agg", "obs_bin").collect()
     assert sorted(map(tuple, rows)) == sorted((f"t{i}", 0, 1) for i in range(30))
+
+
+def test_analysis_joins_only_the_indicators_it_uses(spark, small_dir):
+    table = analysis.build_analysis_table(spark, small_dir)
+    stored = spark.read.parquet(os.path.dirname(table.inputFiles()[0])).columns
+    found = {analysis.SPEC.renames[c] for c in stored if c in analysis.SPEC.renames}
+    assert found >= set(analysis.SPEC.indicators)
+    assert not {"credit_gap_actual", "effective_exchange_rate_nominal"} & set(stored)
+
+
+def test_incomplete_rows_hold_null_or_nan(spark):
+    df = spark.createDataFrame([(1.0, "a"), (None, "a"), (float("nan"), "a"), (2.0, None)], "x double, y string")
+    assert [tuple(r) for r in clean.drop_incomplete(df, ["x", "y"]).collect()] == [(1.0, "a")]
