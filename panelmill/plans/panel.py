@@ -102,8 +102,14 @@ def coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing cell of the unscoped panel, by row keys and column."""
-    return quality.missingness_map(_unscoped(spark, data_dir), ACTION_KEYS)
+    """Every missing cell of the unscoped panel, by row keys and column.
+
+    The tools of an area and quarter miss the same cells, as their own names and counts
+    are never missing. So cells are looked up once per area and quarter.
+    """
+    by_quarter = area_quarters(spark, data_dir)
+    keys = [c for c in ACTION_KEYS if c != "mapp_tool"]
+    return aggregate.expand_tools(quality.missingness_map(by_quarter, [*keys, "tools"])).select(*ACTION_KEYS, "column_name")
 
 
 def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, bom: bool = True) -> DataFrame:

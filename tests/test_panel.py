@@ -133,3 +133,8 @@ def test_analysis_joins_only_the_indicators_it_uses(spark, small_dir):
 def test_incomplete_rows_hold_null_or_nan(spark):
     df = spark.createDataFrame([(1.0, "a"), (None, "a"), (float("nan"), "a"), (2.0, None)], "x double, y string")
     assert [tuple(r) for r in clean.drop_incomplete(df, ["x", "y"]).collect()] == [(1.0, "a")]
+
+
+def test_missing_cells_are_looked_up_before_tools_get_rows(spark, small_dir):
+    plan = _explained(panel.missingness_map(spark, small_dir))
+    assert re.findall(r"Generate explode\((\w+)", plan)[0] == "arrays_zip"
