@@ -29,8 +29,15 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 def _sql_decimal(name: str) -> str:
     t = f"trim(BOTH '{_WHITE_SPACE}' FROM `{name}`)"
+    # Most text starts with a sign, point or digit and ends with a digit. There the cast reads no
+    # other spelling than a decimal number but hexadecimal ones, so comparisons are enough.
+    usual = (
+        f"`{name}` >= '+' AND `{name}` < ':' AND substr(`{name}`, -1) BETWEEN '0' AND '9' "
+        f"AND NOT contains(`{name}`, 'x') AND NOT contains(`{name}`, 'X')"
+    )
     return (
-        f"CASE WHEN length(translate({t}, '{_NUMBER_CHARS}', '')) = 0 AND length({t}) > 0 "
+        f"CASE WHEN {usual} THEN try_cast(`{name}` AS DOUBLE) "
+        f"WHEN length(translate({t}, '{_NUMBER_CHARS}', '')) = 0 AND length({t}) > 0 "
         f"THEN try_cast({t} AS DOUBLE) END"
     )
 

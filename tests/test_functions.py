@@ -24,6 +24,16 @@ def test_parse_decimal_rejects_dirty_and_java_forms(spark):
     assert got == [1.9, None, None, None, None, -1.9, 1000.0, None, None, 0.5, 1.0, None, None, 2.0, None, None]
 
 
+def test_parse_decimal_takes_common_text_without_trimming(spark):
+    values = ["0x1p3", "-0X1P3", "12\x00", "\x0112", "1,5", "-0.25", "7 ", "\t8", "2D", "1 2", "/1", "1e400"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    parsed = df.select(parse_decimal("s").alias("v"))
+    assert [r[0] for r in parsed.collect()] == [None, None, None, None, None, -0.25, 7.0, 8.0, None, None, None, float("inf")]
+    # The first branch holds for most text and neither trims nor translates it.
+    branch = parsed._jdf.queryExecution().optimizedPlan().toString().split(" THEN ")[0]
+    assert "trim" not in branch and "translate" not in branch
+
+
 def test_parse_count_truncates_toward_zero(spark):
     df = spark.createDataFrame([("1.9",), ("-1.9",), ("NaN",), ("",), ("1.0",), (None,)], "s string")
     assert [r[0] for r in df.select(parse_count("s")).collect()] == [1, -1, 0, 0, 1, 0]
@@ -43,6 +53,9 @@ def test_month_and_quarter_labels(spark):
 def test_year_month_and_ordinals(spark):
     df = spark.createDataFrame([("2021-01",), ("2021-12",), ("2021-01-05",), ("2021",)], "p string")
     assert [r[0] for r in df.select(year_month_to_quarter("p")).collect()] == ["2021-Q1", "2021-Q4", None, None]
+    months = spark.createDataFrame([(f"2021-{m:02}",) for m in range(14)], "p string")
+    quarters = [None, *(f"2021-Q{q}" for q in (1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4)), None]
+    assert [r[0] for r in months.select(year_month_to_quarter("p")).collect()] == quarters
     df = spark.createDataFrame([("1990-Q1",), ("1990Q1",), ("2023-Q4",), ("x",)], "p string")
     assert [r[0] for r in df.select(quarter_ordinal("p")).collect()] == [7960, 7960, 8095, None]
 
