@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,16 +147,15 @@ def pivot_cells(
     any_cell = None
     for _, cond in cells:
         any_cell = cond if any_cell is None else (any_cell | cond)
-    rows = df.where(any_cell)
-    aggs = []
-    counts = []
-    for i, (name, cond) in enumerate(cells):
-        aggs.append(F.max(F.when(cond, v)).alias(name))
-        counts.append(F.count(F.when(cond, F.lit(1))).alias(f"__n{i}"))
-    grouped = rows.groupBy(*keys).agg(*aggs, *counts)
-    worst = F.greatest(*[F.col(f"__n{i}") for i in range(len(cells))]) if len(cells) > 1 else F.col("__n0")
+    # Each cell has a bit. More matches than different bits mean two rows for one cell.
+    bits = reduce(Column.__add__, [F.when(cond, F.lit(2**i)).otherwise(F.lit(0)).cast("long") for i, (_, cond) in enumerate(cells)])
+    rows = df.where(any_cell).withColumn("__cells", bits)
+    grouped = rows.groupBy(*keys).agg(
+        *[F.max(F.when(cond, v)).alias(name) for name, cond in cells],
+        F.sum(F.bit_count("__cells")).alias("__matches"), F.bit_or("__cells").alias("__filled"),
+    )
     guarded = grouped.where(
-        F.when(worst > 1, F.raise_error(F.lit(f"{what}: two rows for one cell"))).otherwise(F.lit(True))
+        F.when(F.col("__matches") > F.bit_count("__filled"), F.raise_error(F.lit(f"{what}: two rows for one cell"))).otherwise(F.lit(True))
     )
     return guarded.select(*keys, *[name for name, _ in cells])
 
