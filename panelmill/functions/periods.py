@@ -35,10 +35,9 @@ def compact_quarter_label(year, month) -> Column:
 def year_month_to_quarter(year_month) -> Column:
     """'YYYY-MM' text to 'YYYY-Qn'; NULL when the text is not a month."""
     ym = _col(year_month)
-    ok = ym.rlike(r"^[0-9]{4}-[0-9]{2}$")
-    year = F.substring(ym, 1, 4)
-    month = F.substring(ym, 6, 2).try_cast("int")
-    return F.when(ok & month.between(1, 12), F.concat(year, F.lit("-Q"), (F.floor((month - 1) / 3) + 1).cast("string")))
+    month = F.substring(ym, 6, 2)
+    quarter = F.when(month <= "03", "-Q1").when(month <= "06", "-Q2").when(month <= "09", "-Q3").otherwise("-Q4")
+    return F.when(ym.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.concat(F.substring(ym, 1, 4), quarter))
 
 
 def quarter_end(year, month) -> Column:
