@@ -82,6 +82,29 @@ def quarterly_counts(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SU
     """Quarterly action counts, one row per area and quarter.
 
     ``tools`` holds three lists with an entry per tool: mapp_tool, obs_agg and obs_bin.
+    """
+    return name_tools(quarterly_lists(sheet, suffix, total_tool, ids), tool_names(sheet, suffix, total_tool, ids))
+
+
+def tool_names(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SUM_17", ids: Sequence[str] | None = None) -> list[str]:
+    """The sheet's tools, without the total, in the order of its columns."""
+    names = [strip_marker(c, suffix) for c in tool_columns(sheet, list(ids or SHEET_IDS))]
+    return [n for n in names if n != total_tool]
+
+
+def name_tools(by_quarter: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the tools' names to the lists of ``quarterly_lists``."""
+    return by_quarter.withColumn("tools", F.struct(F.array(*map(F.lit, names)).alias("mapp_tool"), "tools.obs_agg", "tools.obs_bin"))
+
+
+def without_names(by_quarter: DataFrame) -> DataFrame:
+    """Undo ``name_tools``: the names are the same in every row, so large tables are kept without."""
+    return by_quarter.withColumn("tools", F.struct("tools.obs_agg", "tools.obs_bin"))
+
+
+def quarterly_lists(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SUM_17", ids: Sequence[str] | None = None) -> DataFrame:
+    """``quarterly_counts`` before the tools are named: ``tools`` holds obs_agg and obs_bin.
+
     The sheet is summed while its rows are wide, so the aggregate handles one row per
     sheet row instead of one per sheet row and tool. Whatever depends on area and quarter
     alone is best joined to this table before ``expand_tools`` makes a row of every tool.
@@ -103,7 +126,6 @@ def quarterly_counts(sheet: DataFrame, suffix: str = "_T", total_tool: str = "SU
     )
     counts = [F.get("counts", F.lit(i)) for i in range(len(tools))]
     lists = F.struct(
-        F.array(*[F.lit(strip_marker(c, suffix)) for c in tools]).alias("mapp_tool"),
         F.array(*map(F.sum, counts)).alias("obs_agg"),
         F.array(*map(F.max, counts)).alias("obs_bin"),
     )

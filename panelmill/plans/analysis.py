@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.text import significance_stars
 from panelmill.operators import aggregate, clean, evaluate, features, models, quality
+from panelmill.plans.actions import DIRECTIONS
 from panelmill.plans.panel import ACTION_KEYS, scoped_area_quarters
 from panelmill.plans.presets import AnalysisSpec
+from panelmill.sources.tables import read_table
 from panelmill.sources.workspace import materialize, run_dir
 
 SPEC = AnalysisSpec()
@@ -61,8 +63,9 @@ def build_analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec
     """
     panel = scoped_area_quarters(spark, data_dir, spec.sheet)
     used = [c for c in panel.columns if c in (*ACTION_KEYS, "tools") or spec.renames.get(c, c) in spec.columns]
-    by_quarter = materialize(panel.select(*used), run_dir(spark, "analysis_input"))
-    return analysis_table_from_quarters(by_quarter, spec)
+    by_quarter = materialize(aggregate.without_names(panel.select(*used)), run_dir(spark, "analysis_input"))
+    names = aggregate.tool_names(read_table(spark, data_dir, spec.sheet), DIRECTIONS[spec.sheet][0])
+    return analysis_table_from_quarters(aggregate.name_tools(by_quarter, names), spec)
 
 
 def analysis_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:

@@ -43,11 +43,15 @@ def with_indicators(counts: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
-def counts_from_sheet(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
-    """Validated quarterly counts of one sheet, a row per area and quarter."""
+def _checked_sheet(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:
     rows = read_table(spark, data_dir, sheet)
     quality.require_sheet(rows)
-    return aggregate.quarterly_counts(rows, DIRECTIONS[sheet][0])
+    return rows
+
+
+def counts_from_sheet(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
+    """Validated quarterly counts of one sheet, a row per area and quarter."""
+    return aggregate.quarterly_counts(_checked_sheet(spark, data_dir, sheet), DIRECTIONS[sheet][0])
 
 
 def merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,13 @@ def attach_indicators(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def area_quarters(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:
-    """The unscoped panel before its tools get rows of their own."""
-    return with_indicators(counts_from_sheet(spark, data_dir, sheet), merged_indicators(spark, data_dir))
+    """The unscoped panel before its tools get rows of their own.
+
+    Tools are named after the join, which then moves and sorts their counts alone.
+    """
+    rows, suffix = _checked_sheet(spark, data_dir, sheet), DIRECTIONS[sheet][0]
+    joined = with_indicators(aggregate.quarterly_lists(rows, suffix), merged_indicators(spark, data_dir))
+    return aggregate.name_tools(joined, aggregate.tool_names(rows, suffix))
 
 
 def scoped_area_quarters(spark: SparkSession, data_dir: str, sheet: str = "tightening_sheet") -> DataFrame:

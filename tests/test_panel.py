@@ -39,6 +39,15 @@ def test_duplicate_pivot_cell_fails_even_for_count(spark):
         pivot_strict(df, ["c", "p"], "code", "v", {"A": "x"}).count()
 
 
+def test_duplicate_guard_keeps_two_sums_for_any_number_of_cells(spark):
+    from panelmill.operators.reshape import pivot_strict
+
+    df = spark.createDataFrame([("a", str(i), float(i)) for i in range(10)], "c string, code string, v double")
+    wide = pivot_strict(df, ["c"], "code", "v", {str(i): f"x{i}" for i in range(10)}).select("c", "x3")
+    assert len(re.findall(r"partial_\w+\(", _explained(wide))) == 3
+    assert [tuple(r) for r in wide.collect()] == [("a", 3.0)]
+
+
 def test_period_range_is_compared_as_quarters(spark):
     df = spark.createDataFrame([("1990-Q1",), ("2023-Q4",), ("2024-Q1",), ("1989-Q4",)], "period string")
     kept = clean.filter_period_range(df, "period", "1990Q1", "2023Q4")
@@ -130,6 +139,14 @@ def test_analysis_joins_only_the_indicators_it_uses(spark, small_dir):
     assert not {"credit_gap_actual", "effective_exchange_rate_nominal"} & set(stored)
 
 
+def test_analysis_stores_counts_without_tool_names(spark, small_dir):
+    table = analysis.build_analysis_table(spark, small_dir)
+    stored = spark.read.parquet(os.path.dirname(table.inputFiles()[0])).schema["tools"].dataType
+    assert stored.names == ["obs_agg", "obs_bin"]
+    expected = actions.quarterly_actions(spark, small_dir).select("mapp_tool").distinct()
+    assert table.select("policy_tool").distinct().exceptAll(expected).isEmpty()
+
+
 def test_incomplete_rows_hold_null_or_nan(spark):
     df = spark.createDataFrame([(1.0, "a"), (None, "a"), (float("nan"), "a"), (2.0, None)], "x double, y string")
     assert [tuple(r) for r in clean.drop_incomplete(df, ["x", "y"]).collect()] == [(1.0, "a")]
