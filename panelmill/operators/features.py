@@ -33,16 +33,25 @@ class Summary:
     ones: int
 
 
+def count_equal_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values of the columns with their number of rows, ``equal_rows``; written once,
+    as several passes read them. Counted rows are returned as they are."""
+    if "equal_rows" in df.columns:
+        return df
+    counted = df.groupBy(*dict.fromkeys(columns)).agg(F.count("*").alias("equal_rows"))
+    return materialize(counted, run_dir(df.sparkSession, "equal_rows"))
+
+
 def summarise(df: DataFrame, columns: Sequence[str], target: str | None = None) -> Summary:
     """Means, deviations, pairwise-complete correlations and class ranges in one aggregate.
 
-    Equal rows are counted first: the tools of an area and quarter share all
-    indicators, so the many sums run over far fewer rows. Sums are taken of distances from each column's first value, which keeps them
-    exact for constant columns and precise for others.
+    Equal rows are counted first, if they are not yet (see ``count_equal_rows``): the tools of
+    an area and quarter share all indicators, so the many sums run over far fewer rows. Sums are
+    taken of distances from each column's first value, which keeps them exact for constant
+    columns and precise for others.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    df = df.groupBy(*dict.fromkeys([*columns, *([target] if target else [])])).agg(F.count("*").alias("equal_rows"))
-    df = materialize(df, run_dir(df.sparkSession, "equal_rows"))
+    df = count_equal_rows(df, [*columns, *([target] if target else [])])
     first = df.agg(*[F.first(c, ignorenulls=True).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).first()
     x = {c: f"(`{c}` - {float(v or 0.0)!r}D)" for c, v in zip(columns, first, strict=True)}
 
@@ -156,11 +165,12 @@ def screen_terms(
 
     The first period in text order is the baseline and gets no dummy. The
     period list is the set of distinct quarters (bounded by the calendar,
-    not by the row count).
+    not by the row count). Rows may be counted (see ``count_equal_rows``).
     """
     ranges = (summary or summarise(df, indicators, target)).ranges
     ind_rows = [(c, c in pruned_kept and overlapping_classes(ranges[c])) for c in indicators]
-    per_period = df.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.sum(target).alias("pos")).collect()
+    size = F.col("equal_rows") if "equal_rows" in df.columns else F.lit(1)
+    per_period = df.groupBy(period).agg(F.sum(size).alias("n"), F.sum(size * F.col(target)).alias("pos")).collect()
     counts = {r[0]: r["n"] for r in per_period}
     positives = {r[0]: r["pos"] for r in per_period}
     total = sum(counts.values())

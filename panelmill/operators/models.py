@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from panelmill.operators import linalg
 from panelmill.operators.distributions import normal_two_sided, student_t_two_sided
-from panelmill.sources.workspace import materialize, run_dir
+from panelmill.operators.features import count_equal_rows
 
 # Dispersion below which the NB2 optimum is taken to be the Poisson limit.
 ALPHA_FLOOR = 1e-8
@@ -86,13 +86,8 @@ class Fit:
 
 
 def count_equal(design: DataFrame, spec: DesignSpec, target: str) -> DataFrame:
-    """Distinct design rows with their number, ``equal_rows``; written once, as every
-    step of a fit reads them. Counted rows are returned as they are."""
-    if "equal_rows" in design.columns:
-        return design
-    columns = [*(["pidx"] if spec.n_periods else []), *(f"z{i}" for i in range(spec.n_indicators)), target]
-    counted = design.groupBy(*columns).agg(F.count("*").alias("equal_rows"))
-    return materialize(counted, run_dir(design.sparkSession, "equal_rows"))
+    """Distinct design rows with their number (see ``features.count_equal_rows``)."""
+    return count_equal_rows(design, [*(["pidx"] if spec.n_periods else []), *(f"z{i}" for i in range(spec.n_indicators)), target])
 
 
 class PeriodSums:
@@ -113,8 +108,9 @@ class PeriodSums:
         sums += [f"sum(v_{n}{f' * {c}' if c else ''})" for n in weights for c in ["", *z]]
         if weight is not None:
             sums += [f"sum(v__w * {z[i]} * {z[j]})" for i in range(k) for j in range(i + 1)]
-        found = rows.groupBy("pidx").agg(*(F.expr(x).alias(f"c{n}") for n, x in enumerate(sums))).orderBy("pidx").collect()
-        by_period = {row[0]: np.array([np.nan if x is None else float(x) for x in row[1:]]) for row in found}
+        found = rows.groupBy("pidx").agg(*(F.expr(x).alias(f"c{n}") for n, x in enumerate(sums))).collect()
+        # Sorted here: a few hundred rows at most, and a sort in Spark would take two more jobs per step.
+        by_period = {row[0]: np.array([np.nan if x is None else float(x) for x in row[1:]]) for row in sorted(found, key=lambda row: row[0])}
         total = sum(by_period.values(), np.zeros(len(sums)))
         self.scalar = dict(zip(scalars, total, strict=False))
         at = len(scalars)

@@ -6,9 +6,9 @@ screens for class separation, and fits a logit of the tightening indicator
 and count models of the number of tightening actions, all on the same
 design (intercept, indicator z-scores and one dummy per quarter).
 
-Tables that several later steps read (the joined panel, the complete
-rows) are written once under the job's workspace
-and read back, which bounds lineage and lets retries restart from files.
+Tables that several later steps read (the joined panel, the counts of equal
+rows) are written once under the job's workspace and read back, which bounds
+lineage and lets retries restart from files.
 """
 
 from __future__ import annotations
@@ -132,7 +132,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str, spec: AnalysisSpec =
 
 @dataclass
 class Modelling:
-    """Shared state of one modelling run."""
+    """Shared state of one modelling run.
+
+    ``design`` has one row per area, quarter and tool. ``counted`` has its distinct rows by
+    period, indicators and both targets with their number, which is all that a fit needs.
+    """
 
     spark: SparkSession
     spec: AnalysisSpec
@@ -141,6 +145,7 @@ class Modelling:
     pruning: list
     screen: features.Screen
     design: DataFrame
+    counted: DataFrame
     dspec: models.DesignSpec
     n: int
     positives: int
@@ -161,23 +166,30 @@ def prepare_modelling(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 
 
 def prepare_table(table: DataFrame, spec: AnalysisSpec, ws: str) -> Modelling:
-    """Clean, standardise, prune and screen; write the complete rows, which the design is read from."""
-    rows = materialize(complete_rows(table, spec), os.path.join(ws, "rows"))
+    """Clean, standardise, prune and screen.
+
+    Equal rows are counted and written once; statistics, screen and fits read these counts.
+    The complete rows themselves are many times as many and are built only where a result lists them.
+    """
+    rows = complete_rows(table, spec)
     indicators = list(spec.indicators)
-    summary = features.summarise(rows, indicators, spec.binary_target)
+    keys = [spec.period, spec.binary_target, spec.count_target, *indicators]
+    equal = materialize(rows.groupBy(*keys).agg(F.count("*").alias("equal_rows")), os.path.join(ws, "equal_rows"))
+    summary = features.summarise(equal, indicators, spec.binary_target)
     if not summary.n:
         raise ValueError("no complete rows for modelling")
     standardized = features.standardize(rows, indicators, summary)
     # Correlations and overlaps are the same before and after standardising.
     pruning = features.prune_collinear(summary.correlations, indicators, spec.correlation_threshold)
     kept = [r[0] for r in pruning if r[2]]
-    screen = features.screen_terms(rows, indicators, kept, spec.binary_target, spec.period, summary)
-    design = features.design_columns(standardized, screen, spec.period).select(
-        spec.area, spec.period, "policy_tool", spec.binary_target, spec.count_target,
-        *features.z_columns(len(screen.indicators)), "pidx",
-    )
+    screen = features.screen_terms(equal, indicators, kept, spec.binary_target, spec.period, summary)
+    targets, values = [spec.binary_target, spec.count_target], [*features.z_columns(len(screen.indicators)), "pidx"]
+    design = features.design_columns(standardized, screen, spec.period).select(spec.area, spec.period, "policy_tool", *targets, *values)
+    scores = features.standardize(equal, indicators, summary)
+    counted = features.design_columns(scores, screen, spec.period).select(*targets, *values, "equal_rows")
+    counted = materialize(counted, os.path.join(ws, "counted_design"))
     dspec = models.DesignSpec(screen.terms, len(screen.indicators), len(screen.periods))
-    return Modelling(table.sparkSession, spec, table, standardized, pruning, screen, design, dspec, summary.n, summary.ones)
+    return Modelling(table.sparkSession, spec, table, standardized, pruning, screen, design, counted, dspec, summary.n, summary.ones)
 
 
 def collinearity_pruning(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -223,15 +235,15 @@ def sample_statistics(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 
 
 def _logit(m: Modelling) -> models.Fit:
-    return models.fit_logit(m.design, m.dspec, m.spec.binary_target, m.n, separated=m.screen.separated)
+    return models.fit_logit(m.counted, m.dspec, m.spec.binary_target, m.n, separated=m.screen.separated)
 
 
 def _nb2(m: Modelling) -> models.Fit:
-    return models.fit_negative_binomial(m.design, m.dspec, m.spec.count_target, m.n, separated=m.screen.zero_period)
+    return models.fit_negative_binomial(m.counted, m.dspec, m.spec.count_target, m.n, separated=m.screen.zero_period)
 
 
 def _ols(m: Modelling) -> models.Fit:
-    return models.fit_ols(m.design, m.dspec, m.spec.count_target)
+    return models.fit_ols(m.counted, m.dspec, m.spec.count_target)
 
 
 def fit_logit(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
@@ -242,7 +254,7 @@ def fit_logit(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) ->
 def fit_logit_l1(spark: SparkSession, data_dir: str, spec: AnalysisSpec = SPEC) -> DataFrame:
     """L1-penalised logit (unit weight), the fallback binary fit."""
     m = prepare_modelling(spark, data_dir, spec, "fit_logit_l1")
-    fit = models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
+    fit = models.fit_logit_l1(m.counted, m.dspec, spec.binary_target, m.n)
     rows = [(t, float(b), None) for t, b in zip(fit.terms, fit.estimate)]
     return spark.createDataFrame(rows, "term string, estimate double, p_value double")
 
@@ -294,7 +306,8 @@ def coefficient_table(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 
 def _null_nb2(m: Modelling) -> models.Fit:
     const_only = models.DesignSpec(["const"], 0, 0)
-    return models.fit_negative_binomial(m.design.select(m.spec.count_target, "pidx"), const_only, m.spec.count_target, m.n)
+    counts = m.counted.groupBy(m.spec.count_target).agg(F.sum("equal_rows").alias("equal_rows"))
+    return models.fit_negative_binomial(materialize(counts, run_dir(m.spark, "equal_counts")), const_only, m.spec.count_target, m.n)
 
 
 def _fit_statistics(m: Modelling, logit: models.Fit, nb2: models.Fit, ols: models.Fit) -> DataFrame:
@@ -384,7 +397,7 @@ def reaction_function(spark: SparkSession, data_dir: str, spec: AnalysisSpec = S
 def _reaction_function(m: Modelling) -> DataFrame:
     logit, nb2, ols = _logit(m), _nb2(m), _ols(m)
     # Without a finite maximum the penalised fit stands in for effects and statistics.
-    l1 = None if logit.converged else models.fit_logit_l1(m.design, m.dspec, m.spec.binary_target, m.n)
+    l1 = None if logit.converged else models.fit_logit_l1(m.counted, m.dspec, m.spec.binary_target, m.n)
     binary = l1 or logit
     rows = []
 
@@ -416,7 +429,7 @@ def loosening_reaction_function(spark: SparkSession, data_dir: str, output_dir:
     """
     m = prepare_modelling(spark, data_dir, replace(spec, sheet="loosening_sheet"), "loosening_reaction_function")
     logit, nb2, ols = _logit(m), _nb2(m), _ols(m)
-    binary = logit if logit.converged else models.fit_logit_l1(m.design, m.dspec, spec.binary_target, m.n)
+    binary = logit if logit.converged else models.fit_logit_l1(m.counted, m.dspec, spec.binary_target, m.n)
     used = {"logit": binary, "count": nb2 if nb2.converged else ols, "ols": ols}
     share = m.activation_rate
 
@@ -444,14 +457,15 @@ def clustered_logit_errors(spark: SparkSession, data_dir: str, spec: AnalysisSpe
     limit; they are left out.
     """
     m = prepare_modelling(spark, data_dir, spec, "clustered_logit_errors")
-    mixed = m.standardized.groupBy(spec.period).agg(F.min(spec.binary_target).alias("lo"), F.max(spec.binary_target).alias("hi"), F.count("*").alias("n"))
+    rows = materialize(m.standardized, run_dir(spark, "clustered_rows"))
+    mixed = rows.groupBy(spec.period).agg(F.min(spec.binary_target).alias("lo"), F.max(spec.binary_target).alias("hi"), F.count("*").alias("n"))
     periods = {r[spec.period]: r["n"] for r in mixed.where("lo <> hi").collect()}
     kept = m.screen.indicators
     schema = "indicator string, estimate double, std_error double, clustered_error double, p_value double"
     if not periods:
         return spark.createDataFrame([(c, None, None, None, None) for c in kept], schema)
     screen = features.Screen(kept, sorted(periods)[1:], [], [])
-    design = features.design_columns(m.standardized.where(F.col(spec.period).isin(list(periods))), screen, spec.period)
+    design = features.design_columns(rows.where(F.col(spec.period).isin(list(periods))), screen, spec.period)
     dspec = models.DesignSpec(screen.terms, len(kept), len(screen.periods))
     fit = models.fit_clustered_logit(design, dspec, spec.binary_target, spec.area, sum(periods.values()))
     figures = zip(kept, fit.estimate[1:], fit.extra["model_error"][1:], fit.std_error[1:], fit.p_value[1:], strict=False)

@@ -85,3 +85,15 @@ def test_reaction_function_holds_every_part(prepared):
     assert found["marginal_effects", "logit", "CRG", "marginal_effect"] == pytest.approx(SLOPE / 4, abs=1e-6)
     assert found["fit_statistics", "logit", None, "aic"] == pytest.approx(12.997362, abs=1e-6)
     assert found["sample_statistics", None, None, "activation_rate"] == 0.5
+
+
+def test_fits_read_counts_of_equal_rows(spark, tmp_path):
+    # Forty tools share the quarter's indicator, so their rows differ in the targets alone.
+    rows = [("A", "2000-Q1", f"T{k}", y, y, x, x) for k in range(40) for x, y in SAMPLE]
+    m = analysis.prepare_table(spark.createDataFrame(rows, SCHEMA), replace(SPEC, indicators=("CRG",)), str(tmp_path))
+    counts = sorted((row.z0, row.policy_binary, row.policy_intensity, row.equal_rows) for row in m.counted.collect())
+    assert counts == [(-1.0, 0, 0, 120), (-1.0, 1, 1, 40), (1.0, 0, 0, 40), (1.0, 1, 1, 120)]
+    assert (m.n, m.positives, m.design.count()) == (320, 160, 320)
+    fit = analysis._logit(m)
+    assert fit.estimate == pytest.approx([0.0, SLOPE], abs=1e-6)
+    assert fit.std_error[1] == pytest.approx(1 / math.sqrt(320 * 3 / 16), abs=1e-6)
